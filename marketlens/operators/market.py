@@ -42,44 +42,54 @@ def counted_global_updates(global_documents: DataFrame) -> DataFrame:
     return docs.withColumn("updated_ts", F.timestamp_seconds("updated_at"))
 
 
+def shares_of(updates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per coin key of each parsed global document with ``updated_ts``."""
+    shares = updates.select(
+        *keep, "updated_ts", F.explode("doc.data.market_cap_percentage").alias("coin", "_pct")
+    )
+    return shares.select(
+        *keep, "coin", text_to_double("_pct").alias("market_cap_percentage"), *_stamp("updated_ts")
+    )
+
+
+def totals_of(updates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One totals row per parsed global document with ``updated_ts``."""
+    return updates.select(
+        *keep,
+        text_to_long("doc.data.active_cryptocurrencies").alias("active_cryptocurrencies"),
+        text_to_long("doc.data.markets").alias("markets"),
+        text_to_double(map_lookup("doc.data.total_market_cap", F.lit("usd"))).alias("total_market_cap_usd"),
+        *_stamp("updated_ts"),
+    )
+
+
 def market_cap_share(global_documents: DataFrame) -> DataFrame:
     """Each coin's share of total market cap per provider update."""
-    docs = counted_global_updates(global_documents)
-    shares = docs.select("updated_ts", F.explode("doc.data.market_cap_percentage").alias("coin", "_pct"))
-    return schemas.conform(
-        shares.select("coin", text_to_double("_pct").alias("market_cap_percentage"), *_stamp("updated_ts")),
-        schemas.MARKET_CAP_SHARE,
-    )
+    return schemas.conform(shares_of(counted_global_updates(global_documents)), schemas.MARKET_CAP_SHARE)
 
 
 def market_totals(global_documents: DataFrame) -> DataFrame:
     """Active coins, markets and USD market cap per provider update."""
-    docs = counted_global_updates(global_documents)
-    return schemas.conform(
-        docs.select(
-            text_to_long("doc.data.active_cryptocurrencies").alias("active_cryptocurrencies"),
-            text_to_long("doc.data.markets").alias("markets"),
-            text_to_double(map_lookup("doc.data.total_market_cap", F.lit("usd"))).alias("total_market_cap_usd"),
-            *_stamp("updated_ts"),
-        ),
-        schemas.MARKET_TOTALS,
-    )
+    return schemas.conform(totals_of(counted_global_updates(global_documents)), schemas.MARKET_TOTALS)
 
 
-def overall_defi_share(defi_documents: DataFrame) -> DataFrame:
-    """DeFi summary per fetch; numeric text becomes a double rounded to 2 places."""
+def defi_rows(defi_documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed DeFi summaries; numeric text becomes a double rounded to 2 places."""
     docs = parse_defi(defi_documents)
     values = {f: round_half_even(text_to_double(F.col(f"doc.data.{f}")), 2) for f in schemas.DEFI_FIELDS}
-    return schemas.conform(
-        docs.select(
-            *[v.alias(k) for k, v in values.items()],
-            F.col("doc.data.top_coin_name").alias("top_coin_name"),
-            *_stamp("fetched_at"),
-        ),
-        schemas.OVERALL_DEFI_SHARE,
+    return docs.select(
+        *keep,
+        *[v.alias(k) for k, v in values.items()],
+        F.col("doc.data.top_coin_name").alias("top_coin_name"),
+        *_stamp("fetched_at"),
     )
 
 
+def overall_defi_share(defi_documents: DataFrame) -> DataFrame:
+    """DeFi summary per fetch; numeric text becomes a double rounded to 2 places."""
+    return schemas.conform(defi_rows(defi_documents), schemas.OVERALL_DEFI_SHARE)
+
+
 def crypto_category(category_documents: DataFrame) -> DataFrame:
     """Every landed category list element as a typed row stamped with its fetch."""
     return schemas.conform(parse_categories(category_documents), schemas.CRYPTO_CATEGORY)
@@ -162,6 +172,9 @@ __all__ = [
     "latest_document",
     "market_cap_share",
     "market_totals",
+    "shares_of",
+    "totals_of",
+    "defi_rows",
     "newest_chart_points",
     "overall_defi_share",
     "total_tvl",

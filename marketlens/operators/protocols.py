@@ -20,7 +20,7 @@ from marketlens.functions import (
     text_to_long,
     valuation_ratio,
 )
-from marketlens.operators.ranking import DEFAULT_HOT_ROWS, RankSpec, add_ranks
+from marketlens.operators.ranking import AUTO, RankSpec, add_ranks
 
 DOUBLE_COLUMNS = ("tvl", "change_1d", "change_7d", "staking", "fdv", "mcap")
 
@@ -100,7 +100,7 @@ def chain_rank_spec(snapshot: str = "ingestion_time") -> RankSpec:
 
 
 def protocol_chain_ranks(
-    cleaned: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS
+    cleaned: DataFrame, *, hot_rows: int | str | None = AUTO
 ) -> DataFrame:
     """Per protocol, poll and listed chain: TVL on that chain and dense rank among its protocols."""
     chains = explode_chains(

@@ -20,8 +20,12 @@ from pyspark.sql import types as T
 
 from marketlens.functions import all_not_null
 
-# Rows above which one (snapshot, segment) group is split across tasks.
+# Rows above which one (snapshot, segment) group is split across tasks. The
+# session setting HOT_ROWS_CONF overrides it; a negative value turns the size
+# check off.
 DEFAULT_HOT_ROWS = 4_000_000
+HOT_ROWS_CONF = "spark.marketlens.rank.hotGroupRows"
+AUTO = "auto"
 # Number of value ranges a hot group is split into.
 DEFAULT_SPLITS = 64
 
@@ -139,18 +143,23 @@ def add_ranks(
     df: DataFrame,
     specs: Sequence[RankSpec],
     *,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
+    hot_rows: int | str | None = AUTO,
     splits: int = DEFAULT_SPLITS,
     stats_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per :class:`RankSpec`; every input row is kept.
 
     Specs that share a partition are computed next to each other, so their
-    windows reuse one exchange. ``hot_rows=None`` skips the size check and
+    windows reuse one exchange. ``hot_rows`` defaults to the session setting
+    ``spark.marketlens.rank.hotGroupRows``; ``None`` skips the size check and
     always uses plain windows. ``stats_source`` may be a cheaper frame with the
     same partition and metric columns (for example the raw scan before
     deduplication) to size groups from.
     """
+    if hot_rows == AUTO:
+        hot_rows = int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
+    if hot_rows is not None and hot_rows < 0:
+        hot_rows = None
     by_partition: dict[tuple[str, ...], list[RankSpec]] = {}
     for s in specs:
         by_partition.setdefault(s.partition, []).append(s)
@@ -173,7 +182,7 @@ def dense_rank_within(
     out: str,
     *,
     ascending: bool = False,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
+    hot_rows: int | str | None = AUTO,
 ) -> DataFrame:
     """Dense rank of ``metric`` within ``partition``; NULL metric or partition gets NULL."""
     return add_ranks(df, [RankSpec(out, tuple(partition), metric, ascending)], hot_rows=hot_rows)
@@ -203,7 +212,7 @@ def protocol_rank_specs(snapshot: str = "ingestion_time", method: str = "dense")
 def rank_protocols(
     cleaned: DataFrame,
     *,
-    hot_rows: int | None = DEFAULT_HOT_ROWS,
+    hot_rows: int | str | None = AUTO,
     stats_source: DataFrame | None = None,
 ) -> DataFrame:
     """The six leaderboard ranks: mcap, TVL and valuation by native chain and by category.
@@ -214,7 +223,7 @@ def rank_protocols(
     return add_ranks(cleaned, protocol_rank_specs(), hot_rows=hot_rows, stats_source=stats_source)
 
 
-def ordinal_ranks(cleaned: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def ordinal_ranks(cleaned: DataFrame, *, hot_rows: int | str | None = AUTO) -> DataFrame:
     """Tie-free positions for the six rank types as long rows.
 
     Output: ``rank_type, segment, ingestion_time, id, metric, position``. One
@@ -246,7 +255,7 @@ def ordinal_ranks(cleaned: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS
     return ranked.select("rank_type", "segment", "ingestion_time", "id", "metric", "position")
 
 
-def display_positions(ranks: DataFrame, *, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def display_positions(ranks: DataFrame, *, hot_rows: int | str | None = AUTO) -> DataFrame:
     """Number a leaderboard 1..n in display order.
 
     Order: category ascending (NULL last), category TVL rank ascending (NULL

@@ -164,19 +164,23 @@ TABLES: dict[str, T.StructType] = {
     "crypto_category": CRYPTO_CATEGORY,
 }
 
-# The column that names a table's snapshot; each snapshot is one partition.
-SNAPSHOT_COLUMN = {
-    "cleaned_protocols": "ingestion_time",
-    "protocol_data": "ingestion_time",
-    "protocol_chain_specific_data": "ingestion_time",
-    "native_chain_agg": "ingestion_time",
-    "category_agg": "ingestion_time",
-    "chain_specific_agg": "ingestion_time",
-    "market_cap_share": "ingestion_timestamp",
-    "market_totals": "ingestion_timestamp",
-    "overall_defi_share": "ingestion_timestamp",
-    "crypto_category": "ingestion_time",
+# The column that names a table's snapshot, and how the table is partitioned:
+# "snapshot" keeps one partition per snapshot (protocol polls, several a day),
+# "date" one partition per UTC day (market documents, a few small ones a day).
+# Writers always hold whole partitions, so replacing a partition is replay-safe.
+PARTITIONING = {
+    "cleaned_protocols": ("ingestion_time", "snapshot"),
+    "protocol_data": ("ingestion_time", "snapshot"),
+    "protocol_chain_specific_data": ("ingestion_time", "snapshot"),
+    "native_chain_agg": ("ingestion_time", "snapshot"),
+    "category_agg": ("ingestion_time", "snapshot"),
+    "chain_specific_agg": ("ingestion_time", "snapshot"),
+    "market_cap_share": ("ingestion_timestamp", "date"),
+    "market_totals": ("ingestion_timestamp", "date"),
+    "overall_defi_share": ("ingestion_timestamp", "date"),
+    "crypto_category": ("ingestion_time", "date"),
 }
+SNAPSHOT_COLUMN = {t: c for t, (c, _) in PARTITIONING.items()}
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -8,14 +8,18 @@ import os
 from pyspark.sql import SparkSession
 
 
+WORK_DIR_CONF = "spark.marketlens.workDir"
+
+
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder that stored tables and stream checkpoints live in.
 
-    The folder is the cluster's ``spark.checkpoint.dir`` (or the directory set
-    with ``SparkContext.setCheckpointDir``). Jobs never fall back to a
+    The folder is ``spark.marketlens.workDir`` when set, else the cluster's
+    ``spark.checkpoint.dir`` (or the directory set with
+    ``SparkContext.setCheckpointDir``). Jobs never fall back to a
     machine-local folder: on a cluster every executor must see the same path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
         if root:

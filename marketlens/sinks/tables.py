@@ -2,11 +2,16 @@
 
 Each history table is a folder of Parquet partitioned by snapshot
 (``snapshot_date`` and ``snapshot_us``, the snapshot time in epoch
-microseconds). Writes use dynamic partition overwrite, so loading a snapshot
-again replaces exactly that snapshot's files and leaves the others alone: a
-retried or repeated run changes nothing. Partitioning by the snapshot, not
-only by its date, keeps a second poll of the same day safe from a replay of
-the first.
+microseconds) or, for small daily feeds, by ``snapshot_date`` alone. Writes
+use dynamic partition overwrite, so loading a partition again replaces
+exactly that partition's files and leaves the others alone: a retried or
+repeated run changes nothing. Partitioning protocol polls by the snapshot,
+not only by its date, keeps a second poll of the same day safe from a replay
+of the first.
+
+Rows are handed to the writer through a ``rebalance`` on the partition
+columns: adaptive execution packs small partitions into few files and splits
+a partition that is too large for one task.
 """
 
 from __future__ import annotations
@@ -22,6 +27,13 @@ from marketlens import schemas
 PARTITION_COLUMNS = ("snapshot_date", "snapshot_us")
 
 
+def partition_columns(table: str) -> tuple[str, ...]:
+    part = schemas.PARTITIONING.get(table)
+    if part is None:
+        return ()
+    return PARTITION_COLUMNS if part[1] == "snapshot" else PARTITION_COLUMNS[:1]
+
+
 class TableStore:
     """The stored tables under one root folder."""
 
@@ -33,13 +45,7 @@ class TableStore:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        path = self.path(table)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-            fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-        )
+        return path_exists(self.spark, self.path(table))
 
     # -------------------------------------------------------------- DDL
 
@@ -50,9 +56,10 @@ class TableStore:
         schema = schema or schemas.TABLES[table]
         empty = self.spark.createDataFrame([], schema)
         snap = schemas.SNAPSHOT_COLUMN.get(table)
-        writer = _with_partitions(empty, snap).write.mode("overwrite")
-        if snap:
-            writer = writer.partitionBy(*PARTITION_COLUMNS)
+        parts = partition_columns(table)
+        writer = _with_partitions(empty, snap, parts).write.mode("overwrite")
+        if parts:
+            writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
 
     def create_all(self) -> None:
@@ -64,13 +71,15 @@ class TableStore:
     def replace_snapshots(self, df: DataFrame, table: str, snapshot_col: str | None = None) -> None:
         """Write ``df`` so that each snapshot it holds replaces that snapshot's stored rows."""
         snapshot_col = snapshot_col or schemas.SNAPSHOT_COLUMN[table]
+        parts = partition_columns(table) or PARTITION_COLUMNS
         schema = schemas.TABLES.get(table)
         rows = schemas.conform(df, schema) if schema is not None else df
         (
-            _with_partitions(rows, snapshot_col)
+            _with_partitions(rows, snapshot_col, parts)
+            .hint("rebalance", *parts)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION_COLUMNS)
+            .partitionBy(*parts)
             .parquet(self.path(table))
         )
 
@@ -90,12 +99,10 @@ class TableStore:
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or schemas.TABLES[table]
-        snap = schemas.SNAPSHOT_COLUMN.get(table)
-        if snap:
-            full = T.StructType(
-                schema.fields
-                + [T.StructField("snapshot_date", T.DateType()), T.StructField("snapshot_us", T.LongType())]
-            )
+        parts = partition_columns(table)
+        if parts:
+            types = {"snapshot_date": T.DateType(), "snapshot_us": T.LongType()}
+            full = T.StructType(schema.fields + [T.StructField(p, types[p]) for p in parts])
             return self.spark.read.schema(full).parquet(self.path(table)).select(*schema.fieldNames())
         return self.spark.read.schema(schema).parquet(self.path(table))
 
@@ -122,13 +129,19 @@ class TableStore:
         )
 
 
-def _with_partitions(df: DataFrame, snapshot_col: str | None) -> DataFrame:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the cluster file system (any Hadoop scheme)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def _with_partitions(df: DataFrame, snapshot_col: str | None, parts=PARTITION_COLUMNS) -> DataFrame:
     if not snapshot_col:
         return df
-    return df.withColumns({
-        "snapshot_date": F.to_date(snapshot_col),
-        "snapshot_us": F.unix_micros(snapshot_col),
-    })
+    cols = {"snapshot_date": F.to_date(snapshot_col), "snapshot_us": F.unix_micros(snapshot_col)}
+    return df.withColumns({p: cols[p] for p in parts})
 
 
 # ------------------------------------------------------------------ exports

@@ -20,7 +20,6 @@ def data_root() -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    checkpoint = tempfile.mkdtemp(prefix="marketlens-test-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("marketlens-tests")
@@ -33,8 +32,9 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoint)
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-ckpt-"))
+    # Each test run keeps its stored tables in a fresh folder.
+    session.conf.set("spark.marketlens.workDir", tempfile.mkdtemp(prefix="marketlens-work-"))
     yield session
 
 
