@@ -13,8 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions import safe_ratio, text_to_double, text_to_long
+from marketlens.sinks.merge import KeyedStore
 from marketlens.sources.documents import is_valid_object, parse_tvl_history
 
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("slug", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("totalLiquidityUSD", T.DoubleType()),
+])
+
+
+def history_store(spark, path: str) -> KeyedStore:
+    """The merged TVL history: one row per (slug, ts); the latest response, then the larger value, wins."""
+    return KeyedStore(
+        spark, path, keys=("slug", "ts"), order=("fetched_at", "totalLiquidityUSD"), values=(),
+        schema=HISTORY_SCHEMA,
+    )
+
 
 def merge_history(points: DataFrame) -> DataFrame:
     """One value per ``(slug, ts)`` from the latest response; ties take the larger value.

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.operators import history
+from marketlens.operators.history import history_store
 from marketlens.plans.common import landed, polls, store, work_dir
-from marketlens.sinks.merge import KeyedStore
 from marketlens.sinks.tables import export_csv_json
 from marketlens.sources import documents as docs
 from marketlens.sources.landed import latest_poll
@@ -40,22 +39,6 @@ SELECT slug, ts, totalLiquidityUSD FROM history_points
 QUALIFY row_number() OVER (PARTITION BY slug, ts ORDER BY fetched_at DESC, totalLiquidityUSD DESC NULLS LAST) = 1
 """
 
-HISTORY_SCHEMA = T.StructType([
-    T.StructField("slug", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("totalLiquidityUSD", T.DoubleType()),
-])
-
-
-def history_store(spark: SparkSession, path: str) -> KeyedStore:
-    """The merged TVL history: one row per (slug, ts), the latest response winning."""
-    return KeyedStore(
-        spark, path, keys=("slug", "ts"), order=("fetched_at", "totalLiquidityUSD"), values=(),
-        schema=HISTORY_SCHEMA,
-    )
-
-
 def tvl_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every parsed history response into the stored TVL history and return it."""
     target = history_store(spark, store(spark, data_dir).path("tvl_history"))

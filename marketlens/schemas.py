@@ -150,6 +150,18 @@ CRYPTO_CATEGORY = struct(
     ("last_updated", TS), ("ingestion_time", TS),
 )
 
+RANK_SHIFT = struct(
+    ("id", L), ("category", S), ("ingestion_time", TS), ("rank_tvl_cat", L),
+    ("prev_rank", L), ("rank_shift", L),
+)
+
+# The eleven history tables a scheduled refresh maintains.
+HISTORY_TABLES = (
+    "market_cap_share", "market_totals", "overall_defi_share", "crypto_category",
+    "cleaned_protocols", "total_tvl", "protocol_data", "protocol_chain_specific_data",
+    "native_chain_agg", "category_agg", "chain_specific_agg",
+)
+
 TABLES: dict[str, T.StructType] = {
     "cleaned_protocols": CLEANED_PROTOCOLS,
     "total_tvl": TOTAL_TVL,
@@ -162,6 +174,7 @@ TABLES: dict[str, T.StructType] = {
     "market_totals": MARKET_TOTALS,
     "overall_defi_share": OVERALL_DEFI_SHARE,
     "crypto_category": CRYPTO_CATEGORY,
+    "rank_shift": RANK_SHIFT,
 }
 
 # The column that names a table's snapshot, and how the table is partitioned:
@@ -179,6 +192,7 @@ PARTITIONING = {
     "market_totals": ("ingestion_timestamp", "date"),
     "overall_defi_share": ("ingestion_timestamp", "date"),
     "crypto_category": ("ingestion_time", "date"),
+    "rank_shift": ("ingestion_time", "snapshot"),
 }
 SNAPSHOT_COLUMN = {t: c for t, (c, _) in PARTITIONING.items()}
 

@@ -62,8 +62,8 @@ class TableStore:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
 
-    def create_all(self) -> None:
-        for table in schemas.TABLES:
+    def create_all(self, names=schemas.HISTORY_TABLES) -> None:
+        for table in names:
             self.create_if_missing(table)
 
     # -------------------------------------------------------------- writes
@@ -97,13 +97,17 @@ class TableStore:
 
     # -------------------------------------------------------------- reads
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, table: str, schema: T.StructType | None = None, snapshots: list[int] | None = None) -> DataFrame:
+        """Read a stored table; ``snapshots`` (epoch microseconds) prunes to those partitions."""
         schema = schema or schemas.TABLES[table]
         parts = partition_columns(table)
         if parts:
             types = {"snapshot_date": T.DateType(), "snapshot_us": T.LongType()}
             full = T.StructType(schema.fields + [T.StructField(p, types[p]) for p in parts])
-            return self.spark.read.schema(full).parquet(self.path(table)).select(*schema.fieldNames())
+            rows = self.spark.read.schema(full).parquet(self.path(table))
+            if snapshots is not None:
+                rows = rows.where(F.col("snapshot_us").isin(snapshots))
+            return rows.select(*schema.fieldNames())
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     def snapshot_counts(self, table: str) -> DataFrame:
