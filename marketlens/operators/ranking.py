@@ -75,22 +75,25 @@ def _mask(spec: RankSpec, rank: Column) -> Column:
 def _hot_groups(stats_source: DataFrame, specs: Sequence[RankSpec], hot_rows: int, splits: int):
     """Collect split points for every group larger than ``hot_rows``.
 
-    The result is bounded: at most ``total_rows / hot_rows`` groups, each with
-    ``splits - 1`` points per metric. The split points only balance the work;
-    exact ranks come from exact counts, so approximate quantiles are enough.
+    A first aggregate counts rows per group over the partition columns only;
+    split points are computed only when some group is hot, and only for hot
+    groups. The result is bounded: at most ``total_rows / hot_rows`` groups,
+    each with ``splits - 1`` points per metric. The split points only balance
+    the work; exact ranks come from exact counts, so approximate quantiles are
+    enough.
     """
-    partition = specs[0].partition
+    partition = list(specs[0].partition)
+    keyed = stats_source.where(all_not_null(*partition))
+    hot_keys = keyed.groupBy(*partition).count().where(F.col("count") > hot_rows).drop("count").collect()
+    if not hot_keys:
+        return []
+    spark = stats_source.sparkSession
+    keys_schema = T.StructType([T.StructField(p, stats_source.schema[p].dataType, True) for p in partition])
+    # Bounded by total_rows / hot_rows.
+    hot = F.broadcast(spark.createDataFrame([tuple(r) for r in hot_keys], keys_schema))
     levels = [i / splits for i in range(1, splits)]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, s in enumerate(specs):
-        aggs.append(F.percentile_approx(s.metric, levels, 1000).alias(f"_b{i}"))
-    stats = (
-        stats_source.where(all_not_null(*partition))
-        .groupBy(*partition)
-        .agg(*aggs)
-        .where(F.col("_rows") > hot_rows)
-    )
-    return stats.collect()
+    aggs = [F.percentile_approx(s.metric, levels, 1000).alias(f"_b{i}") for i, s in enumerate(specs)]
+    return keyed.join(hot, partition, "left_semi").groupBy(*partition).agg(*aggs).collect()
 
 
 def _bucket(spec: RankSpec, bounds: Column, splits: int) -> Column:

@@ -144,3 +144,18 @@ def sink_jdbc_tables(spark: SparkSession, data_dir: str, url: str, properties: d
         if "chains" in frame.columns and isinstance(frame.schema["chains"].dataType, T.ArrayType):
             frame = frame.withColumn("chains", F.to_json("chains"))
         append_jdbc(frame, url, name, batch_size=batch_size, properties=properties)
+
+
+LOAD_AUDIT_SQL = "SELECT table_name, row_count, CASE table_name " + " ".join(
+    f"WHEN '{t}' THEN {len(schemas.TABLES[t].fields)}" for t in ALL_TABLES
+) + " END AS column_count FROM (" + REFRESH_ALL_SQL + ")"
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a refresh, each stored table's total rows and columns."""
+    tables = store(spark, data_dir)
+    refresh_all(spark, data_dir)
+    return reduce(DataFrame.unionByName, [
+        tables.row_count(t).withColumn("column_count", F.lit(len(schemas.TABLES[t].fields)).cast("long"))
+        for t in ALL_TABLES
+    ])
