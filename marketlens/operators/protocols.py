@@ -99,15 +99,20 @@ def chain_rank_spec(snapshot: str = "ingestion_time") -> RankSpec:
     return RankSpec("rank", (snapshot, "chains"), "tvl_chain_specific", False)
 
 
+def chain_sizing_source(polls: DataFrame) -> DataFrame:
+    """Listed chains per poll straight from landed rows, to size chain rank groups cheaply."""
+    return polls.select(F.col("fetched_at").alias("ingestion_time"), F.explode("chains").alias("chains"))
+
+
 def protocol_chain_ranks(
-    cleaned: DataFrame, *, hot_rows: int | str | None = AUTO
+    cleaned: DataFrame, *, hot_rows: int | str | None = AUTO, stats_source: DataFrame | None = None
 ) -> DataFrame:
     """Per protocol, poll and listed chain: TVL on that chain and dense rank among its protocols."""
     chains = explode_chains(
         cleaned.select("id", "name", "symbol", "gecko_id", "chains", "chainTvls", "ingestion_time"),
         keep=["id", "name", "symbol", "gecko_id", "ingestion_time"],
     )
-    ranked = add_ranks(chains, [chain_rank_spec()], hot_rows=hot_rows)
+    ranked = add_ranks(chains, [chain_rank_spec()], hot_rows=hot_rows, stats_source=stats_source)
     return schemas.conform(ranked, schemas.PROTOCOL_CHAIN_SPECIFIC_DATA)
 
 

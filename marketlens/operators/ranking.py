@@ -72,28 +72,44 @@ def _mask(spec: RankSpec, rank: Column) -> Column:
     return rank.cast(T.LongType())
 
 
-def _hot_groups(stats_source: DataFrame, specs: Sequence[RankSpec], hot_rows: int, splits: int):
-    """Collect split points for every group larger than ``hot_rows``.
-
-    A first aggregate counts rows per group over the partition columns only;
-    split points are computed only when some group is hot, and only for hot
-    groups. The result is bounded: at most ``total_rows / hot_rows`` groups,
-    each with ``splits - 1`` points per metric. The split points only balance
-    the work; exact ranks come from exact counts, so approximate quantiles are
-    enough.
+def _key(partition: Sequence[str]) -> Column:
+    """A partition key as text, so keys of different partitions can share one sizing job."""
+    return F.array(*[F.col(p).cast(T.StringType()) for p in partition])
+
+
+def _hot_keys(sizing: DataFrame, partitions: Sequence[tuple[str, ...]], hot_rows: int) -> dict:
+    """Keys of the groups holding more than ``hot_rows`` rows, per partition, in one job.
+
+    Counts only: one narrow aggregate over the partition columns of every
+    partition at once. The result is bounded by ``partitions * total_rows / hot_rows``.
     """
+    parts = [
+        sizing.where(all_not_null(*p)).select(F.lit(i).alias("_set"), _key(p).alias("_key"))
+        for i, p in enumerate(partitions)
+    ]
+    keys = parts[0]
+    for p in parts[1:]:
+        keys = keys.unionByName(p)
+    hot = keys.groupBy("_set", "_key").count().where(F.col("count") > hot_rows).collect()
+    out: dict[tuple[str, ...], list] = {p: [] for p in partitions}
+    for row in hot:
+        out[partitions[row["_set"]]].append(row["_key"])
+    return out
+
+
+def _split_points(df: DataFrame, specs: Sequence[RankSpec], keys: list, splits: int):
+    """Approximate quantiles of each metric for the hot groups only.
+
+    The split points only balance the work; exact ranks come from exact
+    counts, so approximate quantiles are enough.
+    """
+    spark = df.sparkSession
     partition = list(specs[0].partition)
-    keyed = stats_source.where(all_not_null(*partition))
-    hot_keys = keyed.groupBy(*partition).count().where(F.col("count") > hot_rows).drop("count").collect()
-    if not hot_keys:
-        return []
-    spark = stats_source.sparkSession
-    keys_schema = T.StructType([T.StructField(p, stats_source.schema[p].dataType, True) for p in partition])
-    # Bounded by total_rows / hot_rows.
-    hot = F.broadcast(spark.createDataFrame([tuple(r) for r in hot_keys], keys_schema))
+    hot = F.broadcast(spark.createDataFrame([(k,) for k in keys], "_key array<string>"))  # bounded above
     levels = [i / splits for i in range(1, splits)]
     aggs = [F.percentile_approx(s.metric, levels, 1000).alias(f"_b{i}") for i, s in enumerate(specs)]
-    return keyed.join(hot, partition, "left_semi").groupBy(*partition).agg(*aggs).collect()
+    rows = df.where(all_not_null(*partition)).withColumn("_key", _key(partition))
+    return rows.join(hot, "_key", "left_semi").groupBy(*partition).agg(*aggs).collect()
 
 
 def _bucket(spec: RankSpec, bounds: Column, splits: int) -> Column:
@@ -155,9 +171,9 @@ def add_ranks(
     Specs that share a partition are computed next to each other, so their
     windows reuse one exchange. ``hot_rows`` defaults to the session setting
     ``spark.marketlens.rank.hotGroupRows``; ``None`` skips the size check and
-    always uses plain windows. ``stats_source`` may be a cheaper frame with the
-    same partition and metric columns (for example the raw scan before
-    deduplication) to size groups from.
+    always uses plain windows. ``stats_source`` may be a cheaper frame with
+    the same partition columns (for example the raw scan before
+    deduplication) to count group sizes from; one job sizes every partition.
     """
     if hot_rows == AUTO:
         hot_rows = int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
@@ -166,11 +182,13 @@ def add_ranks(
     by_partition: dict[tuple[str, ...], list[RankSpec]] = {}
     for s in specs:
         by_partition.setdefault(s.partition, []).append(s)
+    hot_keys: dict = {p: [] for p in by_partition}
+    if hot_rows is not None:
+        sizing = stats_source if stats_source is not None else df
+        hot_keys = _hot_keys(sizing, list(by_partition), hot_rows)
     out = df
     for partition, group in by_partition.items():
-        hot = []
-        if hot_rows is not None:
-            hot = _hot_groups(stats_source if stats_source is not None else out, group, hot_rows, splits)
+        hot = _split_points(out, group, hot_keys[partition], splits) if hot_keys[partition] else []
         if hot:
             out = _split_ranks(out, group, hot, splits)
         else:
@@ -226,7 +244,8 @@ def rank_protocols(
     return add_ranks(cleaned, protocol_rank_specs(), hot_rows=hot_rows, stats_source=stats_source)
 
 
-def ordinal_ranks(cleaned: DataFrame, *, hot_rows: int | str | None = AUTO) -> DataFrame:
+def ordinal_ranks(cleaned: DataFrame, *, hot_rows: int | str | None = AUTO,
+                  stats_source: DataFrame | None = None) -> DataFrame:
     """Tie-free positions for the six rank types as long rows.
 
     Output: ``rank_type, segment, ingestion_time, id, metric, position``. One
@@ -254,11 +273,19 @@ def ordinal_ranks(cleaned: DataFrame, *, hot_rows: int | str | None = AUTO) -> D
     spec = RankSpec(
         "position", ("rank_type", "segment", "ingestion_time"), "_key", False, "ordinal", ("id",)
     )
-    ranked = add_ranks(keyed, [spec], hot_rows=hot_rows)
+    sizing = None
+    if stats_source is not None:
+        sizing = stats_source.select(F.lit(None).cast("string").alias("rank_type"), F.lit(None).cast("string").alias("segment"),
+                                     "ingestion_time").limit(0)
+        for out, seg, _metric, _asc in PROTOCOL_RANKS:
+            sizing = sizing.unionByName(stats_source.select(
+                F.lit(out).alias("rank_type"), F.col(seg).alias("segment"), "ingestion_time"))
+    ranked = add_ranks(keyed, [spec], hot_rows=hot_rows, stats_source=sizing)
     return ranked.select("rank_type", "segment", "ingestion_time", "id", "metric", "position")
 
 
-def display_positions(ranks: DataFrame, *, hot_rows: int | str | None = AUTO) -> DataFrame:
+def display_positions(ranks: DataFrame, *, hot_rows: int | str | None = AUTO,
+                      stats_source: DataFrame | None = None) -> DataFrame:
     """Number a leaderboard 1..n in display order.
 
     Order: category ascending (NULL last), category TVL rank ascending (NULL
@@ -271,7 +298,7 @@ def display_positions(ranks: DataFrame, *, hot_rows: int | str | None = AUTO) ->
         "_within", ("category",), "rank_tvl_cat", True, "ordinal",
         (F.col("id").asc(), F.col("native_tvl").desc_nulls_last()),
     )
-    within = add_ranks(ranks, [spec], hot_rows=hot_rows)
+    within = add_ranks(ranks, [spec], hot_rows=hot_rows, stats_source=stats_source)
     sizes = ranks.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
     # One row per category: the window is bounded by the number of categories.
     earlier = Window.orderBy(F.col("category").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)

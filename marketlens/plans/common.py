@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.protocols import clean_protocols
+from marketlens.operators.protocols import chain_sizing_source, clean_protocols
 from marketlens.session import scoped_dir
 from marketlens.sinks.tables import TableStore
 from marketlens.sources.landed import distinct_polls, read_landed
@@ -32,24 +32,22 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_stats_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A narrow frame to size rank groups from: four columns of the raw scan.
+    """A narrow frame to size rank groups from: three columns of the raw scan.
 
-    Group sizes and split points need not see deduplicated rows, so the size
-    check reads only the columns it needs straight from Parquet.
+    Group sizes need not see deduplicated rows, so the size check reads only
+    the partition columns straight from Parquet.
     """
     raw = landed(spark, data_dir, "protocol_snapshots")
-    mcap = F.when(~F.isnan("mcap"), F.col("mcap"))
-    tvl = F.when(~F.isnan("tvl"), F.col("tvl"))
     return raw.select(
-        F.col("fetched_at").alias("ingestion_time"),
-        F.col("chain").alias("native_chain"),
-        "category",
-        mcap.alias("mcap"),
-        tvl.alias("native_tvl"),
-        F.when(tvl != 0, mcap / tvl).alias("mcap_nativetvl"),
+        F.col("fetched_at").alias("ingestion_time"), F.col("chain").alias("native_chain"), "category"
     )
 
 
+def chain_stats_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed chains per poll from the raw scan, to size chain rank groups."""
+    return chain_sizing_source(landed(spark, data_dir, "protocol_snapshots"))
+
+
 def store(spark: SparkSession, data_dir: str) -> TableStore:
     return TableStore(spark, scoped_dir(spark, "tables", data_dir))
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import history, timeseries
-from marketlens.plans.common import landed
-from marketlens.plans.protocols import TOP_PROTOCOLS_CTE, top_protocols_frame
+from marketlens.operators import history, ranking, segments, timeseries
+from marketlens.plans.common import cleaned, landed, rank_stats_source
+from marketlens.plans.protocols import TOP_PROTOCOLS_CTE
 from marketlens.sources import documents as docs
 
 SCAN_PRICE_CHART_SQL = """
@@ -102,10 +102,17 @@ FROM stamps t CROSS JOIN coins c LEFT JOIN pts p ON p.coin_id = c.coin_id AND p.
 
 
 def selected_coins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coins of the latest poll's leading protocols in the top categories, plus the benchmarks."""
-    top = top_protocols_frame(spark, data_dir)
-    latest = top.where(F.col("ingestion_time") == top.agg(F.max("ingestion_time")).scalar())
-    leaders = latest.where(F.col("gecko_id").isNotNull()).select(F.col("gecko_id").alias("coin_id"))
+    """Coins of the latest poll's leading protocols in the top categories, plus the benchmarks.
+
+    Ranks and top categories are per poll, so only the latest poll is ranked.
+    """
+    base = cleaned(spark, data_dir)
+    latest = base.where(F.col("ingestion_time") == base.agg(F.max("ingestion_time")).scalar())
+    sizing = rank_stats_source(spark, data_dir)
+    sizing = sizing.where(F.col("ingestion_time") == sizing.agg(F.max("ingestion_time")).scalar())
+    ranked = ranking.rank_protocols(latest, stats_source=sizing)
+    top = segments.top_protocols_in_top_segments(ranked, segments.top_segments(segments.category_agg(latest)))
+    leaders = top.where(F.col("gecko_id").isNotNull()).select(F.col("gecko_id").alias("coin_id"))
     bench = spark.createDataFrame([(c,) for c in timeseries.BENCHMARK_COINS], "coin_id string")
     return leaders.unionByName(bench).distinct()
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.operators import protocols as ops
 from marketlens.operators import ranking, segments
-from marketlens.plans.common import cleaned, landed, polls, rank_stats_source, store
+from marketlens.plans.common import chain_stats_source, cleaned, landed, polls, rank_stats_source, store
 from marketlens.sources.landed import latest_poll, snapshot_dedup as dedup_snapshots
 
 # ---------------------------------------------------------------- shared SQL
@@ -198,7 +198,7 @@ SELECT id, name, symbol, gecko_id, chains, ingestion_time, tvl_chain_specific, r
 
 def protocol_chain_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per protocol, poll and listed chain: the TVL on that chain and the dense rank there."""
-    return ops.protocol_chain_ranks(cleaned(spark, data_dir))
+    return ops.protocol_chain_ranks(cleaned(spark, data_dir), stats_source=chain_stats_source(spark, data_dir))
 
 
 NATIVE_CHAIN_AGG_SQL = "WITH " + CLEANED_CTE + """
@@ -348,7 +348,7 @@ def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     base = cleaned(spark, data_dir)
     ranked = ranking.rank_protocols(base, stats_source=rank_stats_source(spark, data_dir))
     chain_rows = ops.explode_chains(ranked)
-    chain_ranked = ranking.add_ranks(chain_rows, [ops.chain_rank_spec()])
+    chain_ranked = ranking.add_ranks(chain_rows, [ops.chain_rank_spec()], stats_source=chain_stats_source(spark, data_dir))
     cat = segments.category_agg(base)
     native = segments.native_chain_agg(base)
     chain_totals = segments.chain_specific_agg(
@@ -417,8 +417,10 @@ def leaderboard_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     large poll is split into value ranges instead of sorted in one task.
     """
     ranks = protocol_ranks(spark, data_dir)
-    latest = ranks.where(F.col("ingestion_time") == ranks.agg(F.max("ingestion_time")).scalar())
-    return ranking.display_positions(latest)
+    newest = ranks.agg(F.max("ingestion_time")).scalar()
+    sizing = rank_stats_source(spark, data_dir)
+    sizing = sizing.where(F.col("ingestion_time") == sizing.agg(F.max("ingestion_time")).scalar())
+    return ranking.display_positions(ranks.where(F.col("ingestion_time") == newest), stats_source=sizing)
 
 
 PROTOCOL_ORDINAL_RANKS_SQL = "WITH " + CLEANED_CTE + ",\n" + ",\n".join(
@@ -434,7 +436,7 @@ PROTOCOL_ORDINAL_RANKS_SQL = "WITH " + CLEANED_CTE + ",\n" + ",\n".join(
 
 def protocol_ordinal_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie-free positions within native chain and category per poll, for the three metrics."""
-    return ranking.ordinal_ranks(cleaned(spark, data_dir))
+    return ranking.ordinal_ranks(cleaned(spark, data_dir), stats_source=rank_stats_source(spark, data_dir))
 
 
 RANK_SHIFT_CTE = RANKS_CTE + """,
@@ -495,7 +497,7 @@ cshift AS (
 
 def chain_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed chain and poll, the three biggest risers and fallers in that chain's TVL rank."""
-    chain_ranks = ops.protocol_chain_ranks(cleaned(spark, data_dir))
+    chain_ranks = ops.protocol_chain_ranks(cleaned(spark, data_dir), stats_source=chain_stats_source(spark, data_dir))
     seq = ranking.poll_sequence(chain_ranks)
     ranked = chain_ranks.where(F.col("chains").isNotNull() & F.col("rank").isNotNull())
     shifts = ranking.rank_shift(ranked, rank_col="rank", segment="chains", polls=seq)

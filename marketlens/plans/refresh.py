@@ -20,7 +20,7 @@ from marketlens.operators import protocols as ops
 from marketlens.operators import ranking, segments
 from marketlens.plans import market as market_jobs
 from marketlens.plans import protocols as protocol_jobs
-from marketlens.plans.common import cleaned, rank_stats_source, store
+from marketlens.plans.common import chain_stats_source, cleaned, rank_stats_source, store
 from marketlens.sinks.tables import TableStore
 from marketlens.sources.landed import market_documents
 
@@ -32,17 +32,19 @@ MARKET_TABLES = ("market_cap_share", "market_totals", "overall_defi_share")
 ALL_TABLES = MARKET_TABLES + ("crypto_category",) + PROTOCOL_TABLES
 
 
-def write_protocol_tables(tables: TableStore, base: DataFrame, stats_source: DataFrame | None = None) -> None:
+def write_protocol_tables(tables: TableStore, base: DataFrame, stats_source: DataFrame | None = None,
+                          chain_stats: DataFrame | None = None) -> None:
     """Write the six snapshot tables computed from cleaned protocol rows.
 
-    ``base`` is persisted while the six writes reuse it, then released.
+    ``base`` is persisted while the six writes reuse it, then released. The
+    optional sources size rank groups more cheaply than ``base`` itself.
     """
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables.replace_snapshots(base, "cleaned_protocols")
         ranked = ranking.rank_protocols(base, stats_source=stats_source)
         tables.replace_snapshots(schemas.conform(ranked, schemas.PROTOCOL_DATA), "protocol_data")
-        chain_rows = ops.protocol_chain_ranks(base)
+        chain_rows = ops.protocol_chain_ranks(base, stats_source=chain_stats)
         tables.replace_snapshots(chain_rows, "protocol_chain_specific_data")
         tables.replace_snapshots(segments.native_chain_agg(base), "native_chain_agg")
         tables.replace_snapshots(segments.category_agg(base), "category_agg")
@@ -85,7 +87,9 @@ def protocol_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per table and snapshot with the rows it holds after the run.
     """
     tables = store(spark, data_dir)
-    write_protocol_tables(tables, cleaned(spark, data_dir), rank_stats_source(spark, data_dir))
+    write_protocol_tables(
+        tables, cleaned(spark, data_dir), rank_stats_source(spark, data_dir), chain_stats_source(spark, data_dir)
+    )
     tables.replace_whole(market_ops.total_tvl(market_documents(spark, data_dir, "charts")), "total_tvl")
     return protocol_report(tables)
 
@@ -147,7 +151,7 @@ def sink_jdbc_tables(spark: SparkSession, data_dir: str, url: str, properties: d
 
 
 LOAD_AUDIT_SQL = "SELECT table_name, row_count, CASE table_name " + " ".join(
-    f"WHEN '{t}' THEN {len(schemas.TABLES[t].fields)}" for t in ALL_TABLES
+    f"WHEN '{t}' THEN CAST({len(schemas.TABLES[t].fields)} AS BIGINT)" for t in ALL_TABLES
 ) + " END AS column_count FROM (" + REFRESH_ALL_SQL + ")"
 
 

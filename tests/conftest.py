@@ -26,6 +26,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
@@ -106,7 +107,27 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return rows_of(con.execute(sql).fetchall())
 
 
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint", "HUGEINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+    "TIMESTAMP": "timestamp", "TIMESTAMP WITH TIME ZONE": "timestamp", "DATE": "date", "BOOLEAN": "boolean",
+}
+
+
+def duck_schema(con, sql: str) -> list[tuple[str, str]]:
+    rel = con.sql(sql)
+    out = []
+    for name, t in zip(rel.columns, rel.types):
+        text = str(t)
+        if text.endswith("[]"):
+            out.append((name, f"array<{DUCK_TO_SPARK.get(text[:-2], text[:-2])}>"))
+        else:
+            out.append((name, DUCK_TO_SPARK.get(text, text)))
+    return out
+
+
 def assert_same(df, con, sql: str) -> None:
+    spark_schema = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    assert spark_schema == duck_schema(con, sql), "column names or types differ"
     got = spark_rows(df)
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
