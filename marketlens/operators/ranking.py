@@ -26,8 +26,10 @@ from marketlens.functions import all_not_null
 DEFAULT_HOT_ROWS = 4_000_000
 HOT_ROWS_CONF = "spark.marketlens.rank.hotGroupRows"
 AUTO = "auto"
-# Number of value ranges a hot group is split into.
-DEFAULT_SPLITS = 64
+# Most value ranges a hot group is split into; a hot group gets about one
+# range per quarter of the threshold, between MIN_SPLITS and this.
+DEFAULT_SPLITS = 256
+MIN_SPLITS = 8
 
 
 @dataclass(frozen=True)
@@ -78,38 +80,52 @@ def _key(partition: Sequence[str]) -> Column:
 
 
 def _hot_keys(sizing: DataFrame, partitions: Sequence[tuple[str, ...]], hot_rows: int) -> dict:
-    """Keys of the groups holding more than ``hot_rows`` rows, per partition, in one job.
+    """Keys and sizes of the groups holding more than ``hot_rows`` rows, per partition, in one job.
 
     Counts only: one narrow aggregate over the partition columns of every
     partition at once. The result is bounded by ``partitions * total_rows / hot_rows``.
     """
     parts = [
-        sizing.where(all_not_null(*p)).select(F.lit(i).alias("_set"), _key(p).alias("_key"))
+        sizing.where(all_not_null(*p)).select(F.lit(i).alias("_set"), _key(p).alias("_group_key"))
         for i, p in enumerate(partitions)
     ]
     keys = parts[0]
     for p in parts[1:]:
         keys = keys.unionByName(p)
-    hot = keys.groupBy("_set", "_key").count().where(F.col("count") > hot_rows).collect()
+    hot = keys.groupBy("_set", "_group_key").count().where(F.col("count") > hot_rows).collect()
     out: dict[tuple[str, ...], list] = {p: [] for p in partitions}
     for row in hot:
-        out[partitions[row["_set"]]].append(row["_key"])
+        out[partitions[row["_set"]]].append((row["_group_key"], row["count"]))
     return out
 
 
-def _split_points(df: DataFrame, specs: Sequence[RankSpec], keys: list, splits: int):
+def _split_points(df: DataFrame, specs: Sequence[RankSpec], keys: list, splits: int, hot_rows: int):
     """Approximate quantiles of each metric for the hot groups only.
 
-    The split points only balance the work; exact ranks come from exact
-    counts, so approximate quantiles are enough.
+    Quantiles are computed at ``splits`` levels; each hot group keeps about
+    one split point per ``hot_rows / 4`` rows (at least ``MIN_SPLITS`` ranges),
+    so the work per range task stays bounded as a group grows. The split
+    points only balance the work; exact ranks come from exact counts, so
+    approximate quantiles are enough.
     """
     spark = df.sparkSession
     partition = list(specs[0].partition)
-    hot = F.broadcast(spark.createDataFrame([(k,) for k in keys], "_key array<string>"))  # bounded above
+    sizes = {tuple(k): n for k, n in keys}
+    hot = F.broadcast(spark.createDataFrame([(k,) for k, _ in keys], "_group_key array<string>"))  # bounded above
     levels = [i / splits for i in range(1, splits)]
-    aggs = [F.percentile_approx(s.metric, levels, 1000).alias(f"_b{i}") for i, s in enumerate(specs)]
-    rows = df.where(all_not_null(*partition)).withColumn("_key", _key(partition))
-    return rows.join(hot, "_key", "left_semi").groupBy(*partition).agg(*aggs).collect()
+    aggs = [F.percentile_approx(s.metric, levels, 10 * splits).alias(f"_b{i}") for i, s in enumerate(specs)]
+    rows = df.where(all_not_null(*partition)).withColumn("_group_key", _key(partition))
+    stats = rows.join(hot, "_group_key", "left_semi").groupBy("_group_key", *partition).agg(*aggs).collect()
+    target = max(1, hot_rows // 4)
+    out = []
+    for r in stats:
+        ranges = min(splits, max(MIN_SPLITS, -(-sizes[tuple(r["_group_key"])] // target)))
+        picks = [round(j * splits / ranges) - 1 for j in range(1, ranges)]
+        out.append({
+            **{p: r[p] for p in partition},
+            **{f"_b{i}": [r[f"_b{i}"][x] for x in picks] if r[f"_b{i}"] else None for i in range(len(specs))},
+        })
+    return out
 
 
 def _bucket(spec: RankSpec, bounds: Column, splits: int) -> Column:
@@ -188,7 +204,7 @@ def add_ranks(
         hot_keys = _hot_keys(sizing, list(by_partition), hot_rows)
     out = df
     for partition, group in by_partition.items():
-        hot = _split_points(out, group, hot_keys[partition], splits) if hot_keys[partition] else []
+        hot = _split_points(out, group, hot_keys[partition], splits, hot_rows) if hot_keys[partition] else []
         if hot:
             out = _split_ranks(out, group, hot, splits)
         else:
@@ -268,10 +284,10 @@ def ordinal_ranks(cleaned: DataFrame, *, hot_rows: int | str | None = AUTO,
         long = long.unionByName(p)
     # Ascending types are ranked on the negated metric so one window serves all six.
     keyed = long.withColumn(
-        "_key", F.when(F.col("ascending"), -F.col("metric")).otherwise(F.col("metric"))
+        "_order_value", F.when(F.col("ascending"), -F.col("metric")).otherwise(F.col("metric"))
     )
     spec = RankSpec(
-        "position", ("rank_type", "segment", "ingestion_time"), "_key", False, "ordinal", ("id",)
+        "position", ("rank_type", "segment", "ingestion_time"), "_order_value", False, "ordinal", ("id",)
     )
     sizing = None
     if stats_source is not None:
