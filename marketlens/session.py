@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 
 
 WORK_DIR_CONF = "spark.marketlens.workDir"
+# Layout version of stored tables and stream state. A release that changes
+# what a job stores bumps it, so new code never resumes from state that older
+# code wrote.
+STATE_VERSION = "1"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -39,8 +43,9 @@ def scoped_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     so a rerun finds its earlier tables and checkpoints and replaces rather than
     appends.
     """
-    digest = hashlib.sha1("|".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/marketlens/{job}-{digest}"
+    names = [p if "://" in p else os.path.abspath(p) for p in inputs]
+    digest = hashlib.sha1("|".join(names).encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/marketlens/v{STATE_VERSION}/{job}-{digest}"
 
 
 def ensure_utc(spark: SparkSession) -> None:

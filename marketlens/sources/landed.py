@@ -7,8 +7,6 @@ changes type fails the read instead of silently changing results.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from marketlens.session import ensure_utc
 
 
 def landed_path(data_dir: str, table: str) -> str:
-    return os.path.join(data_dir, f"{table}.parquet")
+    return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,11 +35,19 @@ def stream_landed(spark: SparkSession, data_dir: str, table: str, max_files: int
     reader = spark.readStream.schema(schemas.LANDED[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("basePath", data_dir).parquet(path[:-1] + "[t]")
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the cluster file system (any Hadoop scheme)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 PROTOCOL_VALUE_COLUMNS = [f.name for f in schemas.PROTOCOL_SNAPSHOTS.fields if f.name != "landed_at"]
 
 
