@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,24 +32,27 @@ ALL_TABLES = MARKET_TABLES + ("crypto_category",) + PROTOCOL_TABLES
 
 
 def write_protocol_tables(tables: TableStore, base: DataFrame, stats_source: DataFrame | None = None,
-                          chain_stats: DataFrame | None = None) -> None:
+                          chain_stats: DataFrame | None = None, snapshots: list[int] | None = None) -> None:
     """Write the six snapshot tables computed from cleaned protocol rows.
 
-    ``base`` is persisted while the six writes reuse it, then released. The
-    optional sources size rank groups more cheaply than ``base`` itself.
+    ``cleaned_protocols`` is written first and the other five are computed
+    from the stored table, not from ``base``: the read cuts the lineage back
+    to the landed scan and its deduplication, so a lost executor costs a
+    re-read of Parquet rather than a recomputation, and nothing the size of
+    the history is cached. ``snapshots`` (epoch microseconds) limits that
+    read to the polls just written; ``None`` reads the whole table. The
+    optional sources size rank groups more cheaply than the rows themselves.
     """
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables.replace_snapshots(base, "cleaned_protocols")
-        ranked = ranking.rank_protocols(base, stats_source=stats_source)
-        tables.replace_snapshots(schemas.conform(ranked, schemas.PROTOCOL_DATA), "protocol_data")
-        chain_rows = ops.protocol_chain_ranks(base, stats_source=chain_stats)
-        tables.replace_snapshots(chain_rows, "protocol_chain_specific_data")
-        tables.replace_snapshots(segments.native_chain_agg(base), "native_chain_agg")
-        tables.replace_snapshots(segments.category_agg(base), "category_agg")
-        tables.replace_snapshots(segments.chain_specific_agg(chain_rows), "chain_specific_agg")
-    finally:
-        base.unpersist()
+    tables.replace_snapshots(base, "cleaned_protocols")
+    stored = tables.read("cleaned_protocols", snapshots=snapshots)
+    ranked = ranking.rank_protocols(stored, stats_source=stats_source)
+    tables.replace_snapshots(schemas.conform(ranked, schemas.PROTOCOL_DATA), "protocol_data")
+    tables.replace_snapshots(segments.native_chain_agg(stored), "native_chain_agg")
+    tables.replace_snapshots(segments.category_agg(stored), "category_agg")
+    chain_rows = ops.protocol_chain_ranks(stored, stats_source=chain_stats)
+    tables.replace_snapshots(chain_rows, "protocol_chain_specific_data")
+    chain_stored = tables.read("protocol_chain_specific_data", snapshots=snapshots)
+    tables.replace_snapshots(segments.chain_specific_agg(chain_stored), "chain_specific_agg")
 
 
 def protocol_report(tables: TableStore) -> DataFrame:
