@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens import schemas
 from marketlens.functions import (
     json_object_as_text_map,
     map_lookup,
     nan_to_null,
+    safe_ratio,
     text_to_double,
     text_to_long,
     valuation_ratio,
@@ -95,6 +97,48 @@ def explode_chains(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def chain_concentration(cleaned: DataFrame) -> DataFrame:
+    """Per protocol row and poll: how much of its listed-chain TVL sits on its largest chain.
+
+    Computed inside each row from the row's own TVL breakdown, so it needs no
+    shuffle. Each listed chain counts once however often it is listed; chains
+    with no usable value in ``chainTvls`` are left out, and non-chain keys
+    such as ``staking`` are never counted. ``top_chain`` holds the most TVL,
+    ties going to the smaller name. With no valued chain, ``valued_chains``
+    is 0 and the rest NULL; ``top_chain_share`` is NULL when the listed
+    chains total 0.
+    """
+    rows = cleaned.select(
+        "id", "name", "category", "ingestion_time",
+        json_object_as_text_map("chainTvls").alias("_tvls"),
+        F.array_distinct("chains").alias("_listed"),
+    )
+    valued = F.filter(
+        F.transform(
+            "_listed",
+            lambda c: F.struct(c.alias("chain"), text_to_double(map_lookup(F.col("_tvls"), c)).alias("tvl")),
+        ),
+        lambda e: e["chain"].isNotNull() & e["tvl"].isNotNull(),
+    )
+    rows = rows.select("id", "name", "category", "ingestion_time", F.coalesce(valued, F.array()).alias("_v"))
+    top_tvl = F.array_max(F.transform("_v", lambda e: e["tvl"]))
+    rows = rows.withColumn("top_chain_tvl", top_tvl)
+    top_chain = F.array_min(F.transform(
+        F.filter("_v", lambda e: e["tvl"] == F.col("top_chain_tvl")), lambda e: e["chain"]
+    ))
+    listed_tvl = F.when(
+        F.size("_v") > 0, F.aggregate("_v", F.lit(0.0), lambda acc, e: acc + e["tvl"])
+    )
+    return rows.select(
+        "id", "name", "category", "ingestion_time",
+        F.size("_v").cast(T.LongType()).alias("valued_chains"),
+        top_chain.alias("top_chain"),
+        "top_chain_tvl",
+        listed_tvl.alias("listed_chain_tvl"),
+        safe_ratio("top_chain_tvl", listed_tvl).alias("top_chain_share"),
+    )
+
+
 def chain_rank_spec(snapshot: str = "ingestion_time") -> RankSpec:
     return RankSpec("rank", (snapshot, "chains"), "tvl_chain_specific", False)
 

@@ -89,11 +89,44 @@ def segment_avg_ratio(cleaned: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def segment_tvl_share(totals: DataFrame, segment: str) -> DataFrame:
+    """Each segment's share of its poll's total TVL; NULL when the poll's total is 0.
+
+    ``totals`` has one row per segment and poll (a segment total), so the
+    per-poll sum and its join stay as small as the list of segments.
+    """
+    poll_total = totals.groupBy("ingestion_time").agg(F.sum("native_tvl").alias("_total"))
+    return totals.join(poll_total, "ingestion_time").select(
+        segment, "ingestion_time", "native_tvl", safe_ratio("native_tvl", "_total").alias("tvl_share")
+    )
+
+
 def category_tvl_share(category_totals: DataFrame) -> DataFrame:
     """Each category's share of its poll's total TVL; NULL when the poll's total is 0."""
-    poll_total = category_totals.groupBy("ingestion_time").agg(F.sum("native_tvl").alias("_total"))
-    return category_totals.join(poll_total, "ingestion_time").select(
-        "category", "ingestion_time", "native_tvl", safe_ratio("native_tvl", "_total").alias("tvl_share")
+    return segment_tvl_share(category_totals, "category")
+
+
+def native_chain_tvl_share(chain_totals: DataFrame) -> DataFrame:
+    """Each native chain's share of its poll's total protocol TVL; NULL when the total is 0."""
+    return segment_tvl_share(chain_totals, "native_chain")
+
+
+def segment_rank_history(totals: DataFrame, polls: DataFrame, segment: str = "category",
+                         metric: str = "native_tvl", time_col: str = "ingestion_time") -> DataFrame:
+    """A segment's dense rank among its poll's segments by a total, and its move since the previous poll.
+
+    ``totals`` has one row per segment and poll, so each window group is one
+    poll's segments, bounded by the number of segments rather than by the
+    protocols in them. ``polls`` lists every poll time (repeats allowed) and
+    fixes which poll is the previous one; ``prev_rank`` is NULL when the
+    segment had no total there. ``rank_shift`` is places gained.
+    """
+    w = Window.partitionBy(time_col).orderBy(F.col(metric).desc_nulls_last())
+    ranked = totals.select(segment, time_col, metric, F.dense_rank().over(w).cast(T.LongType()).alias("rank"))
+    cur = ranked.join(poll_sequence(polls, time_col), time_col)
+    prev = cur.select(segment, (F.col("poll_no") + 1).alias("poll_no"), F.col("rank").alias("prev_rank"))
+    return cur.join(prev, [segment, "poll_no"], "left").select(
+        segment, time_col, metric, "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("rank_shift")
     )
 
 

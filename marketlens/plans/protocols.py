@@ -287,6 +287,78 @@ def category_tvl_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.category_tvl_share(segments.category_agg(cleaned(spark, data_dir)))
 
 
+NATIVE_CHAIN_TVL_SHARE_SQL = "WITH " + CLEANED_CTE + """,
+native_chain_agg AS (
+  SELECT native_chain, ingestion_time, COALESCE(sum(native_tvl), 0) AS native_tvl
+  FROM (SELECT DISTINCT native_chain, id, mcap, native_tvl, ingestion_time FROM cleaned WHERE native_chain IS NOT NULL)
+  GROUP BY native_chain, ingestion_time
+)
+SELECT native_chain, ingestion_time, native_tvl,
+       CASE WHEN sum(native_tvl) OVER (PARTITION BY ingestion_time) <> 0
+            THEN native_tvl / sum(native_tvl) OVER (PARTITION BY ingestion_time) END AS tvl_share
+FROM native_chain_agg
+"""
+
+
+def native_chain_tvl_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each native chain's share of the poll's total protocol TVL."""
+    return segments.native_chain_tvl_share(
+        segments.native_chain_agg(cleaned(spark, data_dir)).select("native_chain", "ingestion_time", "native_tvl")
+    )
+
+
+CATEGORY_RANK_HISTORY_SQL = "WITH " + CATEGORY_AGG_CTE + """,
+poll_seq AS (SELECT ingestion_time, row_number() OVER (ORDER BY ingestion_time) AS n
+             FROM (SELECT DISTINCT fetched_at AS ingestion_time FROM protocol_snapshots)),
+cat_ranked AS (
+  SELECT c.category, c.ingestion_time, c.native_tvl, p.n,
+         dense_rank() OVER (PARTITION BY c.ingestion_time ORDER BY c.native_tvl DESC NULLS LAST) AS rank
+  FROM category_agg c JOIN poll_seq p USING (ingestion_time)
+)
+SELECT c.category, c.ingestion_time, c.native_tvl, c.rank, p.rank AS prev_rank, p.rank - c.rank AS rank_shift
+FROM cat_ranked c LEFT JOIN cat_ranked p ON p.category = c.category AND p.n = c.n - 1
+"""
+
+
+def category_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's place among categories by total TVL in every poll, and its move since the last poll.
+
+    Polls are numbered from the poll times of the raw scan (one column), so a
+    poll in which a category is missing still counts as its previous poll.
+    """
+    totals = segments.category_agg(cleaned(spark, data_dir)).select("category", "ingestion_time", "native_tvl")
+    poll_times = landed(spark, data_dir, "protocol_snapshots").select(F.col("fetched_at").alias("ingestion_time"))
+    return segments.segment_rank_history(totals, poll_times)
+
+
+PROTOCOL_CHAIN_CONCENTRATION_SQL = "WITH " + CLEANED_CTE + """,
+valued AS (
+  SELECT id, name, category, ingestion_time,
+         list_filter(
+           list_transform(list_distinct(chains), lambda c: {
+             'chain': c, 'tvl': TRY_CAST(json_extract_string(chainTvls, '$."' || c || '"') AS DOUBLE)}),
+           lambda e: e.chain IS NOT NULL AND e.tvl IS NOT NULL AND isfinite(e.tvl)) AS v
+  FROM cleaned
+),
+topped AS (
+  SELECT *, list_max(list_transform(v, lambda e: e.tvl)) AS top_chain_tvl,
+         CASE WHEN len(v) > 0 THEN list_sum(list_transform(v, lambda e: e.tvl)) END AS listed_chain_tvl
+  FROM valued
+)
+SELECT id, name, category, ingestion_time, COALESCE(len(v), 0)::BIGINT AS valued_chains,
+       list_min(list_transform(list_filter(v, lambda e: e.tvl = top_chain_tvl), lambda e: e.chain)) AS top_chain,
+       top_chain_tvl, listed_chain_tvl,
+       CASE WHEN listed_chain_tvl <> 0 AND isfinite(top_chain_tvl / listed_chain_tvl)
+            THEN top_chain_tvl / listed_chain_tvl END AS top_chain_share
+FROM topped
+"""
+
+
+def protocol_chain_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per protocol and poll, the share of its listed-chain TVL on its largest chain."""
+    return ops.chain_concentration(cleaned(spark, data_dir))
+
+
 MASTER_TABLE_SQL = "WITH " + RANKS_CTE.replace(
     "  SELECT id, name, symbol, native_chain, audits, audit_note, gecko_id, cmcId, category,\n"
     "         native_tvl, mcap, mcap_nativetvl, ingestion_time,\n",

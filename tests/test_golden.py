@@ -189,3 +189,43 @@ def test_ordinal_positions_number_nulls_last(cleaned):
     assert sol == [(1, 4), (2, 5)]
     eth = sorted((r.position, r.id) for r in pos.where(F.col("segment") == "Eth").collect())
     assert eth == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_chain_concentration(cleaned):
+    got = {r["id"]: tuple(r)[4:] for r in protocols.chain_concentration(cleaned).collect()}
+    # valued_chains, top_chain, top_chain_tvl, listed_chain_tvl, top_chain_share
+    assert got == {
+        1: (2, "Eth", 70.0, 100.0, 0.7),      # staking is not a listed chain
+        2: (1, "Eth", 50.0, 50.0, 1.0),
+        3: (1, "Eth", 0.0, 0.0, None),        # Sol has no value; nothing locked
+        4: (1, "Sol", 40.0, 40.0, 1.0),       # a chain listed twice counts once
+        5: (0, None, None, None, None),       # empty list
+    }
+
+
+def test_chain_concentration_tie_goes_to_smaller_name(spark):
+    # One made-up protocol with two chains holding the same TVL.
+    base = {f.name: None for f in schemas.PROTOCOL_SNAPSHOTS.fields}
+    row = {**base, "id": "9", "fetched_at": T0, "landed_at": T0, "chains": ["Sol", "Arb", None],
+           "chainTvls": json.dumps({"Sol": 10, "Arb": 10, "Base": 99})}
+    raw = spark.createDataFrame([tuple(row[f.name] for f in schemas.PROTOCOL_SNAPSHOTS.fields)],
+                                schemas.PROTOCOL_SNAPSHOTS)
+    r = protocols.chain_concentration(protocols.clean_protocols(raw)).first()
+    assert (r["valued_chains"], r["top_chain"], r["listed_chain_tvl"], r["top_chain_share"]) == (2, "Arb", 20.0, 0.5)
+
+
+def test_segment_rank_history_previous_poll(spark):
+    t1, t2, t3 = T0, T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
+    totals = spark.createDataFrame(
+        [("Dex", t1, 10.0), ("Lend", t1, 20.0), ("Dex", t2, 30.0), ("Dex", t3, 5.0), ("Lend", t3, 5.0)],
+        "category string, ingestion_time timestamp, native_tvl double",
+    )
+    polls = totals.select("ingestion_time")
+    got = sorted(map(tuple, segments.segment_rank_history(totals, polls).collect()))
+    assert got == [
+        ("Dex", t1, 10.0, 2, None, None),
+        ("Dex", t2, 30.0, 1, 2, 1),
+        ("Dex", t3, 5.0, 1, 1, 0),        # tied with Lend
+        ("Lend", t1, 20.0, 1, None, None),
+        ("Lend", t3, 5.0, 1, None, None),  # absent from the poll before
+    ]
