@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens import schemas
 from marketlens.functions import (
@@ -19,6 +20,7 @@ from marketlens.functions import (
     text_to_long,
     time_of_day,
 )
+from marketlens.operators.ranking import poll_sequence
 from marketlens.sources.documents import (
     first_per_update,
     parse_categories,
@@ -164,8 +166,35 @@ def coin_dominance_daily(shares: DataFrame) -> DataFrame:
     )
 
 
+def coin_dominance_movers(daily: DataFrame, k: int = 3) -> DataFrame:
+    """Per UTC day, the ``k`` coins whose closing share rose most and the ``k`` that fell most.
+
+    ``daily`` is :func:`coin_dominance_daily`. The change is against the coin's
+    close on the previous day that has any close (days with no update are
+    skipped); a coin without a close there, or with a NULL share on either
+    day, has no change and is not a mover. Ties go to the smaller coin id.
+    The day numbering runs over distinct days only, and each window group is
+    one day's movers in one direction, bounded by the coins a document lists.
+    """
+    days = poll_sequence(daily, "ingestion_date").withColumnRenamed("poll_no", "_day")
+    cur = daily.join(days, "ingestion_date")
+    prev = cur.select("coin", (F.col("_day") + 1).alias("_day"), F.col("market_cap_percentage").alias("prev_percentage"))
+    moved = (
+        cur.join(prev, ["coin", "_day"])
+        .withColumn("change_pp", F.col("market_cap_percentage") - F.col("prev_percentage"))
+        .where(F.col("change_pp").isNotNull() & (F.col("change_pp") != 0))
+        .withColumn("direction", F.when(F.col("change_pp") > 0, F.lit("rise")).otherwise(F.lit("fall")))
+    )
+    w = Window.partitionBy("ingestion_date", "direction").orderBy(F.abs("change_pp").desc(), F.col("coin").asc())
+    ranked = moved.withColumn("position", F.row_number().over(w).cast(T.LongType()))
+    return ranked.where(F.col("position") <= k).select(
+        "ingestion_date", "direction", "position", "coin", "market_cap_percentage", "prev_percentage", "change_pp"
+    )
+
+
 __all__ = [
     "coin_dominance_daily",
+    "coin_dominance_movers",
     "counted_global_updates",
     "crypto_category",
     "defi_dominance_daily",

@@ -152,6 +152,26 @@ SELECT coin, ingestion_date, market_cap_percentage FROM shares
 QUALIFY row_number() OVER (PARTITION BY coin, ingestion_date ORDER BY ingestion_timestamp DESC) = 1
 """
 
+COIN_DOMINANCE_MOVERS_SQL = "WITH " + GLOBAL_DOCS_CTE + ",\nshares AS (" + _shares_sql("global_updates") + """),
+daily AS (
+  SELECT coin, ingestion_date, market_cap_percentage FROM shares
+  QUALIFY row_number() OVER (PARTITION BY coin, ingestion_date ORDER BY ingestion_timestamp DESC) = 1
+),
+days AS (SELECT ingestion_date, row_number() OVER (ORDER BY ingestion_date) AS n
+         FROM (SELECT DISTINCT ingestion_date FROM daily WHERE ingestion_date IS NOT NULL)),
+numbered AS (SELECT d.*, s.n FROM daily d JOIN days s USING (ingestion_date)),
+moved AS (
+  SELECT c.ingestion_date, c.coin, c.market_cap_percentage, p.market_cap_percentage AS prev_percentage,
+         c.market_cap_percentage - p.market_cap_percentage AS change_pp
+  FROM numbered c JOIN numbered p ON p.coin = c.coin AND p.n = c.n - 1
+)
+SELECT ingestion_date, direction, position, coin, market_cap_percentage, prev_percentage, change_pp FROM (
+  SELECT *, row_number() OVER (PARTITION BY ingestion_date, direction ORDER BY abs(change_pp) DESC, coin ASC) AS position
+  FROM (SELECT *, CASE WHEN change_pp > 0 THEN 'rise' ELSE 'fall' END AS direction
+        FROM moved WHERE change_pp IS NOT NULL AND change_pp <> 0))
+WHERE position <= 3
+"""
+
 SCAN_PROJECT_SECTORS_SQL = """
 SELECT json_extract_string(e, '$.name') AS name, json_extract_string(e, '$.category') AS sector, fetched_at
 FROM (SELECT fetched_at, unnest(json_extract(payload, '$[*]')) AS e FROM market_documents
@@ -328,6 +348,11 @@ def coin_dominance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.coin_dominance_daily(market_cap_share(spark, data_dir))
 
 
+def coin_dominance_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the three coins whose closing market-cap share rose most and the three that fell most."""
+    return ops.coin_dominance_movers(coin_dominance_daily(spark, data_dir))
+
+
 def scan_project_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project list reduced to project name and sector."""
     return docs.scan_project_sectors(_docs(spark, data_dir, "projects"))

@@ -229,3 +229,21 @@ def test_segment_rank_history_previous_poll(spark):
         ("Lend", t1, 20.0, 1, None, None),
         ("Lend", t3, 5.0, 1, None, None),  # absent from the poll before
     ]
+
+
+def test_coin_dominance_movers(spark):
+    d1, d2, d4 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 4)
+    # Made-up closing shares; 2025-01-03 has no close, so 01-04 compares with 01-02.
+    daily = spark.createDataFrame(
+        [("btc", d1, 50.0), ("eth", d1, 20.0), ("sol", d1, 5.0), ("xrp", d1, None),
+         ("btc", d2, 48.0), ("eth", d2, 22.0), ("sol", d2, 5.0), ("xrp", d2, 3.0),
+         ("btc", d4, 50.0), ("eth", d4, 20.0), ("doge", d4, 1.0)],
+        "coin string, ingestion_date date, market_cap_percentage double",
+    )
+    got = sorted(map(tuple, market.coin_dominance_movers(daily, k=1).collect()))
+    assert got == [
+        (d2, "fall", 1, "btc", 48.0, 50.0, -2.0),
+        (d2, "rise", 1, "eth", 22.0, 20.0, 2.0),    # xrp had no share the day before
+        (d4, "fall", 1, "eth", 20.0, 22.0, -2.0),   # tie with btc's rise is per direction
+        (d4, "rise", 1, "btc", 50.0, 48.0, 2.0),
+    ]
