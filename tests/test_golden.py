@@ -247,3 +247,17 @@ def test_coin_dominance_movers(spark):
         (d4, "fall", 1, "eth", 20.0, 22.0, -2.0),   # tie with btc's rise is per direction
         (d4, "rise", 1, "btc", 50.0, 48.0, 2.0),
     ]
+
+
+def test_strict_daily_series_rejects_two_polls_a_day(spark):
+    # Made-up category totals: two polls on 2025-01-01, one on 01-02.
+    t1, t2, t3 = T0, T0 + dt.timedelta(hours=6), T0 + dt.timedelta(days=1)
+    totals = spark.createDataFrame(
+        [("Dex", t1, 10.0), ("Dex", t2, 12.0), ("Dex", t3, 15.0)],
+        "category string, ingestion_time timestamp, mcap double",
+    )
+    lenient = timeseries.category_returns(totals).orderBy("date").collect()
+    assert [(r["mcap"], r["period_return"]) for r in lenient] == [(12.0, None), (15.0, 0.25)]
+    with pytest.raises(timeseries.SeveralPollsPerDay, match="2025-01-01 \\(2 polls\\)"):
+        timeseries.category_returns(totals, strict=True)
+    assert timeseries.category_returns(totals.where(F.col("ingestion_time") != t1), strict=True).count() == 2
