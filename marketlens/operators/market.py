@@ -177,10 +177,13 @@ def coin_dominance_movers(daily: DataFrame, k: int = 3) -> DataFrame:
     one day's movers in one direction, bounded by the coins a document lists.
     """
     days = poll_sequence(daily, "ingestion_date").withColumnRenamed("poll_no", "_day")
-    cur = daily.join(days, "ingestion_date")
-    prev = cur.select("coin", (F.col("_day") + 1).alias("_day"), F.col("market_cap_percentage").alias("prev_percentage"))
+    numbered = daily.join(days, "ingestion_date")
+    # One row per coin and day: the coin's previous row is the previous day
+    # when the day numbers are adjacent, so a lag replaces a join back.
+    by_coin = Window.partitionBy("coin").orderBy("_day")
+    adjacent = F.lag("_day").over(by_coin) == F.col("_day") - 1
     moved = (
-        cur.join(prev, ["coin", "_day"])
+        numbered.withColumn("prev_percentage", F.when(adjacent, F.lag("market_cap_percentage").over(by_coin)))
         .withColumn("change_pp", F.col("market_cap_percentage") - F.col("prev_percentage"))
         .where(F.col("change_pp").isNotNull() & (F.col("change_pp") != 0))
         .withColumn("direction", F.when(F.col("change_pp") > 0, F.lit("rise")).otherwise(F.lit("fall")))

@@ -123,9 +123,13 @@ def segment_rank_history(totals: DataFrame, polls: DataFrame, segment: str = "ca
     """
     w = Window.partitionBy(time_col).orderBy(F.col(metric).desc_nulls_last())
     ranked = totals.select(segment, time_col, metric, F.dense_rank().over(w).cast(T.LongType()).alias("rank"))
-    cur = ranked.join(poll_sequence(polls, time_col), time_col)
-    prev = cur.select(segment, (F.col("poll_no") + 1).alias("poll_no"), F.col("rank").alias("prev_rank"))
-    return cur.join(prev, [segment, "poll_no"], "left").select(
+    numbered = ranked.join(poll_sequence(polls, time_col), time_col)
+    # One row per segment and poll, so the segment's previous row is its previous
+    # poll when the poll numbers are adjacent; a lag needs no join back.
+    by_segment = Window.partitionBy(segment).orderBy("poll_no")
+    adjacent = F.lag("poll_no").over(by_segment) == F.col("poll_no") - 1
+    prev_rank = F.when(adjacent, F.lag("rank").over(by_segment))
+    return numbered.withColumn("prev_rank", prev_rank).select(
         segment, time_col, metric, "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("rank_shift")
     )
 
