@@ -361,11 +361,12 @@ def rank_shift(
         .agg(F.min(rank_col).alias(rank_col))
     )
     seq = polls if polls is not None else poll_sequence(ranks, time_col)
-    cur = best.join(seq, time_col)
-    prev = cur.select(
-        "id", segment, (F.col("poll_no") + periods).alias("poll_no"), F.col(rank_col).alias("prev_rank")
-    )
-    joined = cur.join(prev, ["id", segment, "poll_no"], "left")
+    numbered = best.join(seq, time_col)
+    # One row per (id, segment, poll): a range frame over the poll numbers picks
+    # the row exactly ``periods`` polls back, if there is one, without a join
+    # back. Each window group is one protocol's polls in one segment.
+    back = Window.partitionBy("id", segment).orderBy("poll_no").rangeBetween(-periods, -periods)
+    joined = numbered.withColumn("prev_rank", F.max(rank_col).over(back))
     return joined.select(
         "id",
         segment,

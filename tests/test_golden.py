@@ -261,3 +261,23 @@ def test_strict_daily_series_rejects_two_polls_a_day(spark):
     with pytest.raises(timeseries.SeveralPollsPerDay, match="2025-01-01 \\(2 polls\\)"):
         timeseries.category_returns(totals, strict=True)
     assert timeseries.category_returns(totals.where(F.col("ingestion_time") != t1), strict=True).count() == 2
+
+
+def test_rank_shift_looks_back_exact_polls(spark):
+    t = [T0 + dt.timedelta(days=i) for i in range(4)]
+    # Made-up ranks: protocol 1 is missing from the second poll; protocol 2 moves category.
+    ranks = spark.createDataFrame(
+        [(1, "Dex", t[0], 3), (1, "Dex", t[2], 1), (1, "Dex", t[3], 2),
+         (2, "Dex", t[0], 1), (2, "Dex", t[1], 2), (2, "Lend", t[2], 1), (2, "Lend", t[3], 1),
+         (3, "Dex", t[1], 1), (3, "Dex", t[1], 4)],
+        "id long, category string, ingestion_time timestamp, rank_tvl_cat long",
+    )
+    one = {(r["id"], r["ingestion_time"]): (r["prev_rank"], r["rank_shift"])
+           for r in ranking.rank_shift(ranks).collect()}
+    assert one == {
+        (1, t[0]): (None, None), (1, t[2]): (None, None), (1, t[3]): (1, -1),
+        (2, t[0]): (None, None), (2, t[1]): (1, -1), (2, t[2]): (None, None), (2, t[3]): (1, 0),
+        (3, t[1]): (None, None),   # listed twice: the best rank counts
+    }
+    two = {(r["id"], r["ingestion_time"]): r["prev_rank"] for r in ranking.rank_shift(ranks, periods=2).collect()}
+    assert two[(1, t[2])] == 3 and two[(1, t[3])] is None and two[(2, t[3])] is None and two[(2, t[1])] is None
