@@ -12,12 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm import line_quality, toxicity
 from marketlens.llm.bpe import decode, encode
 from marketlens.llm.common import read_table
 from marketlens.llm.decontamination import find_leaks
 from marketlens.llm.html_text import extract_text
+from marketlens.llm.labels import fold, labelled_texts
 from marketlens.llm.line_dedup import drop_frequent_lines
 from marketlens.llm.line_rules import clean_lines
+from marketlens.llm.near_duplicates import near_duplicate_classes
 from marketlens.llm.url_filter import UrlRule, filter_urls
 from marketlens.llm.warc import archive, page_records
 
@@ -28,6 +31,9 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 
+# Most labelled documents that a classifier is trained on.
+TRAINING_DOCUMENTS = 6_000
+
 
 def judge_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the line rules' verdict for every document."""
@@ -94,3 +100,38 @@ def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> Data
     return drop_frequent_lines(docs, min_documents=10).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near-equal documents, named by the smallest id in it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicate_classes(docs).select("doc_id", "class_id", "n_links")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> line_quality.QualityModel:
+    """The line model trained on labelled documents outside the third quarter of the folds."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    return line_quality.train(*labelled_texts(docs, labels, "quality", held_out, TRAINING_DOCUMENTS))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, judged by its lines."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = docs.select(
+        "doc_id",
+        (fold(F.col("doc_id"), 4) == 2).alias("held_out"),
+        line_quality.score_quality(F.col("text"), quality_model(spark, data_dir)).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = toxicity.train(*labelled_texts(docs, labels, "toxic", held_out, TRAINING_DOCUMENTS))
+    scored = docs.select(
+        "doc_id", held_out.alias("held_out"), toxicity.score_toxicity(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
