@@ -32,7 +32,7 @@ URL_RULES = (
 )
 
 # Most labelled documents that a classifier is trained on.
-TRAINING_DOCUMENTS = 6_000
+TRAINING_DOCUMENTS = 4_000
 
 
 def judge_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
