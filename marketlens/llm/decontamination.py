@@ -131,6 +131,7 @@ def find_leaks(
             F.array_join(F.slice("words", first + 1, F.col("n_words")), " ").alias("passage"),
         )
         .distinct()
+        .checkpoint()  # few rows, used twice below
     )
     # A passage that many documents share is fingerprinted and compared once.
     texts = passages.select("n_words", "passage").distinct().withColumn("words", F.split("passage", " "))
