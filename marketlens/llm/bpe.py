@@ -30,7 +30,7 @@ from marketlens.llm.common import shared_file_system, text_groups
 from marketlens.session import work_root
 
 # A worker forgets the words it has seen beyond this number (about 100 bytes each).
-CACHED_WORDS = 400_000
+CACHED_WORDS = 120_000
 
 
 def byte_symbols() -> list[str]:
@@ -302,7 +302,8 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", lexicon_wor
                 seen.clear()
 
         for batch in batches:
-            yield pd.Series([i for values in text_groups(batch) for i in tokens(values)], dtype=object)
+            for values in text_groups(batch):
+                yield pd.Series(list(tokens(values)), dtype=object)
 
     return ids(F.col(text))
 
@@ -320,7 +321,8 @@ def decode(ids: Column, tokenizer_file: str, spark: SparkSession) -> Column:
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = shared.value
         for batch in batches:
-            yield pd.Series(["" if v is None else " ".join(tokens[v]) for v in batch], dtype=object)
+            for k in range(0, len(batch), 500):
+                yield pd.Series(["" if v is None else " ".join(tokens[v]) for v in batch.iloc[k : k + 500]], dtype=object)
 
     return text(ids)
 

@@ -28,7 +28,7 @@ BANDS, ROWS = 16, 4
 FREQUENCY_BITS = 18
 # A shingle found everywhere weighs this much of one found once, so that many copies of a text still resemble it.
 LEAST_WEIGHT = 0.75
-CACHED_WORDS = 300_000
+CACHED_WORDS = 120_000
 TABLE_BITS = 16
 
 

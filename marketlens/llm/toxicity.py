@@ -28,7 +28,7 @@ LEXICON = (
 )
 EDGES = ".,;:!?\"'()[]{}<>|*#$%&@-_…«»“”‘’¡¿"
 BEGINNINGS = (4, 6)
-CACHED_WORDS = 400_000
+CACHED_WORDS = 120_000
 
 
 def words_of(text: str | None) -> set[str]:
