@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from marketlens.llm.common import with_replaced
 
@@ -136,7 +137,7 @@ def repeated_lines(places: DataFrame, min_documents: int, keep_first: bool) -> D
     return known.mapInPandas(repeats, "doc long, place int")
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def keep_bitmap(places: pd.Series, n_lines: pd.Series) -> pd.Series:
     """One bit per line, set where the line stays, compressed."""
 
@@ -148,7 +149,7 @@ def keep_bitmap(places: pd.Series, n_lines: pd.Series) -> pd.Series:
     return pd.Series([one(p, n) for p, n in zip(places, n_lines)], dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def kept_lines(text: pd.Series, bitmap: pd.Series) -> pd.Series:
     """The lines of a text whose bit is set; the text itself where there is no bitmap."""
 

@@ -8,6 +8,7 @@ no column asks for. ``df.write.format("warc")`` writes one file per task.
 
 from __future__ import annotations
 
+import gzip
 import io
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -144,7 +145,7 @@ class WarcWriter(DataSourceWriter):
         fs.create_dir(root, recursive=True)
         name = f"{root}/part-{uuid.uuid4().hex}.warc.gz"
         # The name that readers look for appears only once the task has succeeded and is counted.
-        with fs.open_output_stream(f"{name}.open", compression="gzip") as out:
+        with fs.open_output_stream(f"{name}.open", compression=None) as raw, gzip.open(raw, "wb", compresslevel=4) as out:
             for record in iterator:
                 write_record(out, record)
         return WrittenFile(name)
