@@ -31,6 +31,15 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_protocols(polls(spark, data_dir))
 
 
+def cleaned_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows of every delivery, replays included.
+
+    For jobs that remove duplicates over the few columns they use: comparing
+    whole rows first would read and shuffle every column for nothing.
+    """
+    return clean_protocols(landed(spark, data_dir, "protocol_snapshots").drop("landed_at"))
+
+
 def rank_stats_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A narrow frame to size rank groups from: three columns of the raw scan.
 

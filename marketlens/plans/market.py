@@ -196,7 +196,7 @@ def _defi_bad_number_sql() -> str:
 PAYLOAD_VALIDATION_SQL = """
 SELECT * FROM (
   SELECT 'tvl_documents' AS table_name, doc_id, 'protocol_history' AS source,
-    CASE WHEN NOT json_valid(payload) OR json_type(payload) NOT IN ('OBJECT', 'ARRAY') THEN 'invalid_json'
+    CASE WHEN NOT coalesce(json_valid(payload), false) THEN 'invalid_json'
          WHEN json_type(payload) = 'OBJECT' AND json_exists(payload, '$.message')
               AND coalesce(json_type(payload, '$.tvl'), '') <> 'ARRAY' THEN 'error_body'
          WHEN json_type(payload) <> 'OBJECT' OR coalesce(json_type(payload, '$.tvl'), '') <> 'ARRAY' THEN 'wrong_shape'
@@ -204,7 +204,7 @@ SELECT * FROM (
   FROM tvl_documents
   UNION ALL
   SELECT 'market_documents', doc_id, source,
-    CASE WHEN NOT json_valid(payload) OR json_type(payload) NOT IN ('OBJECT', 'ARRAY') THEN 'invalid_json'
+    CASE WHEN NOT coalesce(json_valid(payload), false) THEN 'invalid_json'
          WHEN (source IN ('global', 'defi_global') AND (json_type(payload) <> 'OBJECT'
                  OR coalesce(json_type(payload, '$.data'), '') <> 'OBJECT'))
            OR (source = 'categories' AND (json_type(payload) <> 'OBJECT'

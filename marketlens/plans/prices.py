@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import history, ranking, segments, timeseries
-from marketlens.plans.common import cleaned, landed, rank_stats_source
+from marketlens.plans.common import cleaned, landed, rank_stats_source, store
 from marketlens.plans.protocols import TOP_PROTOCOLS_CTE
 from marketlens.sources import documents as docs
 
@@ -69,9 +69,10 @@ SELECT coin_id, benchmark, count(*) FILTER (WHERE {_BOTH}) AS n_days,
             THEN covar_samp(a, b) FILTER (WHERE {_BOTH})
                  / (stddev_samp(a) FILTER (WHERE {_BOTH}) * stddev_samp(b) FILTER (WHERE {_BOTH})) END AS corr
 FROM (
-  SELECT r.coin_id, k.coin_id AS benchmark, r.daily_return AS a, k.daily_return AS b
-  FROM coin_returns r JOIN coin_returns k ON k.date = r.date
-  WHERE k.coin_id IN ('bitcoin', 'ethereum') AND r.coin_id <> k.coin_id
+  SELECT r.coin_id, n.benchmark, r.daily_return AS a, k.daily_return AS b
+  FROM coin_returns r CROSS JOIN (VALUES ('bitcoin'), ('ethereum')) n(benchmark)
+  LEFT JOIN coin_returns k ON k.date = r.date AND k.coin_id = n.benchmark
+  WHERE r.coin_id <> n.benchmark
 )
 GROUP BY coin_id, benchmark
 """
@@ -121,16 +122,21 @@ def segment_leader_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices of the leading protocols' coins and the benchmarks, aligned on exact timestamps.
 
     The selection is ten categories by a few ranks each, so the coin list that
-    the points are semi-joined to and expanded over is bounded.
+    the points are semi-joined to and expanded over is bounded. It is stored as
+    ``selected_coins``; coins without prices are reported in ``unpriced_coins``.
     """
-    return timeseries.align_prices(landed(spark, data_dir, "price_points"), selected_coins(spark, data_dir))
+    tables = store(spark, data_dir)
+    tables.replace_whole(selected_coins(spark, data_dir), "selected_coins")
+    selected = spark.read.parquet(tables.path("selected_coins"))
+    tables.replace_whole(unpriced_coins(spark, data_dir, selected), "unpriced_coins")
+    return timeseries.align_prices(landed(spark, data_dir, "price_points"), selected)
 
 
-def unpriced_selected_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpriced_coins(spark: SparkSession, data_dir: str, selected: DataFrame) -> DataFrame:
     """Selected coins with no usable USD point, with the failure reason where one was recorded."""
     points = landed(spark, data_dir, "price_points")
     priced = docs.usable_price_points(points, "usd").select("coin_id").distinct()
-    missing = selected_coins(spark, data_dir).join(priced, "coin_id", "left_anti")
+    missing = selected.join(priced, "coin_id", "left_anti")
     reasons = history.unresolved_coins(points).select(F.col("request_key").alias("coin_id"), "reason")
     return missing.join(reasons, "coin_id", "left")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.operators import protocols as ops
 from marketlens.operators import ranking, segments
-from marketlens.plans.common import chain_stats_source, cleaned, landed, polls, rank_stats_source, store
+from marketlens.plans.common import chain_stats_source, cleaned, cleaned_deliveries, landed, polls, rank_stats_source, store
 from marketlens.sources.landed import latest_poll, snapshot_dedup as dedup_snapshots
 
 # ---------------------------------------------------------------- shared SQL
@@ -159,7 +159,7 @@ WHERE TRY_CAST(json_extract_string(chainTvls, '$."' || key || '"') AS DOUBLE) IS
 
 def unpivot_chain_tvls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of each protocol's chain TVL breakdown as rows, non-chain keys included."""
-    return ops.unpivot_chain_tvls(polls(spark, data_dir))
+    return ops.unpivot_chain_tvls(landed(spark, data_dir, "protocol_snapshots"))
 
 
 ZERO_TVL_RATIO_FAILURES_SQL = "WITH " + DISTINCT_POLLS_CTE + """
@@ -237,7 +237,7 @@ GROUP BY chains, ingestion_time
 
 def chain_specific_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     chain_rows = ops.explode_chains(
-        cleaned(spark, data_dir).select("id", "chains", "chainTvls", "ingestion_time"),
+        cleaned_deliveries(spark, data_dir).select("id", "chains", "chainTvls", "ingestion_time"),
         keep=["id", "ingestion_time"],
     )
     return segments.chain_specific_agg(chain_rows)
@@ -256,7 +256,7 @@ GROUP BY native_chain, ingestion_time
 
 
 def segment_avg_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_avg_ratio(cleaned(spark, data_dir))
+    return segments.segment_avg_ratio(cleaned_deliveries(spark, data_dir))
 
 
 CHAIN_MCAP_CTE = DISTINCT_POLLS_CTE + """,
@@ -272,7 +272,7 @@ CHAIN_MCAP_SQL = "WITH " + CHAIN_MCAP_CTE + "\nSELECT * FROM chain_mcap"
 
 
 def chain_mcap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.chain_mcap(polls(spark, data_dir))
+    return segments.chain_mcap(landed(spark, data_dir, "protocol_snapshots"))
 
 
 CATEGORY_TVL_SHARE_SQL = "WITH " + CATEGORY_AGG_CTE + """

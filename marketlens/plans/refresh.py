@@ -162,6 +162,6 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = store(spark, data_dir)
     refresh_all(spark, data_dir)
     return reduce(DataFrame.unionByName, [
-        tables.row_count(t).withColumn("column_count", F.lit(len(schemas.TABLES[t].fields)).cast("long"))
+        tables.row_count(t).withColumn("column_count", F.lit(tables.column_count(t)).cast("long"))
         for t in ALL_TABLES
     ])

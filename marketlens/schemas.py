@@ -178,8 +178,8 @@ TABLES: dict[str, T.StructType] = {
 }
 
 # The column that names a table's snapshot, and how the table is partitioned:
-# "snapshot" keeps one partition per snapshot (protocol polls, several a day),
-# "date" one partition per UTC day (market documents, a few small ones a day).
+# "snapshot" keeps one partition per snapshot, so loading one fetch of a day
+# leaves the day's other fetches alone; "date" keeps one per UTC day.
 # Writers always hold whole partitions, so replacing a partition is replay-safe.
 PARTITIONING = {
     "cleaned_protocols": ("ingestion_time", "snapshot"),
@@ -188,10 +188,10 @@ PARTITIONING = {
     "native_chain_agg": ("ingestion_time", "snapshot"),
     "category_agg": ("ingestion_time", "snapshot"),
     "chain_specific_agg": ("ingestion_time", "snapshot"),
-    "market_cap_share": ("ingestion_timestamp", "date"),
-    "market_totals": ("ingestion_timestamp", "date"),
-    "overall_defi_share": ("ingestion_timestamp", "date"),
-    "crypto_category": ("ingestion_time", "date"),
+    "market_cap_share": ("ingestion_timestamp", "snapshot"),
+    "market_totals": ("ingestion_timestamp", "snapshot"),
+    "overall_defi_share": ("ingestion_timestamp", "snapshot"),
+    "crypto_category": ("ingestion_time", "snapshot"),
     "rank_shift": ("ingestion_time", "snapshot"),
 }
 SNAPSHOT_COLUMN = {t: c for t, (c, _) in PARTITIONING.items()}

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 WORK_DIR_CONF = "spark.marketlens.workDir"
 # Layout version of stored tables and stream state. A release that changes
 # what a job stores bumps it, so new code never resumes from state that older
 # code wrote.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -20,8 +21,8 @@ def work_root(spark: SparkSession) -> str:
 
     The folder is ``spark.marketlens.workDir`` when set, else the cluster's
     ``spark.checkpoint.dir`` (or the directory set with
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a
-    machine-local folder: on a cluster every executor must see the same path.
+    ``SparkContext.setCheckpointDir``). On a cluster every executor must see
+    the same path, so only a local session gets a temporary folder by default.
     """
     root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -29,6 +30,9 @@ def work_root(spark: SparkSession) -> str:
         if root:
             # setCheckpointDir appends a per-application folder; store beside it.
             root = os.path.dirname(root.rstrip("/"))
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="marketlens-")
+        spark.conf.set(WORK_DIR_CONF, root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
@@ -48,6 +52,14 @@ def scoped_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{work_root(spark)}/marketlens/v{STATE_VERSION}/{job}-{digest}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared checkpoint folder, so that lost executors don't mean computing it again."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{work_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """All time columns are UTC; epoch conversions depend on the session zone."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
+from marketlens.sinks.tables import CSV_OPTIONS, path_exists
 
 LEDGER_SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("batch", T.StringType())])
 
@@ -32,8 +33,6 @@ class CsvLog:
         return f"{self.path}/_ledger"
 
     def _ledger(self) -> DataFrame | None:
-        from marketlens.sinks.tables import path_exists
-
         if not path_exists(self.spark, self.ledger_path):
             return None
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
@@ -54,7 +53,7 @@ class CsvLog:
             return 0
         (
             schemas.conform(rows, self.schema)
-            .write.mode("append").option("header", True)
+            .write.mode("append").options(**CSV_OPTIONS)
             .csv(f"{self.path}/data/batch={batch}")
         )
         new_docs.write.mode("append").parquet(self.ledger_path)
@@ -67,7 +66,7 @@ class CsvLog:
             return self.spark.createDataFrame([], self.schema)
         with_batch = T.StructType(self.schema.fields + [T.StructField("batch", T.StringType())])
         rows = (
-            self.spark.read.schema(with_batch).option("header", True)
+            self.spark.read.schema(with_batch).options(**CSV_OPTIONS)
             .option("basePath", f"{self.path}/data").csv(f"{self.path}/data")
         )
         committed = ledger.select("batch").distinct()

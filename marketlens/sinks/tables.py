@@ -127,6 +127,11 @@ class TableStore:
             F.lit(table).alias("table_name"), "ingestion_time", "row_count"
         )
 
+    def column_count(self, table: str) -> int:
+        """Columns in the stored files, without those that name partitions."""
+        stored = self.spark.read.parquet(self.path(table)).columns
+        return len([c for c in stored if c not in PARTITION_COLUMNS])
+
     def row_count(self, table: str) -> DataFrame:
         return self.read(table).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"), "row_count"
@@ -150,6 +155,15 @@ def _with_partitions(df: DataFrame, snapshot_col: str | None, parts=PARTITION_CO
 
 # ------------------------------------------------------------------ exports
 
+# Keep outer spaces and microseconds, which the CSV defaults drop, on writing and on reading back.
+CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def encode_nested_for_csv(df: DataFrame) -> DataFrame:
     """CSV cannot hold arrays, maps or structs: encode those columns as JSON text."""
     cols = []
@@ -168,7 +182,7 @@ def export_csv_json(df: DataFrame, folder: str) -> tuple[str, str]:
     output paths.
     """
     csv_path, json_path = os.path.join(folder, "csv"), os.path.join(folder, "json")
-    encode_nested_for_csv(df).write.mode("overwrite").option("header", True).csv(csv_path)
+    encode_nested_for_csv(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(csv_path)
     df.write.mode("overwrite").json(json_path)
     return csv_path, json_path
 
@@ -179,7 +193,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
         T.StructField(f.name, T.StringType() if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else f.dataType)
         for f in schema.fields
     ])
-    raw = spark.read.schema(text_schema).option("header", True).csv(path)
+    raw = spark.read.schema(text_schema).options(**CSV_OPTIONS).csv(path)
     return raw.select(*[
         F.from_json(f.name, f.dataType).alias(f.name)
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)

@@ -22,14 +22,24 @@ from marketlens.functions import (
 )
 
 
-def is_valid_object(payload: str | Column = "payload") -> Column:
+def is_valid_json(payload: str = "payload") -> Column:
+    """The payload is one well-formed JSON value with nothing after it; NULL counts as invalid.
+
+    The JSON functions stop reading at the end of the first value. As an array's
+    only element, the payload has to be complete.
+    """
+    wrapped = F.concat(F.lit("["), F.col(payload), F.lit("]"))
+    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+
+
+def is_valid_object(payload: str = "payload") -> Column:
     """The payload is a well-formed JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+    return is_valid_json(payload) & F.json_object_keys(payload).isNotNull()
 
 
-def is_valid_array(payload: str | Column = "payload") -> Column:
+def is_valid_array(payload: str = "payload") -> Column:
     """The payload is a well-formed JSON array."""
-    return F.json_array_length(payload).isNotNull()
+    return is_valid_json(payload) & F.json_array_length(payload).isNotNull()
 
 
 def _json_kind(path_text: Column) -> Column:
@@ -225,7 +235,7 @@ def payload_problems(tvl_documents: DataFrame, market_documents: DataFrame) -> D
     """
     obj = is_valid_object()
     arr = is_valid_array()
-    valid = obj | arr
+    valid = is_valid_json()
 
     tvl_kind = _json_kind(F.get_json_object("payload", "$.tvl"))
     has_message = F.coalesce(F.array_contains(F.json_object_keys("payload"), "message"), F.lit(False))

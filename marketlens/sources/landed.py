@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens import schemas
 from marketlens.session import ensure_utc
@@ -19,11 +20,26 @@ def landed_path(data_dir: str, table: str) -> str:
 
 
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
+    """Read one landed table with its declared schema; a missing or mistyped column raises."""
     ensure_utc(spark)
+    check_columns(spark, landed_path(data_dir, table), schemas.LANDED[table])
     return spark.read.schema(schemas.LANDED[table]).parquet(landed_path(data_dir, table))
 
 
+def check_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raise a ``ValueError`` naming the declared columns that the files lack or hold in another type.
+
+    Without this a missing column would be read as all NULL.
+    """
+    def kind(data_type: T.DataType) -> str:
+        return data_type.simpleString().replace("timestamp_ntz", "timestamp")
+
+    found = {f.name: kind(f.dataType) for f in spark.read.parquet(path).schema}
+    wrong = [f"{f.name} ({found.get(f.name, 'missing')})" for f in schema if found.get(f.name) != kind(f.dataType)]
+    if wrong:
+        raise ValueError(f"{path} doesn't hold the declared columns: {', '.join(wrong)}")
+
+
 def stream_landed(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None):
     """Read one landed table as a file stream with its declared schema.
 
@@ -32,6 +48,7 @@ def stream_landed(spark: SparkSession, data_dir: str, table: str, max_files: int
     """
     ensure_utc(spark)
     path = landed_path(data_dir, table)
+    check_columns(spark, path, schemas.LANDED[table])
     reader = spark.readStream.schema(schemas.LANDED[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

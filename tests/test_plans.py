@@ -31,7 +31,7 @@ def test_market_source_filter_is_pushed_to_the_scan(spark, tiny_dir):
 def test_narrow_queries_read_only_needed_columns(spark, tiny_dir):
     plan = _plan(protocols.chain_mcap(spark, tiny_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "audit_note" in scan  # replay dedup compares every column
+    assert "audit_note" not in scan and "chains" in scan
     plan = _plan(prices.daily_close_prices(spark, tiny_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "price_change" not in scan and "ReadSchema" in scan
