@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import let, total, windows
+from marketlens.session import checkpointed
 
 SHINGLE = 5
 BLOCKS = 8
@@ -131,7 +132,7 @@ def find_leaks(
             F.array_join(F.slice("words", first + 1, F.col("n_words")), " ").alias("passage"),
         )
         .distinct()
-        .checkpoint()  # few rows, used twice below
+        .transform(checkpointed)  # few rows, used twice below
     )
     # A passage that many documents share is fingerprinted and compared once.
     texts = passages.select("n_words", "passage").distinct().withColumn("words", F.split("passage", " "))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from marketlens.llm.common import with_replaced
+from marketlens.session import checkpointed
 
 SPACE = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -168,7 +169,7 @@ def dropped_places(docs: DataFrame, min_documents: int, min_chars: int, keep_fir
     order = ["hash", "salt", "id", "doc"]
     # Ranges include the document, so the rows of one frequent line spread over several partitions. The checkpoint
     # fixes the ranges for both passes, and lost executors don't undo it.
-    places = line_places(docs, min_chars).repartitionByRange(*order).sortWithinPartitions(*order, "place").checkpoint()
+    places = line_places(docs, min_chars).repartitionByRange(*order).sortWithinPartitions(*order, "place").transform(checkpointed)
     dropped = repeated_lines(places, min_documents, keep_first)
     return dropped.groupBy("doc").agg(F.collect_set("place").alias("places"))
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import text_groups, with_replaced
+from marketlens.session import checkpointed
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
@@ -176,13 +177,13 @@ def link_classes(links: DataFrame) -> DataFrame:
     Every round points each text at the smallest class around it and then at that
     class's own class, so long chains shrink fast.
     """
-    edges = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    classes = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("class")).withColumnRenamed("a", "text").checkpoint()
+    edges = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().transform(checkpointed)
+    classes = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("class")).withColumnRenamed("a", "text").transform(checkpointed)
     while True:
         near = edges.join(classes, edges["b"] == classes["text"]).groupBy("a").agg(F.min("class").alias("near"))
         nearest = classes.join(near, classes["text"] == near["a"]).select("text", F.col("class").alias("old"), F.least("class", "near").alias("class"))
         above = classes.select(F.col("text").alias("class"), F.col("class").alias("above"))
-        moved = nearest.join(above, "class").select("text", "old", F.least("class", "above").alias("class")).checkpoint()
+        moved = nearest.join(above, "class").select("text", "old", F.least("class", "above").alias("class")).transform(checkpointed)
         if moved.where("class <> old").isEmpty():
             return moved.select("text", "class")
         classes = moved.drop("old")
@@ -231,7 +232,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", min_similarity:
 
     key = text_key(F.col(text))
     signed = docs.select("doc_id", key.alias("text"), signature(F.col(text)).alias("bands")).where("bands IS NOT NULL")
-    signed = signed.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).checkpoint()
+    signed = signed.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).transform(checkpointed)
     buckets = signed.select("text", F.posexplode("bands").alias("band", "bucket"))
     # One row of each text: its smallest id is part of the key, so the copies of a text are dealt to different tasks.
     bodies = docs.select(key.alias("key"), F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col(text).alias("body"))
@@ -243,14 +244,14 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", min_similarity:
 
     links = None
     for _ in range(rounds):
-        candidates = candidate_links(buckets).checkpoint()
+        candidates = candidate_links(buckets).transform(checkpointed)
         pairs = candidates.select("text", "leader").distinct()
         used = pairs.select("text").union(pairs.select("leader")).distinct()
-        body = texts_of(used).checkpoint()
+        body = texts_of(used).transform(checkpointed)
         compared = pairs.join(body, "text").join(
             body.select(F.col("text").alias("leader"), F.col("body").alias("leader_body")), "leader"
         )
-        judged = compared.select("text", "leader", similarity("body", "leader_body").alias("similarity")).checkpoint()
+        judged = compared.select("text", "leader", similarity("body", "leader_body").alias("similarity")).transform(checkpointed)
         found = judged.where(F.col("similarity") >= min_similarity).select(F.col("text").alias("a"), F.col("leader").alias("b"))
         links = found if links is None else links.union(found)
         apart = judged.where(F.col("similarity") < min_similarity).select("text", "leader")
