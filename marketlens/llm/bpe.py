@@ -26,7 +26,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import shared_file_system, text_groups
+from marketlens.llm.common import limit_batches, shared_file_system, text_groups
 from marketlens.session import work_root
 
 # A worker forgets the words it has seen beyond this number (about 100 bytes each).
@@ -273,6 +273,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", lexicon_wor
     ``lexicon_words`` most frequent words of ``docs`` are counted first.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     model = WordBpe.from_file(tokenizer_file)
     words = frequent_words(docs, model, text, lexicon_words)
     name = share_lexicon(spark, Lexicon.compile({w: model.merge(w) for w in words}))

@@ -12,7 +12,18 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Rows that Python gets at once. Spark's default of 10,000 suits short rows; that many documents fill a worker's memory.
+BATCH_ROWS = "1000"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand documents to Python in small batches, unless the session has a setting of its own."""
+    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000":
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import text_groups, with_replaced
+from marketlens.llm.common import limit_batches, text_groups, with_replaced
 from marketlens.session import checkpointed
 
 SHINGLE = 5
@@ -30,7 +30,7 @@ FREQUENCY_BITS = 18
 # A shingle found everywhere weighs this much of one found once, so that many copies of a text still resemble it.
 LEAST_WEIGHT = 0.75
 CACHED_WORDS = 120_000
-TABLE_BITS = 16
+TABLE_BITS = 14
 
 
 class WordHashes(dict):
@@ -111,7 +111,7 @@ def weigh(value: np.ndarray, count: np.ndarray, weights: np.ndarray) -> np.ndarr
 class Sampler:
     """Improved consistent weighted sampling with a fixed seed.
 
-    The random numbers of each sample come from tables of 65,536 entries that a
+    The random numbers of each sample come from tables of 16,384 entries that a
     shingle's hash picks from; equal entries are told apart by the hash itself.
     """
 
@@ -202,6 +202,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", min_similarity:
     are compared again with a new leader.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     frequencies, documents = document_frequencies(docs, text)
     weights = spark.sparkContext.broadcast(shingle_weights(frequencies, documents))
 
