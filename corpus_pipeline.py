@@ -56,7 +56,7 @@ def tokenized_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Documents with their token ids and the text that these decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokens = docs.select(*COLUMNS, encode(docs, path).alias("token_ids"))
-    decoded = tokens.withColumn("decoded", decode(F.col("token_ids"), path, spark))
+    decoded = tokens.withColumn("decoded", decode(F.col("token_ids"), path))
     return decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -69,7 +69,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), path, spark), 256).alias("decoded_sha256"),
+        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"),
     )
 
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from marketlens.llm.common import with_replaced
 from marketlens.session import checkpointed
@@ -138,30 +138,29 @@ def repeated_lines(places: DataFrame, min_documents: int, keep_first: bool) -> D
     return known.mapInPandas(repeats, "doc long, place int")
 
 
-@F.pandas_udf(BinaryType())
-def keep_bitmap(places: pd.Series, n_lines: pd.Series) -> pd.Series:
+def keep_bitmap(dropped: np.ndarray, n_lines: int) -> bytes:
     """One bit per line, set where the line stays, compressed."""
+    keep = np.ones(n_lines, dtype=bool)
+    keep[dropped] = False
+    return zlib.compress(np.packbits(keep).tobytes())
 
-    def one(dropped: np.ndarray, n: int) -> bytes:
-        keep = np.ones(n, dtype=bool)
-        keep[dropped] = False
-        return zlib.compress(np.packbits(keep).tobytes())
 
-    return pd.Series([one(p, n) for p, n in zip(places, n_lines)], dtype=object)
+def kept_lines(text: str, bitmap: bytes) -> str:
+    """The lines of a text whose bit is set."""
+    lines = text.split("\n")
+    keep = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), dtype=np.uint8), count=len(lines))
+    return "\n".join(x for x, k in zip(lines, keep) if k)
 
 
-@F.pandas_udf(StringType())
-def kept_lines(text: pd.Series, bitmap: pd.Series) -> pd.Series:
-    """The lines of a text whose bit is set; the text itself where there is no bitmap."""
-
-    def one(value: str | None, bits: bytes | None) -> str:
-        lines = (value or "").split("\n")
-        if bits is None:
-            return value or ""
-        keep = np.unpackbits(np.frombuffer(zlib.decompress(bits), dtype=np.uint8), count=len(lines))
-        return "\n".join(x for x, k in zip(lines, keep) if k)
-
-    return pd.Series([one(t, b) for t, b in zip(text, bitmap)], dtype=object)
+@F.pandas_udf(StructType().add("keep_bitmap", BinaryType()).add("kept_text", StringType()))
+def cut(text: pd.Series, places: pd.Series) -> pd.DataFrame:
+    """Each text's bitmap and what it leaves of the text; without places, no bitmap and the whole text."""
+    rows = []
+    for value, dropped in zip(text, places):
+        value = value or ""
+        bitmap = None if dropped is None else keep_bitmap(dropped, value.count("\n") + 1)
+        rows.append((bitmap, value if bitmap is None else kept_lines(value, bitmap)))
+    return pd.DataFrame(rows, columns=["keep_bitmap", "kept_text"])
 
 
 def dropped_places(docs: DataFrame, min_documents: int, min_chars: int, keep_first: bool) -> DataFrame:
@@ -197,7 +196,6 @@ def drop_frequent_lines(
             "n_dropped": F.coalesce(F.size("_places"), F.lit(0)).cast("long"),
         },
     )
-    mapped = with_replaced(
-        sized, {"keep_bitmap": F.when(F.col("_places").isNotNull(), keep_bitmap(F.col("_places"), F.col("n_lines")))}
-    )
-    return with_replaced(mapped, {"kept_text": kept_lines(F.col(text), F.col("keep_bitmap"))}).drop("_doc", "_places")
+    done = with_replaced(sized, {"_cut": cut(F.col(text), F.col("_places"))})
+    results = {"keep_bitmap": F.col("_cut.keep_bitmap"), "kept_text": F.col("_cut.kept_text")}
+    return with_replaced(done, results).drop("_doc", "_places", "_cut")

@@ -27,7 +27,7 @@ def test_tokens_equal_the_tokenizer_library(spark, tokenizer_file):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     for words in (0, 5, 1000):  # the lexicon's size must not show
         tokens = docs.select("doc_id", encode(docs, tokenizer_file, lexicon_words=words).alias("ids"))
-        rows = tokens.select("doc_id", "ids", decode(F.col("ids"), tokenizer_file, spark).alias("text")).collect()
+        rows = tokens.select("doc_id", "ids", decode(F.col("ids"), tokenizer_file).alias("text")).collect()
         assert len(rows) == len(TEXTS)
         for r in rows:
             want = library.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids
