@@ -26,7 +26,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import let, limit_batches, shared_file_system, text_groups
+from marketlens.llm.common import limit_batches, shared_file_system, text_groups
 from marketlens.session import work_root
 
 # A worker forgets the words it has seen beyond this number (about 100 bytes each).
@@ -316,9 +316,15 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     names no decoder, so word ends and byte symbols stay visible;
     :func:`readable_text` turns them back into plain words.
     """
-    # Token strings hold no space, so the vocabulary fits one constant that Spark splits once.
-    vocabulary = F.split(F.lit(" ".join(WordBpe.from_file(tokenizer_file).tokens())), " ", -1)
-    return let(vocabulary, lambda t: F.array_join(F.transform(F.coalesce(ids, F.array()), lambda i: F.get(t, i)), " "))
+    shared = SparkSession.active().sparkContext.broadcast(WordBpe.from_file(tokenizer_file).tokens())
+
+    @F.pandas_udf("string")
+    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = shared.value
+        for batch in batches:
+            yield pd.Series(["" if v is None else " ".join(tokens[v]) for v in batch], dtype=object)
+
+    return text(ids)
 
 
 def readable_text(decoded: str, word_end: str = "</w>") -> str:
