@@ -16,7 +16,7 @@ import unicodedata
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -44,14 +44,22 @@ def byte_symbols() -> list[str]:
 
 @dataclass
 class WordBpe:
-    """Vocabulary, merges and text rules of a word-level BPE tokenizer file."""
+    """Vocabulary, merges and text rules of a word-level BPE tokenizer file.
+
+    ``pairs`` holds the mergeable pairs as ``left * len(ids) + right`` in
+    ascending order, ``pair_ranks`` their ranks, ``merged`` each rank's result.
+    ``letters`` and ``last_letters`` are the tokens of single bytes, inside a word
+    and at its end.
+    """
 
     ids: dict[str, int]
-    ranks: dict[tuple[str, str], int]
     special: dict[str, int]
     pattern: str
-    word_end: str = "</w>"
-    symbols: list[str] = field(default_factory=byte_symbols)
+    pairs: np.ndarray
+    pair_ranks: np.ndarray
+    merged: np.ndarray
+    letters: np.ndarray
+    last_letters: np.ndarray
 
     @classmethod
     def from_file(cls, path: str) -> WordBpe:
@@ -61,13 +69,24 @@ class WordBpe:
         model, steps = spec["model"], [n["type"] for n in spec["normalizer"]["normalizers"]]
         if model["type"] != "BPE" or not model["end_of_word_suffix"] or steps != ["NFC", "Replace", "Lowercase"]:
             raise ValueError(f"{path} is no word-level BPE tokenizer of the supported kind")
+        ids, end = model["vocab"], model["end_of_word_suffix"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
+        left, right, merged = (np.array([ids[t] for t in side]) for side in (*zip(*merges), [a + b for a, b in merges]))
+        made = np.full(max(ids.values()) + 1, -1)
+        np.maximum.at(made, merged, np.arange(len(merges)))
+        if (np.maximum(made[left], made[right]) >= np.arange(len(merges))).any():
+            raise ValueError(f"{path} merges a token before it makes it")
+        pairs = left * len(ids) + right
+        order = np.argsort(pairs)
         return cls(
-            ids=model["vocab"],
-            ranks={m: k for k, m in enumerate(merges)},
+            ids=ids,
             special={t["content"]: t["id"] for t in spec["added_tokens"]},
             pattern=spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
-            word_end=model["end_of_word_suffix"],
+            pairs=pairs[order],
+            pair_ranks=order,
+            merged=merged,
+            letters=np.array([ids[c] for c in byte_symbols()]),
+            last_letters=np.array([ids[c + end] for c in byte_symbols()]),
         )
 
     def splitter(self) -> regex.Pattern:
@@ -82,19 +101,58 @@ class WordBpe:
             names[i] = token
         return names
 
-    def merge(self, word: str) -> list[int]:
-        """Token ids of one word, by applying the lowest-ranked merge until none fits."""
-        parts = [self.symbols[b] for b in word.encode("utf-8", "replace")]
-        parts[-1] += self.word_end
-        none = len(self.ranks)
-        while len(parts) > 1:
-            ranks = [self.ranks.get(pair, none) for pair in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == none:
-                break
-            k = ranks.index(best)
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return [self.ids[p] for p in parts if p in self.ids]
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words, one after another, and where each word's ids start (with the end last).
+
+        All words advance together: in each round every word applies its
+        lowest-ranked merge, wherever it fits, until none fits.
+        """
+        raw = [w.encode("utf-8", "replace") for w in words]
+        sizes = np.array([len(r) for r in raw], dtype=np.int64)
+        tokens = self.letters[np.frombuffer(b"".join(raw), dtype=np.uint8).astype(np.int64)]
+        ends = np.cumsum(sizes)[sizes > 0] - 1
+        tokens[ends] = self.last_letters[np.frombuffer(b"".join(r[-1:] for r in raw), dtype=np.uint8)]
+        owner = np.repeat(np.arange(len(raw)), sizes)
+        none = len(self.merged)
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def ranks(places: np.ndarray) -> np.ndarray:
+            """Rank of the merge of each place with the next one."""
+            after = np.minimum(places + 1, len(tokens) - 1)
+            pair = tokens[places] * len(self.ids) + tokens[after]
+            at = np.minimum(np.searchsorted(self.pairs, pair), none - 1)
+            fit = (self.pairs[at] == pair) & (owner[places] == owner[after]) & (after > places)
+            return np.where(fit, self.pair_ranks[at], none)
+
+        rank = ranks(np.arange(len(tokens)))
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(owner)))
+            ready = best == none
+            done.append((owner[ready], tokens[ready]))
+            # Where a merge overlaps itself, as in a run of one letter, every other place counts.
+            fits = np.flatnonzero((rank == best) & ~ready)
+            run = np.maximum.accumulate(np.where(np.diff(fits, prepend=-2) != 1, np.arange(len(fits)), 0))
+            fits = fits[(np.arange(len(fits)) - run) % 2 == 0]
+            tokens[fits] = self.merged[rank[fits]]
+            left = ~ready
+            left[fits + 1] = False
+            owner, tokens, rank = owner[left], tokens[left], rank[left]
+            changed = np.cumsum(left)[fits] - 1
+            changed = np.concatenate([changed, np.maximum(changed - 1, 0)])
+            rank[changed] = ranks(changed)
+        owner, tokens = (np.concatenate([d[k] for d in done] or [tokens]) for k in (0, 1))
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(raw)))])
+        return tokens[np.argsort(owner, kind="stable")], bounds
+
+    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        """Token ids of normalized words without white space; letters, digits and signs are merged apart."""
+        find = regex.compile(self.pattern).findall
+        parts = [find(w) for w in words]
+        ids, bounds = self.merge([p for found in parts for p in found])
+        cuts = bounds[np.concatenate([[0], np.cumsum([len(found) for found in parts], dtype=np.int64)])].tolist()
+        flat = ids.tolist()
+        return [tuple(flat[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 def normalize(text: str) -> str:
@@ -103,6 +161,13 @@ def normalize(text: str) -> str:
     return text.lower() if "Σ" not in text else text.replace("Σ", "σ").lower()
 
 
+def split_words(text: str) -> list[str]:
+    """Runs of anything but white space. The four ASCII separators, which ``str.split`` drops, belong to words."""
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        return regex.findall(r"\S+", text)
+    return text.split()
+
+
 @dataclass
 class Lexicon:
     """A minimal acyclic automaton over the bytes of words, with ids for every word.
@@ -231,17 +296,17 @@ class Lexicon:
         return cls(**parts)
 
 
-def frequent_words(docs: DataFrame, model: WordBpe, text: str, limit: int) -> dict[str, int]:
+def frequent_words(docs: DataFrame, model: WordBpe, text: str, limit: int) -> list[str]:
     """The ``limit`` most frequent words of all texts, counted in each task before the shuffle."""
-    pattern, special = model.pattern, model.splitter().pattern
+    special = model.splitter().pattern
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        word, marks = regex.compile(pattern), regex.compile(special)
+        marks = regex.compile(special)
         counts: Counter[str] = Counter()
         for batch in batches:
             for value in batch.iloc[:, 0]:
                 for part in marks.split(value)[::2]:
-                    counts.update(word.findall(normalize(part)))
+                    counts.update(split_words(normalize(part)))
                 if len(counts) > CACHED_WORDS:
                     yield pd.DataFrame(counts.items(), columns=["word", "n"])
                     counts.clear()
@@ -249,7 +314,7 @@ def frequent_words(docs: DataFrame, model: WordBpe, text: str, limit: int) -> di
 
     counted = docs.select(F.col(text)).where(F.col(text).isNotNull()).mapInPandas(count, "word string, n long")
     top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return {r.word: r.n for r in top.collect()}
+    return [r.word for r in top.collect()]
 
 
 def share_lexicon(spark: SparkSession, lexicon: Lexicon) -> str:
@@ -276,31 +341,36 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", lexicon_wor
     limit_batches(spark)
     model = WordBpe.from_file(tokenizer_file)
     words = frequent_words(docs, model, text, lexicon_words)
-    name = share_lexicon(spark, Lexicon.compile({w: model.merge(w) for w in words}))
+    name = share_lexicon(spark, Lexicon.compile(dict(zip(words, model.encode_words(words)))))
     shared = spark.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe, lexicon = WordBpe(**shared.value), Lexicon.open(SparkFiles.get(name))
-        word, special = regex.compile(bpe.pattern), bpe.splitter()
-        marks = {m: (i,) for m, i in bpe.special.items()}
-        seen: dict[str, tuple[int, ...]] = {}
-
-        def split(value: str | None) -> list[list[str]]:
-            """Words of the text before, between and after its special tokens, which stand in lists of their own."""
-            parts = special.split(value or "")
-            return [[p] if k % 2 else word.findall(normalize(p)) for k, p in enumerate(parts)]
+        special = bpe.splitter()
+        # Special tokens stand among the words as their ids.
+        marks: dict[str | int, tuple[int, ...]] = {i: (i,) for i in bpe.special.values()}
+        seen = dict(marks)
+
+        def split(value: str) -> list[str | int]:
+            parts = special.split(value)
+            words: list[str | int] = split_words(normalize(parts[0]))
+            for mark, part in zip(parts[1::2], parts[2::2]):
+                words += [bpe.special[mark], *split_words(normalize(part))]
+            return words
 
         def tokens(values: list[str | None]) -> Iterator[np.ndarray]:
-            texts = [split(v) for v in values]
-            new = [w for w in {w for t in texts for part in t[::2] for w in part} if w not in seen]
-            for w, found in zip(new, lexicon.lookup(new)):
-                seen[w] = tuple(bpe.merge(w)) if found is None else tuple(found.tolist())
-            for t in texts:
-                found = (marks[part[0]] if k % 2 else seen[w] for k, part in enumerate(t) for w in part)
-                yield np.fromiter(chain.from_iterable(found), dtype=np.int32)
+            texts = [split(v or "") for v in values]
+            new = list(set(chain.from_iterable(texts)).difference(seen))
+            found = lexicon.lookup(new)
+            seen.update((w, tuple(ids.tolist())) for w, ids in zip(new, found) if ids is not None)
+            rare = [w for w, ids in zip(new, found) if ids is None]
+            seen.update(zip(rare, bpe.encode_words(rare)))
+            for words in texts:
+                yield np.fromiter(chain.from_iterable(map(seen.__getitem__, words)), dtype=np.int32)
             if len(seen) > CACHED_WORDS:
                 seen.clear()
+                seen.update(marks)
 
         for batch in batches:
             for values in text_groups(batch):

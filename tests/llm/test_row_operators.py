@@ -16,6 +16,8 @@ TEXTS = [
     "ΑΣ ΟΔΟΣ straße É é 三日 🙂🙂",
     "<|endoftext|>tail <|startoftext|>",
     "unseenwordqqzzxx " * 40,
+    "a" * 5001 + " abab'sab 1\x1c2 \x1d x\x85y",
+    "<|ENDOFTEXT|> 'll",
     "",
     None,
 ]
@@ -37,7 +39,7 @@ def test_tokens_equal_the_tokenizer_library(spark, tokenizer_file):
 
 def test_decoded_tokens_read_as_words(tokenizer_file):
     model = WordBpe.from_file(tokenizer_file)
-    pieces = " ".join(model.tokens()[i] for w in ("café", "!", "zzyzx") for i in model.merge(w))
+    pieces = " ".join(model.tokens()[i] for w in ("café", "!", "zzyzx") for i in model.encode_words([w])[0])
     assert readable_text(pieces) == "café ! zzyzx"
 
 
