@@ -191,7 +191,8 @@ class Lexicon:
     def compile(cls, entries: dict[str, list[int]]) -> Lexicon:
         """Build the automaton from words in byte order, sharing equal suffixes as soon as they are complete."""
         words = sorted((w.encode("utf-8"), ids) for w, ids in entries.items() if w)
-        root: list = [False, {}]
+        # A state: whether a word ends here, its arcs, and the number of words it leads to.
+        root: list = [False, {}, 0]
         shared: dict[tuple, list] = {}
         path = [root]
         last = b""
@@ -199,6 +200,7 @@ class Lexicon:
         def settle(depth: int) -> None:
             while len(path) > depth + 1:
                 state = path.pop()
+                state[2] = state[0] + sum(s[2] for s in state[1].values())
                 key = (state[0], tuple((b, id(s)) for b, s in state[1].items()))
                 path[-1][1][last[len(path) - 1]] = shared.setdefault(key, state)
 
@@ -207,30 +209,25 @@ class Lexicon:
             settle(common)
             last = word
             for b in word[common:]:
-                state: list = [False, {}]
+                state: list = [False, {}, 0]
                 path[-1][1][b] = state
                 path.append(state)
             path[-1][0] = True
         settle(0)
 
-        number, order, counts = {id(root): 0}, [root], {}
+        number, order = {id(root): 0}, [root]
         for state in order:
             for nxt in state[1].values():
                 if id(nxt) not in number:
                     number[id(nxt)] = len(order)
                     order.append(nxt)
 
-        def count(state: list) -> int:
-            if id(state) not in counts:
-                counts[id(state)] = state[0] + sum(count(s) for s in state[1].values())
-            return counts[id(state)]
-
         rows = []
         for k, state in enumerate(order):
             before = int(state[0])
             for b, nxt in sorted(state[1].items()):
                 rows.append((k * 256 + b, number[id(nxt)], before))
-                before += count(nxt)
+                before += nxt[2]
         arcs = np.array(rows, dtype=np.int64).reshape(-1, 3)
         lengths = [len(ids) for _, ids in words]
         return cls(
