@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 # Elements whose text is never shown on the page.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "textarea", "select", "object"}
 RAW = {"script", "style", "textarea", "title"}
+# Elements that can stand in a head; any other one, or text, begins the body even where </head> is left out.
+HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Elements that stand within a line of text; all others begin a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -77,6 +79,8 @@ def parse(page: str) -> list[Node]:
 
     def add_text(raw: str) -> None:
         nonlocal run
+        if hidden and stack[-1][0] == "head" and raw.strip():
+            close(len(stack) - 1)
         if hidden or not raw:
             return
         if run < 0:
@@ -110,6 +114,8 @@ def parse(page: str) -> list[Node]:
             elif tag not in INLINE:
                 run = -1
             continue
+        if hidden and tag not in HEAD and (tag == "body" or stack[-1][0] == "head"):
+            close(next((k for k in range(1, len(stack)) if stack[k][0] == "head"), len(stack)))
         if tag == "br":
             add_text(" ")
         if tag in VOID:

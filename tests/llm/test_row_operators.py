@@ -126,6 +126,20 @@ def test_page_text_leaves_out_everything_but_the_article():
     assert html_text.main_text(model, "") == ""
 
 
+@pytest.mark.parametrize(
+    "head",
+    [
+        "<head><title>t</title><body>",
+        "<head><title>t</title><meta name=a><noscript><img src=x></noscript><link rel=b>",
+        "<head><title>t</title><noscript><link rel=b></noscript></head><body>",
+    ],
+)
+@pytest.mark.parametrize("start", ["<article><p>", "Loose text. <article><p>", "<b>Bold</b> text. <article><p>"])
+def test_a_head_ends_where_the_body_begins(head, start):
+    shown = [n.text[0] for n in html_text.parse(f"<html>{head}{start}The story.</article></html>") if n.text]
+    assert shown == [t for t in (re.sub("<.*?>", "", start).strip(), "The story.") if t]
+
+
 def test_page_model_generalizes_to_pages_filled_anew():
     model = html_text.train(html_text.labelled_pages(copies=4, seed=1))
     right = total = 0
