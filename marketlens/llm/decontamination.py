@@ -1,6 +1,7 @@
 """Benchmark decontamination with built-in column functions only.
 
-Documents are cut into windows as long as a benchmark item, and each window gets
+Documents are cut into windows as long as a benchmark item, or shorter at a
+document's edge, and each window gets
 a 64-bit SimHash of its words. Fingerprints are matched through several indexes,
 one per block of bits, so that none within the radius is missed. Exact weighted
 similarity of five-word shingles then decides.
@@ -17,6 +18,7 @@ from marketlens.session import checkpointed
 SHINGLE = 5
 BLOCKS = 8
 BLOCK_BITS = 8
+FLIPS = 1
 # Shingles of benchmark items up to this number are sent to every executor
 # (about 16 bytes each); a larger benchmark is joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -51,17 +53,14 @@ def block_keys(fingerprint: Column, flips: bool) -> Column:
     fingerprints that differ in at most 15 bits have a block that differs in at
     most one, so one side with flips meets the other side without.
     """
-    masks = [0, *(1 << b for b in range(BLOCK_BITS))] if flips else [0]
-    return F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("block"),
-                F.shiftrightunsigned(fingerprint, k * BLOCK_BITS).bitwiseAND(F.lit(255)).bitwiseXOR(F.lit(m)).alias("value"),
-            )
-            for k in range(BLOCKS)
-            for m in masks
-        ]
-    )
+    masks = [m for m in range(1 << BLOCK_BITS) if m.bit_count() <= (FLIPS if flips else 0)]
+    flipped = F.array(*[F.lit(m).cast("long") for m in masks])
+
+    def keys(k: int) -> Column:
+        value = F.shiftrightunsigned(fingerprint, k * BLOCK_BITS).bitwiseAND(F.lit(255))
+        return F.transform(flipped, lambda m: F.struct(F.lit(k).alias("block"), value.bitwiseXOR(m).alias("value")))
+
+    return F.flatten(F.array(*[keys(k) for k in range(BLOCKS)]))
 
 
 def weighted_similarity(left: Column, right: Column) -> Column:
@@ -95,7 +94,7 @@ def find_leaks(
     """Passages of documents that repeat a benchmark item.
 
     Returns one row per document and item with ``doc_id``, ``item_id``,
-    ``first_word`` (place of the best passage, in words), ``n_words``,
+    ``first_word`` (place of the best passage, in words), its ``n_words``,
     ``distance`` in bits and ``similarity`` of at least ``min_similarity``.
     ``radius`` can be up to 15 bits.
 
@@ -104,7 +103,7 @@ def find_leaks(
     can't be told from chance and match nothing, like null and empty texts.
     Rows that share an id count as one document; a null id stays null.
     """
-    if not 0 <= radius < 2 * BLOCKS:
+    if not 0 <= radius < (FLIPS + 1) * BLOCKS:
         raise ValueError("radius must be from 0 to 15")
     items = (
         benchmark.select(F.col(item_id).alias("item_id"), normal_words(F.col(item_text)).alias("item_words"))
@@ -121,15 +120,17 @@ def find_leaks(
 
     words = docs.select(F.col(doc_id).alias("doc_id"), normal_words(F.col(text)).alias("words"))
     runs = words.select("doc_id", "words", F.posexplode(hashed(F.col("words"))).alias("place", "run"))
-    first = F.col("place") - F.col("offset")
+    # A window that reaches over the document's edge is cut there: the document may hold most of an item.
+    first = F.greatest(F.col("place") - F.col("offset"), F.lit(0))
+    length = F.least(F.col("place") - F.col("offset") + F.col("n_words"), F.size("words")) - first
     passages = (
         runs.join(anchors, "run")
-        .where((first >= 0) & (first + F.col("n_words") <= F.size("words")))
         .select(
             "doc_id",
             first.alias("first_word"),
             "n_words",
-            F.array_join(F.slice("words", first + 1, F.col("n_words")), " ").alias("passage"),
+            length.alias("length"),
+            F.array_join(F.slice("words", first + 1, length), " ").alias("passage"),
         )
         .distinct()
         .transform(checkpointed)  # few rows, used twice below
@@ -151,7 +152,7 @@ def find_leaks(
         .select("passage", "item_id", "distance", "similarity")
     )
     best = F.max_by(
-        F.struct("first_word", "n_words", "distance", "similarity"), F.struct("similarity", -F.col("first_word"))
+        F.struct("first_word", F.col("length").alias("n_words"), "distance", "similarity"), F.struct("similarity", -F.col("first_word"))
     )
     return (
         passages.join(near, "passage")

@@ -80,6 +80,15 @@ def test_leaks_are_found_with_small_changes(spark, odd_documents):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_at_a_documents_edge(spark):
+    rng = random.Random(10)
+    item, rest = words(rng, 38), words(rng, 50)
+    texts = [rest + item[:-1], item[1:] + rest, item[:-1], item[1:], rest + item[:20]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(0, 50, 37), (1, 0, 37), (2, 0, 37), (3, 0, 37)}
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>é</p>" * 40
     rows = [(5, "u5", long), (2, "u2", long), (9, None, long), (3, "u3", "short"), (4, "u4", "short"), (7, "u7", None), (8, "a\nb", "\r\n\r\nWARC/1.1\r\n")]
