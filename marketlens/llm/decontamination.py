@@ -18,7 +18,7 @@ from marketlens.session import checkpointed
 SHINGLE = 5
 BLOCKS = 8
 BLOCK_BITS = 8
-FLIPS = 1
+FLIPS = 2
 # Shingles of benchmark items up to this number are sent to every executor
 # (about 16 bytes each); a larger benchmark is joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -49,9 +49,9 @@ def simhash(words: Column) -> Column:
 def block_keys(fingerprint: Column, flips: bool) -> Column:
     """The fingerprint's eight blocks as ``struct<block, value>``.
 
-    With ``flips``, each value also comes with any one of its bits flipped. Two
-    fingerprints that differ in at most 15 bits have a block that differs in at
-    most one, so one side with flips meets the other side without.
+    With ``flips``, each value also comes with any one or two of its bits flipped.
+    Two fingerprints that differ in at most 23 bits have a block that differs in
+    at most two, so one side with flips meets the other side without.
     """
     masks = [m for m in range(1 << BLOCK_BITS) if m.bit_count() <= (FLIPS if flips else 0)]
     flipped = F.array(*[F.lit(m).cast("long") for m in masks])
@@ -89,14 +89,14 @@ def find_leaks(
     item_id: str = "item_id",
     item_text: str = "text",
     min_similarity: float = 0.8,
-    radius: int = 15,
+    radius: int = 23,
 ) -> DataFrame:
     """Passages of documents that repeat a benchmark item.
 
     Returns one row per document and item with ``doc_id``, ``item_id``,
     ``first_word`` (place of the best passage, in words), its ``n_words``,
     ``distance`` in bits and ``similarity`` of at least ``min_similarity``.
-    ``radius`` can be up to 15 bits.
+    ``radius`` can be up to 23 bits.
 
     Only windows that share a five-word run with an item of their length are
     fingerprinted: without one their similarity is 0. Items of under five words
@@ -104,7 +104,7 @@ def find_leaks(
     Rows that share an id count as one document; a null id stays null.
     """
     if not 0 <= radius < (FLIPS + 1) * BLOCKS:
-        raise ValueError("radius must be from 0 to 15")
+        raise ValueError("radius must be from 0 to 23")
     items = (
         benchmark.select(F.col(item_id).alias("item_id"), normal_words(F.col(item_text)).alias("item_words"))
         .where(F.size("item_words") >= SHINGLE)

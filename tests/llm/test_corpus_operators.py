@@ -89,6 +89,18 @@ def test_leaks_are_found_at_a_documents_edge(spark):
     assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(0, 50, 37), (1, 0, 37), (2, 0, 37), (3, 0, 37)}
 
 
+def test_no_leak_is_lost_by_its_fingerprint(spark):
+    rng = random.Random(11)
+    items = [words(rng, 59) for _ in range(400)]
+    docs, benchmark = (
+        spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+        for texts in ([words(rng, 6) + t[6:] for t in items], items)
+    )
+    found = find_leaks(docs, benchmark, item_id="doc_id").collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(400)}
+    assert max(r.distance for r in found) > 15
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>é</p>" * 40
     rows = [(5, "u5", long), (2, "u2", long), (9, None, long), (3, "u3", "short"), (4, "u4", "short"), (7, "u7", None), (8, "a\nb", "\r\n\r\nWARC/1.1\r\n")]
