@@ -5,13 +5,15 @@ sampling draws samples whose chance to agree between two documents is their
 weighted Jaccard similarity; documents that agree in a whole band of samples are
 compared exactly, and linked at the threshold. Linked documents form a class.
 
-Within a bucket every text is compared with the one that shares most buckets, not
-with all others, so a group of thousands of copies costs thousands of
-comparisons. Texts that don't match it are compared among themselves again.
+Within a bucket every text is first compared with the one that shares most
+buckets, so a group of thousands of copies costs thousands of comparisons. Then
+all pairs of a bucket are compared that aren't in one class yet, save those that
+the triangle inequality rules out.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import limit_batches, text_groups, with_replaced
-from marketlens.session import checkpointed
+from marketlens.session import work_root
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
@@ -29,10 +31,23 @@ BANDS, ROWS = 16, 4
 FREQUENCY_BITS = 18
 # A shingle found everywhere weighs this much of one found once, so that many copies of a text still resemble it.
 LEAST_WEIGHT = 0.75
+# Texts of a bucket that one task compares with as many others.
+BLOCK = 256
 CACHED_WORDS = 120_000
 TABLE_BITS = 14
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
+
+    A checkpoint would keep the estimated size, which each join multiplies: after
+    a few rounds of joins planning takes longer than the work.
+    """
+    path = f"{work_root(df.sparkSession)}/near_duplicates/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class WordHashes(dict):
     """64-bit hashes of words, each computed when first asked for."""
 
@@ -171,35 +186,65 @@ def candidate_links(buckets: DataFrame) -> DataFrame:
     return ranked.join(lead, ["bucket", "band"]).where("text <> leader").select("bucket", "band", "text", "leader")
 
 
+def remaining_pairs(met: DataFrame, classes: DataFrame, reach: float) -> DataFrame:
+    """Pairs ``a, b`` of texts that share a bucket but no class, and may be no further apart than ``reach``.
+
+    ``met`` holds each bucket's texts with their ``similarity`` to its ``leader``.
+    One less the weighted Jaccard similarity is a metric, so two texts whose
+    distances from the leader differ by more than ``reach`` are further apart.
+
+    The leader's own class is linked already: only the other texts look for
+    partners. Both sides are dealt in blocks, so that a large bucket is spread
+    over many tasks.
+    """
+    leads = met.select("bucket", "band", F.col("leader").alias("text"), F.lit(0.0).alias("far")).distinct()
+    members = met.select("bucket", "band", "text", (1 - F.col("similarity")).alias("far")).union(leads)
+    members = members.join(classes, "text", "left").withColumn("class", F.coalesce("class", "text"))
+    home = leads.join(classes, "text", "left").select("bucket", "band", F.coalesce("class", "text").alias("home"))
+    members = members.join(home, ["bucket", "band"]).withColumn("apart", F.col("class") != F.col("home")).transform(stored)
+    sizes = members.groupBy("bucket", "band").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("seekers")
+    )
+    members = members.join(sizes.where("seekers > 0"), ["bucket", "band"])
+
+    def dealt(rows: DataFrame, side: str, own: str, other: str) -> DataFrame:
+        """Each row in one block of its own side, and once for every block of the other side."""
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("text"), F.col(own)).cast("int"))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return rows.select("bucket", "band", "blocks", "seekers", *[F.col(c).alias(f"{side}_{c}") for c in ("text", "class", "far", "apart")])
+
+    seekers = dealt(members.where("apart"), "a", "seekers", "blocks")
+    pairs = seekers.join(dealt(members, "b", "blocks", "seekers"), ["bucket", "band", "blocks", "seekers"])
+    pairs = pairs.where(
+        (F.col("a_class") != F.col("b_class"))
+        & (~F.col("b_apart") | (F.col("a_text") < F.col("b_text")))
+        & (F.abs(F.col("a_far") - F.col("b_far")) <= reach + 1e-9)
+    )
+    return pairs.select(F.least("a_text", "b_text").alias("a"), F.greatest("a_text", "b_text").alias("b")).distinct()
+
+
 def link_classes(links: DataFrame) -> DataFrame:
     """``text, class`` for linked texts: the smallest text of each connected component.
 
     Every round points each text at the smallest class around it and then at that
     class's own class, so long chains shrink fast.
     """
-    edges = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().transform(checkpointed)
-    classes = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("class")).withColumnRenamed("a", "text").transform(checkpointed)
+    edges = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().transform(stored)
+    classes = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("class")).withColumnRenamed("a", "text").transform(stored)
     while True:
         near = edges.join(classes, edges["b"] == classes["text"]).groupBy("a").agg(F.min("class").alias("near"))
         nearest = classes.join(near, classes["text"] == near["a"]).select("text", F.col("class").alias("old"), F.least("class", "near").alias("class"))
         above = classes.select(F.col("text").alias("class"), F.col("class").alias("above"))
-        moved = nearest.join(above, "class").select("text", "old", F.least("class", "above").alias("class")).transform(checkpointed)
+        moved = nearest.join(above, "class").select("text", "old", F.least("class", "above").alias("class")).transform(stored)
         if moved.where("class <> old").isEmpty():
             return moved.select("text", "class")
         classes = moved.drop("old")
 
 
-def near_duplicate_classes(docs: DataFrame, text: str = "text", min_similarity: float = 0.8, rounds: int = 3) -> DataFrame:
-    """Group documents whose texts are equal or near-equal; adds ``class_id`` and ``n_links``.
+def linked_texts(docs: DataFrame, text: str, min_similarity: float, leaders: int) -> DataFrame:
+    """The different texts of ``docs`` as ``text, doc_id, class, n_links``: key, smallest id, and key of the class's first text.
 
-    ``docs`` must hold ``doc_id``. ``class_id`` is the smallest id in the
-    document's class, its own id if it resembles no other; ``n_links`` counts the
-    different texts it was found to match. Texts without words, null ones
-    included, resemble nothing. Repeated rows are equal texts and share a class;
-    null ids never name a class that has another id.
-
-    ``rounds`` limits how often texts that don't match the leader of their bucket
-    are compared again with a new leader.
+    A text without words has no class, and a row for each id.
     """
     spark = docs.sparkSession
     limit_batches(spark)
@@ -232,8 +277,10 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", min_similarity:
             yield pd.Series(np.concatenate(parts) if parts else [])
 
     key = text_key(F.col(text))
-    signed = docs.select("doc_id", key.alias("text"), signature(F.col(text)).alias("bands")).where("bands IS NOT NULL")
-    signed = signed.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).transform(checkpointed)
+    every = docs.select("doc_id", key.alias("text"), signature(F.col(text)).alias("bands"))
+    every = every.groupBy("text", F.when(F.col("bands").isNull(), F.col("doc_id")).alias("own"))
+    every = every.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).transform(stored)
+    signed = every.where("bands IS NOT NULL")
     buckets = signed.select("text", F.posexplode("bands").alias("band", "bucket"))
     # One row of each text: its smallest id is part of the key, so the copies of a text are dealt to different tasks.
     bodies = docs.select(key.alias("key"), F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col(text).alias("body"))
@@ -243,34 +290,72 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", min_similarity:
         found = bodies.join(chosen, (bodies["key"] == chosen["text"]) & (bodies["id"] == chosen["id"]))
         return found.select("text", "body").dropDuplicates(["text"])
 
-    links = None
-    for _ in range(rounds):
-        candidates = candidate_links(buckets).transform(checkpointed)
-        pairs = candidates.select("text", "leader").distinct()
-        used = pairs.select("text").union(pairs.select("leader")).distinct()
-        body = texts_of(used).transform(checkpointed)
-        compared = pairs.join(body, "text").join(
-            body.select(F.col("text").alias("leader"), F.col("body").alias("leader_body")), "leader"
-        )
-        judged = compared.select("text", "leader", similarity("body", "leader_body").alias("similarity")).transform(checkpointed)
-        found = judged.where(F.col("similarity") >= min_similarity).select(F.col("text").alias("a"), F.col("leader").alias("b"))
+    def compare(pairs: DataFrame) -> DataFrame:
+        """``pairs`` of different texts ``a, b`` with their exact ``similarity``."""
+        body = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct()).transform(stored)
+        bodies_of = {side: body.select(F.col("text").alias(side), F.col("body").alias(f"{side}_body")) for side in "ab"}
+        compared = pairs.join(bodies_of["a"], "a").join(bodies_of["b"], "b")
+        return compared.select("a", "b", similarity("a_body", "b_body").alias("similarity")).transform(stored)
+
+    links = first = None
+    left = buckets
+    for _ in range(leaders):
+        candidates = candidate_links(left).transform(stored)
+        judged = compare(candidates.select(F.col("text").alias("a"), F.col("leader").alias("b")).distinct())
+        found = judged.where(F.col("similarity") >= min_similarity).select("a", "b")
         links = found if links is None else links.union(found)
-        apart = judged.where(F.col("similarity") < min_similarity).select("text", "leader")
-        buckets = candidates.join(apart, ["text", "leader"]).select("text", "band", "bucket")
-        if buckets.isEmpty():
+        met = candidates.join(judged.withColumnsRenamed({"a": "text", "b": "leader"}), ["text", "leader"])
+        first = met if first is None else first
+        left = met.where(F.col("similarity") < min_similarity).select("text", "band", "bucket").transform(stored)
+        if left.isEmpty():
             break
+    pairs = remaining_pairs(first, link_classes(links), 1 - min_similarity).transform(stored)
+    if not pairs.isEmpty():
+        links = links.union(compare(pairs).where(F.col("similarity") >= min_similarity).select("a", "b"))
     links = links.distinct()
     ends = links.select(F.col("a").alias("text")).union(links.select(F.col("b").alias("text")))
     degree = ends.groupBy("text").agg(F.count("*").alias("n_links"))
-    members = signed.select("text", "doc_id").join(link_classes(links), "text", "left").join(degree, "text", "left")
-    members = members.select("text", "doc_id", F.coalesce("class", "text").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    members = every.select("text", "doc_id", F.when(F.col("bands").isNotNull(), F.col("text")).alias("own"))
+    members = members.join(link_classes(links), "text", "left").join(degree, "text", "left")
+    return members.select("text", "doc_id", F.coalesce("class", "own").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def near_duplicate_classes(docs: DataFrame, text: str = "text", min_similarity: float = 0.8, leaders: int = 3) -> DataFrame:
+    """Group documents whose texts are equal or near-equal; adds ``class_id`` and ``n_links``.
+
+    ``docs`` must hold ``doc_id``. ``class_id`` is the smallest id in the
+    document's class, its own id if it resembles no other; ``n_links`` counts the
+    different texts it was found to match. Texts without words, null ones
+    included, resemble nothing. Repeated rows are equal texts and share a class;
+    null ids never name a class that has another id.
+
+    ``leaders`` is how many texts of a bucket are compared with the others before
+    all pairs that are left are; it changes the work, not the classes.
+    """
+    members = linked_texts(docs, text, min_similarity, leaders).where("class IS NOT NULL")
     names = members.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     named = members.join(names, "class").select(F.col("text").alias("_text"), F.length("class").alias("_size"), "class_id", "n_links")
-    marked = with_replaced(docs, {"_text": key, "_size": F.lit(16)})
+    marked = with_replaced(docs, {"_text": text_key(F.col(text)), "_size": F.lit(16)})
     out = marked.drop("class_id", "n_links").join(named, ["_text", "_size"], "left").drop("_text", "_size")
     return with_replaced(out, {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0)).cast("long")})
 
 
+def one_of_each_class(docs: DataFrame, text: str = "text", min_similarity: float = 0.8, leaders: int = 3) -> DataFrame:
+    """One row of ``docs`` for each class of equal or near-equal texts, that with the smallest id.
+
+    Rows are told apart by id and text together, so null and repeated ids are
+    as good as others. Texts without words resemble nothing: one row stays for each id.
+    """
+    members = linked_texts(docs, text, min_similarity, leaders)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text")
+    first = members.where("class IS NOT NULL").groupBy("class").agg(F.min(order).alias("first")).select("first.text", "first.doc_id")
+    chosen = first.union(members.where("class IS NULL").select("text", "doc_id"))
+    chosen = chosen.select(F.col("text").alias("_text"), F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("doc_id").isNull().alias("_unnamed"))
+    keys = {"_text": text_key(F.col(text)), "_id": F.coalesce("doc_id", F.lit(-1)), "_unnamed": F.col("doc_id").isNull()}
+    found = with_replaced(docs, keys).join(chosen, list(keys), "left_semi")
+    return found.dropDuplicates(list(keys)).drop(*keys)
+
+
 def text_key(text: Column) -> Column:
     """A 128-bit name for a text."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))

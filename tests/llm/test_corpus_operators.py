@@ -61,6 +61,17 @@ def test_near_duplicates_share_a_class(spark, odd_documents):
     assert sorted(r.class_id for r in odd if r.doc_id is not None) == [1, 1, 2, 2, 3, 4]
 
 
+def test_texts_that_only_resemble_a_leaders_match_join_its_class(spark):
+    rng = random.Random(6)
+    rows = []
+    for _ in range(30):  # each text resembles the next (0.85), but not the one after it (0.75)
+        text, new = words(rng, 200), words(rng, 200)
+        rows += [(len(rows) + k, " ".join(new[: 12 * k] + text[12 * k :])) for k in range(7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert got == {k: k - k % 7 for k in range(len(rows))}
+
+
 def test_leaks_are_found_with_small_changes(spark, odd_documents):
     rng = random.Random(9)
     items = [(k, " ".join(words(rng, n))) for k, n in enumerate((15, 30, 57, 3))] + [(9, None), (10, "")]
