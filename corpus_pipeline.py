@@ -19,7 +19,7 @@ from marketlens.llm.decontamination import find_leaks
 from marketlens.llm.jobs import quality_model
 from marketlens.llm.line_dedup import drop_frequent_lines
 from marketlens.llm.line_quality import score_quality
-from marketlens.llm.near_duplicates import near_duplicate_classes
+from marketlens.llm.near_duplicates import one_of_each_class, text_key
 from marketlens.session import work_root
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -42,14 +42,14 @@ def documents_without_repeated_lines(spark: SparkSession, docs: DataFrame, data_
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near-equal ones, that with the smallest id."""
-    classes = near_duplicate_classes(docs.select(*COLUMNS))
-    return classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(*COLUMNS)
+    return one_of_each_class(docs.select(*COLUMNS))
 
 
 def documents_without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.select(*COLUMNS).join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    """Documents that repeat no benchmark item; their texts tell them apart, as ids can be null or repeated."""
+    keyed = docs.select(*COLUMNS, text_key(F.col("text")).alias("text_key"))
+    leaks = find_leaks(keyed, read_table(spark, data_dir, "benchmark"), doc_id="text_key")
+    return keyed.join(leaks.select(F.col("doc_id").alias("text_key")).distinct(), "text_key", "left_anti").select(*COLUMNS)
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
