@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 from marketlens.plans import coins, history, market, prices, protocols, refresh, returns, streams
 
 MODULES = (protocols, returns, market, prices, history, coins, refresh, streams)

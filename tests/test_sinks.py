@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import spark_rows
+from comparison import spark_rows
 from marketlens import schemas
 from marketlens.sinks.csvlog import CsvLog
 from marketlens.sinks.merge import KeyedStore

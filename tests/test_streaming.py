@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same, duck, rows_of, spark_rows
+from comparison import assert_same, duck, rows_of, spark_rows
 from marketlens.plans import history, market, protocols, streams
 from marketlens.plans.refresh import protocol_refresh
 
