@@ -21,6 +21,7 @@ from marketlens.llm.labels import fold, labelled_texts
 from marketlens.llm.line_dedup import drop_frequent_lines
 from marketlens.llm.line_rules import clean_lines
 from marketlens.llm.near_duplicates import near_duplicate_classes
+from marketlens.llm.token_counts import count_tokens
 from marketlens.llm.url_filter import UrlRule, filter_urls
 from marketlens.llm.warc import archive, page_records
 
@@ -73,6 +74,18 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     )
 
 
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512) -> DataFrame:
+    """Bytes and byte-level BPE tokens of every document, and whether they exceed ``limit`` tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, data_dir, "documents")
+    counted = docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        count_tokens(F.col("text"), path).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every page in WARC files, then report each record as the archive holds it."""
     pages = read_table(spark, data_dir, "pages")
