@@ -71,6 +71,22 @@ def enrich_with_history(protocols: DataFrame, documents: DataFrame) -> DataFrame
     )
 
 
+def snapshot_changes(before: DataFrame, after: DataFrame, time_col: str = "ingestion_time") -> DataFrame:
+    """How two versions of a table differ per snapshot: ``rows_before, rows_after, added, removed``.
+
+    Rows compare whole, NULL equal to NULL, and repeats count: two equal rows before
+    and three after are one added. A changed row is one removed and one added. Both
+    versions need the same columns. Equal rows are counted before they are shuffled.
+    """
+    sides = [rows.select("*", F.lit(b).alias("_before"), F.lit(1 - b).alias("_after")) for rows, b in ((before, 1), (after, 0))]
+    counted = sides[0].unionByName(sides[1]).groupBy(*before.columns).agg(F.sum("_before").alias("_b"), F.sum("_after").alias("_a"))
+    return counted.groupBy(time_col).agg(
+        F.sum("_b").alias("rows_before"), F.sum("_a").alias("rows_after"),
+        F.sum(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))).alias("removed"),
+    )
+
+
 def unresolved_slugs(documents: DataFrame) -> DataFrame:
     """Slugs none of whose responses parsed with a ``tvl`` array, with the latest response's reason.
 

@@ -9,16 +9,22 @@ partial row per task, not a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
-from marketlens.functions import safe_ratio
-from marketlens.operators.ranking import poll_sequence
+from marketlens.functions import json_object_as_text_map, map_lookup, safe_ratio, text_to_double
+from marketlens.operators.ranking import RankSpec, add_ranks, poll_sequence
+
+
+SEGMENT_TYPES = ("category", "native_chain", "chain")
 
 
-def _sum_or_zero(c: str) -> F.Column:
+def _sum_or_zero(c: str) -> Column:
     """Sum of the non-null values; 0 when every value is NULL."""
     return F.coalesce(F.sum(c), F.lit(0.0)).cast(T.DoubleType())
 
@@ -67,6 +73,35 @@ def chain_mcap(polls: DataFrame) -> DataFrame:
     return totals.select("chains", F.col("fetched_at").alias("ingestion_time"), "mcap")
 
 
+def all_segment_totals(cleaned: DataFrame) -> DataFrame:
+    """TVL and market cap of every category, native chain and listed chain per poll, in one pass.
+
+    Output: ``segment_type, segment, ingestion_time, tvl, mcap``, with the same
+    totals as :func:`category_agg`, :func:`native_chain_agg`,
+    :func:`chain_specific_agg` and :func:`chain_mcap`. A protocol's TVL and market
+    cap on a listed chain are told apart and counted once each, as those do.
+    Replayed rows don't matter.
+    """
+    rows = cleaned.select(
+        "id", "category", "native_chain", "native_tvl", "mcap", "ingestion_time", "chains",
+        json_object_as_text_map("chainTvls").alias("_tvls"),
+    )
+
+    def entry(kind: str, segment: Column, tvl: Column, mcap: Column) -> Column:
+        return F.struct(F.lit(kind).alias("segment_type"), segment.alias("segment"), tvl.alias("tvl"), mcap.alias("mcap"))
+
+    none = F.lit(None).cast("double")
+    own = [entry(c, F.col(c), F.col("native_tvl"), F.col("mcap")) for c in ("category", "native_chain")]
+    listed = F.flatten(F.transform(F.coalesce("chains", F.array().cast("array<string>")), lambda c: F.array(
+        entry("chain", c, text_to_double(map_lookup("_tvls", c)), none), entry("chain", c, none, F.col("mcap")),
+    )))
+    entries = rows.select("id", "ingestion_time", F.explode(F.concat(F.array(*own), listed)).alias("e"))
+    distinct = entries.where("e.segment IS NOT NULL").select("e.segment_type", "e.segment", "ingestion_time", "id", "e.tvl", "e.mcap").distinct()
+    return distinct.groupBy("segment_type", "segment", "ingestion_time").agg(
+        _sum_or_zero("tvl").alias("tvl"), _sum_or_zero("mcap").alias("mcap")
+    )
+
+
 def segment_avg_ratio(cleaned: DataFrame) -> DataFrame:
     """Mean protocol valuation ratio per category and per native chain and poll.
 
@@ -147,6 +182,125 @@ def top_segments(totals: DataFrame, segment: str = "category", metric: str = "na
     return ranked.where(F.col("position") <= n).select(time_col, "position", segment, metric)
 
 
+@dataclass(frozen=True)
+class SegmentView:
+    """One way to look at a poll: segments of a type in the order of a total, and how their members rank.
+
+    ``rank_by`` is the member value that ranks the protocols of a segment, largest
+    first: ``"tvl"`` (on a listed chain, the TVL there) or ``"mcap"``.
+    """
+
+    segment_type: str
+    metric: str = "tvl"
+    largest_first: bool = True
+    rank_by: str = "tvl"
+
+    def __post_init__(self) -> None:
+        if self.segment_type not in SEGMENT_TYPES or {self.metric, self.rank_by} - {"tvl", "mcap"}:
+            raise ValueError(f"no such view: {self}")
+
+
+def top_segment_members(cleaned: DataFrame, views: Sequence[SegmentView], n: int = 10, leader_rank: int = 3) -> DataFrame:
+    """All protocols of the first ``n`` segments of each poll, for each of ``views``.
+
+    ``position`` numbers a view's segments, ties by name. ``rank`` is a protocol's
+    dense rank within its segment, NULL without a value; ``leader`` marks ranks up to
+    ``leader_rank``, so ties can give more leaders. A protocol listed with several
+    values keeps a row for each.
+
+    Segments are chosen from their totals first, and only their members are ranked.
+    Per poll there are at most ``n`` of them for each view.
+    """
+    wanted = cleaned.sparkSession.createDataFrame(
+        [(v.segment_type, v.metric, v.largest_first, v.rank_by) for v in views],
+        "segment_type string, metric string, largest_first boolean, rank_by string",
+    )
+    # A handful of views: known to be small.
+    chosen = all_segment_totals(cleaned).join(F.broadcast(wanted), "segment_type")
+    total = F.when(F.col("metric") == "tvl", F.col("tvl")).otherwise(F.col("mcap"))
+    order = Window.partitionBy("ingestion_time", "segment_type", "metric", "largest_first", "rank_by").orderBy(
+        F.when(F.col("largest_first"), -total).otherwise(total), "segment"
+    )
+    chosen = chosen.withColumn("position", F.row_number().over(order).cast(T.LongType())).where(F.col("position") <= n)
+    chosen = chosen.drop("tvl", "mcap")
+
+    members = segment_members(cleaned).join(
+        chosen.select("segment_type", "segment", "ingestion_time").distinct(), ["segment_type", "segment", "ingestion_time"], "left_semi"
+    )
+    partition = ("ingestion_time", "segment_type", "segment")
+    ranked = add_ranks(members, [RankSpec("rank_tvl", partition, "value_tvl"), RankSpec("rank_mcap", partition, "mcap")])
+    rank = F.when(F.col("rank_by") == "tvl", F.col("rank_tvl")).otherwise(F.col("rank_mcap"))
+    return ranked.join(chosen, list(partition)).select(
+        "ingestion_time", "segment_type", "metric", F.when(F.col("largest_first"), "top").otherwise("bottom").alias("direction"),
+        "position", "segment", "id", "name", "symbol", "native_tvl", "mcap", rank.alias("rank"),
+        F.coalesce(rank <= leader_rank, F.lit(False)).alias("leader"),
+    ).distinct()
+
+
+def segment_members(cleaned: DataFrame) -> DataFrame:
+    """Every protocol row once for its category, its native chain and each listed chain.
+
+    ``value_tvl`` is the TVL that counts in the segment: on a listed chain the TVL
+    there, else the protocol's own.
+    """
+    rows = cleaned.select(
+        "ingestion_time", "id", "name", "symbol", "native_tvl", "mcap", "category", "native_chain", "chains",
+        json_object_as_text_map("chainTvls").alias("_tvls"),
+    )
+
+    def member(kind: str, segment: Column, tvl: Column) -> Column:
+        return F.struct(F.lit(kind).alias("segment_type"), segment.alias("segment"), tvl.alias("value_tvl"))
+
+    own = [member(c, F.col(c), F.col("native_tvl")) for c in ("category", "native_chain")]
+    listed = F.transform(
+        F.coalesce("chains", F.array().cast("array<string>")),
+        lambda c: member("chain", c, text_to_double(map_lookup("_tvls", c))),
+    )
+    placed = rows.select(
+        "ingestion_time", "id", "name", "symbol", "native_tvl", "mcap", F.explode(F.concat(F.array(*own), listed)).alias("m")
+    )
+    return placed.where("m.segment IS NOT NULL").select("*", "m.*").drop("m")
+
+
+def segment_performance(totals: DataFrame, polls: DataFrame, days: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Each segment's totals per poll, and their change since the poll ``days`` days earlier.
+
+    ``totals`` comes from :func:`all_segment_totals`, ``polls`` lists every poll time
+    as ``ingestion_time``. ``base_time`` is the latest poll at or before that moment,
+    and NULL if there was none yet. A segment missing in that poll has no change: no
+    older poll stands in. A change from 0 is NULL.
+    """
+    based = totals.join(polls_before(polls, days), "ingestion_time")
+    # The other side of the join reuses the exchange that the totals are summed from.
+    base = totals.select(
+        "segment_type", "segment", F.col("ingestion_time").alias("base_time"), F.col("tvl").alias("prev_tvl"), F.col("mcap").alias("prev_mcap")
+    )
+    compared = based.join(base, ["segment_type", "segment", "base_time"], "left")
+    return compared.select(
+        "segment_type", "segment", "ingestion_time", "days", "tvl", "mcap", "base_time", "prev_tvl", "prev_mcap",
+        (safe_ratio("tvl", "prev_tvl") - 1).alias("tvl_change"), (safe_ratio("mcap", "prev_mcap") - 1).alias("mcap_change"),
+    )
+
+
+def polls_before(polls: DataFrame, days: Sequence[int]) -> DataFrame:
+    """For each poll and number of days, the latest poll at or before that many times 24 hours earlier.
+
+    Output: ``ingestion_time, days, base_time``. The window runs over the distinct
+    poll times only, one row per poll.
+    """
+    times = polls.select("ingestion_time").distinct().withColumn("_us", F.unix_micros("ingestion_time"))
+    earlier = [
+        F.struct(
+            F.lit(d).cast("int").alias("days"),
+            F.max("ingestion_time").over(
+                Window.orderBy("_us").rangeBetween(Window.unboundedPreceding, -d * 86_400_000_000)
+            ).alias("base_time"),
+        )
+        for d in days
+    ]
+    return times.select("ingestion_time", F.array(*earlier).alias("_bases")).select("ingestion_time", F.inline("_bases"))
+
+
 TOP_PROTOCOL_COLUMNS = (
     "id", "name", "symbol", "native_chain", "audits", "audit_note", "gecko_id", "cmcId",
     "mcap", "native_tvl", "mcap_nativetvl", "category", "ingestion_time", "rank_tvl_cat",

@@ -132,6 +132,41 @@ def segment_leader_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.align_prices(landed(spark, data_dir, "price_points"), selected)
 
 
+LEADER_PRICE_PERFORMANCE_SQL = SEGMENT_LEADER_PRICES_SQL[:SEGMENT_LEADER_PRICES_SQL.index(",\ncoins AS")] + """,
+ranged AS (
+  SELECT * FROM pts
+  WHERE ts_ms BETWEEN epoch_ms(TIMESTAMP '2025-02-01') AND epoch_ms(TIMESTAMP '2025-04-01')
+),
+perf AS (
+  SELECT s.coin_id, count(r.ts_ms) AS points, epoch_ms(min(r.ts_ms)) AS first_ts, epoch_ms(max(r.ts_ms)) AS last_ts,
+         CASE WHEN count(r.ts_ms) >= 2 AND arg_min(r.price, r.ts_ms) <> 0
+              THEN arg_max(r.price, r.ts_ms) / arg_min(r.price, r.ts_ms) - 1 END AS period_return
+  FROM sel s LEFT JOIN ranged r USING (coin_id) GROUP BY s.coin_id
+)
+SELECT *, period_return - (SELECT period_return FROM perf WHERE coin_id = 'bitcoin') AS excess_bitcoin,
+       period_return - (SELECT period_return FROM perf WHERE coin_id = 'ethereum') AS excess_ethereum
+FROM perf
+"""
+
+
+def leader_price_performance(spark: SparkSession, data_dir: str, start: str = "2025-02-01", end: str = "2025-04-01") -> DataFrame:
+    """Return of each leading protocol's coin from ``start`` to ``end``, also against both benchmark coins.
+
+    Dates are text and mean UTC midnight; both instants count. The price series of the
+    range is stored as ``leader_price_series``, the selected coins without a price in
+    it as ``coins_without_prices``.
+    """
+    tables = store(spark, data_dir)
+    tables.replace_whole(selected_coins(spark, data_dir), "performance_coins")
+    selected = spark.read.parquet(tables.path("performance_coins"))
+    points = timeseries.between_dates(landed(spark, data_dir, "price_points"), start, end)
+    tables.replace_whole(timeseries.selected_prices(points, selected), "leader_price_series")
+    series = spark.read.parquet(tables.path("leader_price_series"))
+    result = timeseries.price_performance(series, selected)
+    tables.replace_whole(result.where("points = 0").select("coin_id"), "coins_without_prices")
+    return result
+
+
 def unpriced_coins(spark: SparkSession, data_dir: str, selected: DataFrame) -> DataFrame:
     """Selected coins with no usable USD point, with the failure reason where one was recorded."""
     points = landed(spark, data_dir, "price_points")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
+from marketlens.operators import history
 from marketlens.operators import market as market_ops
 from marketlens.operators import protocols as ops
 from marketlens.operators import ranking, segments
@@ -96,6 +97,35 @@ def protocol_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return protocol_report(tables)
 
 
+def rebuild_history(spark: SparkSession, data_dir: str, tables: TableStore) -> DataFrame:
+    """Rebuild the stored cleaned and ranked protocol histories from all landed polls; returns what changed.
+
+    For use after a mistake in a transformation. One row per table and poll held
+    before or after, also where nothing changed. The right rows are written beside
+    each table and compared with it before they take its place, so the report is
+    complete when the first table changes; it stays stored as ``rebuild_report``. A
+    run that stopped can be repeated: it rebuilds the same rows from the landed polls
+    and then reports what the stop had left undone.
+    """
+    right = TableStore(spark, tables.path("rebuilt"))
+    right.replace_all_snapshots(cleaned(spark, data_dir), "cleaned_protocols")
+    ranked = ranking.rank_protocols(right.read("cleaned_protocols"), stats_source=rank_stats_source(spark, data_dir))
+    right.replace_all_snapshots(ranked, "protocol_data")
+    rebuilt = ("cleaned_protocols", "protocol_data")
+    for table in rebuilt:
+        tables.create_if_missing(table)
+    changes = [
+        history.snapshot_changes(tables.read(t), right.read(t)).select(
+            F.lit(t).alias("table_name"), "ingestion_time", "rows_before", "rows_after", "added", "removed"
+        )
+        for t in rebuilt
+    ]
+    tables.replace_whole(changes[0].unionByName(changes[1]), "rebuild_report")
+    for table in rebuilt:
+        tables.replace_all_snapshots(right.read(table), table)
+    return spark.read.schema(changes[0].schema).parquet(tables.path("rebuild_report"))
+
+
 def _counts_sql() -> str:
     counted = {
         "market_cap_share": market_jobs.MARKET_CAP_SHARE_SQL,

@@ -66,7 +66,7 @@ class CsvLog:
             return self.spark.createDataFrame([], self.schema)
         with_batch = T.StructType(self.schema.fields + [T.StructField("batch", T.StringType())])
         rows = (
-            self.spark.read.schema(with_batch).options(**CSV_OPTIONS)
+            self.spark.read.schema(with_batch).options(**CSV_OPTIONS, multiLine=True)
             .option("basePath", f"{self.path}/data").csv(f"{self.path}/data")
         )
         committed = ledger.select("batch").distinct()

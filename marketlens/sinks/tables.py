@@ -83,6 +83,16 @@ class TableStore:
             .parquet(self.path(table))
         )
 
+    def replace_all_snapshots(self, df: DataFrame, table: str) -> None:
+        """Make ``df`` the whole content of a snapshot table: stored snapshots that it lacks go too.
+
+        The old files go first. After a stop in between, snapshots may be missing
+        until the same call has run again.
+        """
+        parts = partition_columns(table)
+        rows = _with_partitions(schemas.conform(df, schemas.TABLES[table]), schemas.SNAPSHOT_COLUMN[table], parts)
+        rows.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(self.path(table))
+
     def replace_whole(self, df: DataFrame, table: str) -> None:
         """Replace the whole table (for tables that each load supersedes)."""
         schema = schemas.TABLES.get(table)
@@ -164,9 +174,11 @@ def _with_partitions(df: DataFrame, snapshot_col: str | None, parts=PARTITION_CO
 
 # ------------------------------------------------------------------ exports
 
-# Keep outer spaces and microseconds, which the CSV defaults drop, on writing and on reading back.
+# Keep outer spaces and microseconds, which the CSV defaults drop, and double quotes inside quoted text, as other
+# programs do. Readers also need ``multiLine`` for line breaks in texts.
 CSV_OPTIONS = {
     "header": True,
+    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -202,7 +214,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
         T.StructField(f.name, T.StringType() if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else f.dataType)
         for f in schema.fields
     ])
-    raw = spark.read.schema(text_schema).options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(text_schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
     return raw.select(*[
         F.from_json(f.name, f.dataType).alias(f.name)
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
