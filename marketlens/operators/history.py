@@ -71,6 +71,37 @@ def enrich_with_history(protocols: DataFrame, documents: DataFrame) -> DataFrame
     )
 
 
+def tvl_reconciliation(cleaned: DataFrame, points: DataFrame) -> DataFrame:
+    """Polled TVL beside the provider's own history, per slug and UTC day with a poll.
+
+    ``points`` are history points as scanned, repeated requests included. The poll side
+    takes the day's earliest poll that lists the slug, and of several rows there the
+    largest TVL. The history side takes the slug's earliest point of the day, from the
+    latest response. A side without a row is NULL and marked by ``in_poll`` or
+    ``in_history``, so gaps stay apart from missing values. NULL slugs are left out.
+
+    Each side is one aggregate by slug and day, so the join needs no further exchange.
+    """
+    def largest_first(value: str) -> list:
+        return [F.col(value).isNull().alias("unknown"), (-F.col(value)).alias("least")]
+
+    date = F.to_date("ingestion_time").alias("date")
+    polled = cleaned.where("slug IS NOT NULL").groupBy("slug", date).agg(
+        F.min(F.struct("ingestion_time", *largest_first("native_tvl"))).alias("p")
+    )
+    latest = (-F.unix_micros("fetched_at")).alias("latest")
+    known = points.where("slug IS NOT NULL").groupBy("slug", F.to_date("ts").alias("date")).agg(
+        F.min(F.struct("ts", latest, *largest_first("totalLiquidityUSD"))).alias("h")
+    )
+    polled_days = cleaned.select(date).distinct()
+    known = known.join(polled_days, "date", "left_semi")
+    both = polled.join(known, ["slug", "date"], "full").select(
+        "slug", "date", F.col("p").isNotNull().alias("in_poll"), F.col("h").isNotNull().alias("in_history"),
+        (0 - F.col("p.least")).alias("polled_tvl"), (0 - F.col("h.least")).alias("history_tvl"),
+    )
+    return both.withColumn("gap", safe_ratio("polled_tvl", "history_tvl") - 1)
+
+
 def snapshot_changes(before: DataFrame, after: DataFrame, time_col: str = "ingestion_time") -> DataFrame:
     """How two versions of a table differ per snapshot: ``rows_before, rows_after, added, removed``.
 

@@ -7,7 +7,10 @@ per-update dedup and the per-day closes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -213,3 +216,24 @@ __all__ = [
     "total_tvl_changes",
     "total_tvl_latest_append",
 ]
+
+
+def daily_overview(sources: Sequence[tuple[DataFrame, str, dict[str, Column]]]) -> DataFrame:
+    """Measures from several sources side by side per UTC date: each one's latest known value of the day.
+
+    A source is a table, its date or time column and its measures by name. A date on
+    which any source has a row appears; values aren't carried over from other days. Of
+    equally late values the larger counts. The sources are stacked with their measures
+    as tags and aligned by one aggregate, whatever their number.
+    """
+    tagged = []
+    for rows, at, measures in sources:
+        entries = F.array(*[F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value")) for name, value in measures.items()])
+        tagged.append(rows.where(F.col(at).isNotNull()).select(F.col(at).cast("timestamp").alias("at"), F.inline(entries)))
+    stacked = reduce(DataFrame.unionByName, tagged)
+    known = F.col("value").isNotNull()
+    columns = [
+        F.max(F.when(known & (F.col("measure") == name), F.struct("at", "value")))["value"].alias(name)
+        for _, _, measures in sources for name in measures
+    ]
+    return stacked.groupBy(F.to_date("at").alias("date")).agg(*columns)

@@ -326,6 +326,21 @@ def display_positions(ranks: DataFrame, *, hot_rows: int | str | None = AUTO,
     )
 
 
+def first_and_last(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The ``n`` first and ``n`` last rows of a table in ascending order of some columns, numbered from each end.
+
+    NULL comes before all values. ``side`` is ``first`` or ``last``; with fewer than
+    ``n`` rows each side holds them all. Each task keeps its own ``n`` rows, so only
+    those are sorted together.
+    """
+    sides = []
+    for side, columns in (("first", [F.col(c).asc_nulls_first() for c in order]), ("last", [F.col(c).desc_nulls_last() for c in order])):
+        kept = rows.orderBy(*columns).limit(n)
+        position = F.row_number().over(Window.orderBy(*columns)).cast(T.LongType())
+        sides.append(kept.select(F.lit(side).alias("side"), position.alias("position"), *order, *[c for c in rows.columns if c not in order]))
+    return sides[0].unionByName(sides[1])
+
+
 # ------------------------------------------------------------------ movement
 
 def poll_sequence(times: DataFrame, time_col: str = "ingestion_time") -> DataFrame:

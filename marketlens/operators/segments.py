@@ -282,6 +282,39 @@ def segment_performance(totals: DataFrame, polls: DataFrame, days: Sequence[int]
     )
 
 
+def category_flow_breakdown(cleaned: DataFrame) -> DataFrame:
+    """TVL that moved into and out of each category since the preceding poll, by what the protocols did.
+
+    ``entered`` and ``departed`` hold the values of protocols that weren't in the
+    category before or no longer are, ``grown`` and ``shrunk`` the changes of those in
+    both polls; the four add up to the change of the category's total. A protocol's
+    value is its largest TVL among its rows there, 0 if all are NULL. One row per poll
+    after the first and category present in it or in the preceding one. Rows without id
+    or category are left out.
+
+    As in :func:`protocol_tvl_flows`, each value also stands as the previous one of the
+    next poll, so no join pairs the polls.
+    """
+    seq = poll_sequence(cleaned)
+    value = cleaned.where("id IS NOT NULL AND category IS NOT NULL").groupBy("category", "id", "ingestion_time").agg(
+        F.coalesce(F.max("native_tvl"), F.lit(0.0)).alias("v")
+    ).join(seq, "ingestion_time")
+    sides = value.select("category", "id", F.explode(F.array(
+        F.struct("poll_no", F.col("v").alias("cur"), F.lit(None).cast("double").alias("prev")),
+        F.struct((F.col("poll_no") + 1).alias("poll_no"), F.lit(None).cast("double").alias("cur"), F.col("v").alias("prev")),
+    )).alias("s")).select("category", "id", "s.*")
+    paired = sides.groupBy("category", "poll_no", "id").agg(F.max("cur").alias("cur"), F.max("prev").alias("prev"))
+    change = F.col("cur") - F.col("prev")
+    parts = {
+        "entered": F.when(F.col("prev").isNull(), F.col("cur")),
+        "departed": F.when(F.col("cur").isNull(), 0 - F.col("prev")),
+        "grown": F.when(change > 0, change),
+        "shrunk": F.when(change < 0, change),
+    }
+    flows = paired.groupBy("category", "poll_no").agg(*[F.coalesce(F.sum(v), F.lit(0.0)).alias(k) for k, v in parts.items()])
+    return flows.where("poll_no > 1").join(seq, "poll_no").select("category", "ingestion_time", *parts)
+
+
 def polls_before(polls: DataFrame, days: Sequence[int]) -> DataFrame:
     """For each poll and number of days, the latest poll at or before that many times 24 hours earlier.
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import history
 from marketlens.operators.history import history_store
-from marketlens.plans.common import landed, polls, store, work_dir
+from marketlens.operators.ranking import first_and_last
+from marketlens.plans.common import cleaned_deliveries, landed, polls, store, work_dir
+from marketlens.plans.protocols import CLEANED_CTE
 from marketlens.sinks.tables import export_csv_json
 from marketlens.sources import documents as docs
 from marketlens.sources.landed import latest_poll
@@ -46,6 +48,43 @@ def tvl_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select("slug", "ts", "totalLiquidityUSD")
 
 
+TVL_RECONCILIATION_SQL = "WITH " + CLEANED_CTE + f""",
+h AS (
+  SELECT slug, CAST(ts AS DATE) AS date, totalLiquidityUSD AS history_tvl, true AS in_history FROM ({TVL_HISTORY_UPSERT_SQL})
+  WHERE slug IS NOT NULL AND CAST(ts AS DATE) IN (SELECT CAST(ingestion_time AS DATE) FROM cleaned)
+  QUALIFY row_number() OVER (PARTITION BY slug, CAST(ts AS DATE) ORDER BY ts) = 1
+),
+p AS (
+  SELECT slug, CAST(ingestion_time AS DATE) AS date, native_tvl AS polled_tvl, true AS in_poll FROM cleaned WHERE slug IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY slug, CAST(ingestion_time AS DATE) ORDER BY ingestion_time, native_tvl DESC NULLS LAST) = 1
+)
+SELECT slug, date, coalesce(in_poll, false) AS in_poll, coalesce(in_history, false) AS in_history, polled_tvl, history_tvl,
+       CASE WHEN history_tvl <> 0 THEN polled_tvl / history_tvl - 1 END AS gap
+FROM p FULL JOIN h USING (slug, date)
+"""
+
+
+def tvl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polled protocol TVL checked against the provider's own history, day by day."""
+    points = docs.scan_protocol_history(landed(spark, data_dir, "tvl_documents"))
+    return history.tvl_reconciliation(cleaned_deliveries(spark, data_dir), points)
+
+
+HEAD_TAIL_SQL = f"""
+WITH h AS ({TVL_HISTORY_UPSERT_SQL})
+SELECT * FROM (
+  SELECT 'first' AS side, row_number() OVER (ORDER BY ts, slug) AS position, ts, slug, totalLiquidityUSD FROM h
+  UNION ALL
+  SELECT 'last', row_number() OVER (ORDER BY ts DESC, slug DESC), ts, slug, totalLiquidityUSD FROM h)
+WHERE position <= 60
+"""
+
+
+def head_tail(spark: SparkSession, data_dir: str, n: int = 60) -> DataFrame:
+    """The first and last ``n`` rows of the merged TVL history by time, then slug: a quick look after a load."""
+    return first_and_last(tvl_history_upsert(spark, data_dir), ["ts", "slug"], n)
+
+
 PROTOCOL_HISTORY_ENRICHMENT_SQL = f"""
 WITH docs AS (
   SELECT slug, payload FROM tvl_documents WHERE {HAS_TVL}

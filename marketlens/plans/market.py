@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions import text_to_long
 from marketlens.operators import market as ops
 from marketlens.plans.common import landed, store, work_dir
 from marketlens.sinks.csvlog import CsvLog
@@ -224,9 +225,52 @@ UNION ALL SELECT 'market_totals', count(*) FROM ({MARKET_TOTALS_SQL})
 UNION ALL SELECT 'overall_defi_share', count(*) FROM ({OVERALL_DEFI_SHARE_SQL})
 """
 
+_OVERVIEW = {
+    "total_tvl": (TOTAL_TVL_SQL, "date", "NULL", "totalLiquidityUSD", "true"),
+    "total_market_cap_usd": (MARKET_TOTALS_SQL, "ingestion_date", "ingestion_timestamp", "total_market_cap_usd", "true"),
+    "defi_market_cap": (OVERALL_DEFI_SHARE_SQL, "ingestion_date", "ingestion_timestamp", "defi_market_cap", "true"),
+    "trading_volume_24h": (OVERALL_DEFI_SHARE_SQL, "ingestion_date", "ingestion_timestamp", "trading_volume_24h", "true"),
+    "defi_dominance": (OVERALL_DEFI_SHARE_SQL, "ingestion_date", "ingestion_timestamp", "defi_dominance", "true"),
+    "btc_share": (MARKET_CAP_SHARE_SQL, "ingestion_date", "ingestion_timestamp", "market_cap_percentage", "coin = 'btc'"),
+    "eth_share": (MARKET_CAP_SHARE_SQL, "ingestion_date", "ingestion_timestamp", "market_cap_percentage", "coin = 'eth'"),
+}
+
+MARKET_DAILY_OVERVIEW_SQL = "WITH m AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS measure, {date} AS date, {at}::TIMESTAMPTZ AS t, CASE WHEN {wanted} THEN {value} END AS v FROM ({sql})"
+    for name, (sql, date, at, value, wanted) in _OVERVIEW.items()
+) + """
+UNION ALL
+SELECT 'protocols', CAST(fetched_at AS DATE), fetched_at, count(DISTINCT TRY_CAST(id AS BIGINT)) FROM protocol_snapshots GROUP BY fetched_at
+),
+best AS (
+  SELECT measure, date, v FROM m WHERE v IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY measure, date ORDER BY t DESC NULLS LAST, v DESC) = 1
+)
+SELECT d.date, """ + ", ".join(f"max(v) FILTER (WHERE measure = '{name}') AS {name}" for name in _OVERVIEW) + """,
+       CAST(max(v) FILTER (WHERE measure = 'protocols') AS BIGINT) AS protocols
+FROM (SELECT DISTINCT date FROM m WHERE date IS NOT NULL) d LEFT JOIN best USING (date) GROUP BY d.date
+"""
+
 # ---------------------------------------------------------------- jobs
 
 
+def market_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-market TVL, crypto and DeFi caps, dominance, coin shares and listed protocols side by side per day."""
+    polls = landed(spark, data_dir, "protocol_snapshots").select(F.col("fetched_at").alias("at"), text_to_long("id").alias("id"))
+    listed = polls.distinct().groupBy("at").agg(F.count("id").cast("double").alias("protocols"))
+    shares = market_cap_share(spark, data_dir)
+    coins = {f"{c}_share": F.when(F.col("coin") == c, F.col("market_cap_percentage")) for c in ("btc", "eth")}
+    sources = [
+        (total_tvl(spark, data_dir), "date", {"total_tvl": F.col("totalLiquidityUSD")}),
+        (market_totals(spark, data_dir), "ingestion_timestamp", {"total_market_cap_usd": F.col("total_market_cap_usd")}),
+        (overall_defi_share(spark, data_dir), "ingestion_timestamp",
+         {c: F.col(c) for c in ("defi_market_cap", "trading_volume_24h", "defi_dominance")}),
+        (shares, "ingestion_timestamp", coins),
+        (listed, "at", {"protocols": F.col("protocols")}),
+    ]
+    return ops.daily_overview(sources).withColumn("protocols", F.col("protocols").cast("long"))
+
+
 def _docs(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return market_documents(spark, data_dir, source)
 

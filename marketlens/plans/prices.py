@@ -167,6 +167,35 @@ def leader_price_performance(spark: SparkSession, data_dir: str, start: str = "2
     return result
 
 
+CATEGORY_PRICE_INDEX_SQL = "WITH " + COIN_RETURNS_CTE + """,
+last_polls AS (SELECT max(fetched_at) AS t FROM protocol_snapshots GROUP BY CAST(fetched_at AS DATE)),
+members AS (
+  SELECT DISTINCT category, CAST(fetched_at AS DATE) AS date, gecko_id AS coin_id
+  FROM protocol_snapshots WHERE category IS NOT NULL AND fetched_at IN (SELECT t FROM last_polls)
+),
+moves AS (
+  SELECT r.coin_id, r.date, r.daily_return, w.market_cap AS weight
+  FROM coin_returns r JOIN daily_close w ON w.coin_id = r.coin_id AND w.date = r.date - INTERVAL 1 DAY
+  WHERE r.daily_return IS NOT NULL AND w.market_cap > 0
+),
+idx AS (
+  SELECT m.category, m.date, count(v.weight) AS coins, sum(v.daily_return * v.weight) / sum(v.weight) AS index_return
+  FROM members m LEFT JOIN moves v USING (coin_id, date) GROUP BY m.category, m.date
+)
+SELECT *, product(1 + coalesce(index_return, 0)) OVER (PARTITION BY category ORDER BY date) AS index_level FROM idx
+"""
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily token price index per protocol category, from the coins of each day's latest poll."""
+    rows = landed(spark, data_dir, "protocol_snapshots").select("category", "fetched_at", F.col("gecko_id").alias("coin_id"))
+    date = F.to_date("fetched_at").alias("date")
+    # One time per day.
+    last_polls = rows.groupBy(date).agg(F.max("fetched_at").alias("fetched_at")).select("fetched_at")
+    members = rows.where("category IS NOT NULL").join(last_polls, "fetched_at", "left_semi").select("category", date, "coin_id")
+    return timeseries.category_price_index(members, daily_close_prices(spark, data_dir))
+
+
 def unpriced_coins(spark: SparkSession, data_dir: str, selected: DataFrame) -> DataFrame:
     """Selected coins with no usable USD point, with the failure reason where one was recorded."""
     points = landed(spark, data_dir, "price_points")

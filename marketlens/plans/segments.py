@@ -15,6 +15,7 @@ from marketlens.plans.protocols import (
     CATEGORY_AGG_SQL,
     CHAIN_MCAP_SQL,
     CHAIN_SPECIFIC_AGG_SQL,
+    CLEANED_CTE,
     MASTER_TABLE_SQL,
     NATIVE_CHAIN_AGG_SQL,
 )
@@ -58,6 +59,28 @@ def top_segment_members(spark: SparkSession, data_dir: str, views: tuple[Segment
     return ops.top_segment_members(cleaned_deliveries(spark, data_dir), views, n, leader_rank)
 
 
+CATEGORY_FLOW_BREAKDOWN_SQL = "WITH " + CLEANED_CTE + """,
+v AS (SELECT category, id, ingestion_time, coalesce(max(native_tvl), 0) AS v FROM cleaned
+      WHERE id IS NOT NULL AND category IS NOT NULL GROUP BY ALL),
+s AS (SELECT ingestion_time, lead(ingestion_time) OVER (ORDER BY ingestion_time) AS next_time
+      FROM (SELECT DISTINCT ingestion_time FROM cleaned)),
+p AS (SELECT v.category, v.id, s.next_time AS ingestion_time, v.v FROM v JOIN s USING (ingestion_time) WHERE next_time IS NOT NULL),
+pairs AS (SELECT category, id, ingestion_time, v.v AS cur, p.v AS prev FROM v FULL JOIN p USING (category, id, ingestion_time))
+SELECT category, ingestion_time,
+       coalesce(sum(cur) FILTER (WHERE prev IS NULL), 0)::DOUBLE AS entered,
+       coalesce(-sum(prev) FILTER (WHERE cur IS NULL), 0)::DOUBLE AS departed,
+       coalesce(sum(cur - prev) FILTER (WHERE cur > prev), 0)::DOUBLE AS grown,
+       coalesce(sum(cur - prev) FILTER (WHERE cur < prev), 0)::DOUBLE AS shrunk
+FROM pairs WHERE ingestion_time > (SELECT min(ingestion_time) FROM cleaned)
+GROUP BY category, ingestion_time
+"""
+
+
+def category_flow_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capital moving into and out of each category between polls: protocols that entered, left, grew and shrank."""
+    return ops.category_flow_breakdown(cleaned_deliveries(spark, data_dir))
+
+
 SEGMENT_PERFORMANCE_SQL = f"""
 WITH totals AS MATERIALIZED (
   SELECT 'category' AS segment_type, category AS segment, ingestion_time, native_tvl AS tvl, mcap FROM ({CATEGORY_AGG_SQL})
