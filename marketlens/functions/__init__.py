@@ -5,7 +5,6 @@ from marketlens.functions.expressions import (
     epoch_millis_to_timestamp,
     epoch_seconds_to_timestamp,
     finite_or_null,
-    is_json_object_with_array,
     json_object_as_text_map,
     map_lookup,
     nan_to_null,
@@ -22,7 +21,6 @@ __all__ = [
     "epoch_millis_to_timestamp",
     "epoch_seconds_to_timestamp",
     "finite_or_null",
-    "is_json_object_with_array",
     "json_object_as_text_map",
     "map_lookup",
     "nan_to_null",

@@ -81,13 +81,6 @@ def json_object_as_text_map(c: ColumnOrName) -> Column:
     return F.from_json(_c(c), T.MapType(T.StringType(), T.StringType()))
 
 
-def is_json_object_with_array(payload: ColumnOrName, field: str) -> Column:
-    """True when ``payload`` is a JSON object whose ``field`` is an array."""
-    return F.coalesce(
-        F.get_json_object(_c(payload), f"$.{field}").startswith("["), F.lit(False)
-    )
-
-
 def map_lookup(m: ColumnOrName, key: ColumnOrName) -> Column:
     """Case-sensitive map lookup; NULL on a missing key or a NULL map."""
     return F.try_element_at(_c(m), _c(key))

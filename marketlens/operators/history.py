@@ -32,18 +32,6 @@ def history_store(spark, path: str) -> KeyedStore:
     )
 
 
-def merge_history(points: DataFrame) -> DataFrame:
-    """One value per ``(slug, ts)`` from the latest response; ties take the larger value.
-
-    ``points`` holds ``slug, ts, totalLiquidityUSD, fetched_at`` rows, either
-    freshly scanned or the stored history unioned with new responses.
-    """
-    best = F.max(F.struct("fetched_at", "totalLiquidityUSD")).alias("_b")
-    return points.groupBy("slug", "ts").agg(best).select(
-        "slug", "ts", F.col("_b.totalLiquidityUSD").alias("totalLiquidityUSD"), F.col("_b.fetched_at").alias("fetched_at")
-    )
-
-
 def latest_history_arrays(documents: DataFrame) -> DataFrame:
     """Per slug, the date and TVL arrays of its latest parsed response (ties: larger doc_id)."""
     parsed = parse_tvl_history(documents).where("has_tvl")

@@ -212,19 +212,6 @@ def add_ranks(
     return out
 
 
-def dense_rank_within(
-    df: DataFrame,
-    partition: Sequence[str],
-    metric: str,
-    out: str,
-    *,
-    ascending: bool = False,
-    hot_rows: int | str | None = AUTO,
-) -> DataFrame:
-    """Dense rank of ``metric`` within ``partition``; NULL metric or partition gets NULL."""
-    return add_ranks(df, [RankSpec(out, tuple(partition), metric, ascending)], hot_rows=hot_rows)
-
-
 # ------------------------------------------------------------------ leaderboards
 
 PROTOCOL_RANKS = (

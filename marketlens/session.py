@@ -13,7 +13,7 @@ WORK_DIR_CONF = "spark.marketlens.workDir"
 # Layout version of stored tables and stream state. A release that changes
 # what a job stores bumps it, so new code never resumes from state that older
 # code wrote.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 
 def work_root(spark: SparkSession) -> str:

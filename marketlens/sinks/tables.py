@@ -156,15 +156,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of what lies in a folder of the cluster file system; none if there is no such folder."""
-    if not path_exists(spark, path):
-        return []
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
 def _with_partitions(df: DataFrame, snapshot_col: str | None, parts=PARTITION_COLUMNS) -> DataFrame:
     if not snapshot_col:
         return df

@@ -7,6 +7,8 @@ changes type fails the read instead of silently changing results.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,46 +17,90 @@ from marketlens import schemas
 from marketlens.session import ensure_utc
 
 
+SOURCE_FILE = "_source_file"
+
+
 def landed_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one landed table with its declared schema; a missing or mistyped column raises."""
+    """Read one landed table with its declared schema; a file with a missing or mistyped column raises."""
     ensure_utc(spark)
-    check_columns(spark, landed_path(data_dir, table), schemas.LANDED[table])
-    return spark.read.schema(schemas.LANDED[table]).parquet(landed_path(data_dir, table))
+    path = landed_path(data_dir, table)
+    rows = spark.read.schema(schemas.LANDED[table]).parquet(path)
+    check_columns(spark, rows.inputFiles(), schemas.LANDED[table])
+    return rows
 
 
-def check_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Raise a ``ValueError`` naming the declared columns that the files lack or hold in another type.
+# Files whose columns were checked, by Spark application and schema: landed files don't change.
+_checked: dict[tuple[str, str], set[str]] = {}
 
-    Without this a missing column would be read as all NULL.
+
+def check_columns(spark: SparkSession, files: Iterable[str], schema: T.StructType) -> None:
+    """Raise a ``ValueError`` naming the declared columns that a Parquet file lacks or holds in another type.
+
+    Without this a missing column would be read as all NULL. Footers are read in
+    parallel, and once per file and application.
     """
-    def kind(data_type: T.DataType) -> str:
-        return data_type.simpleString().replace("timestamp_ntz", "timestamp")
+    done = _checked.setdefault((spark.sparkContext.applicationId, schema.json()), set())
+    new = sorted(set(files) - done)
+    for example in one_of_each_schema(spark, new):
+        found = {f.name: _kind(f.dataType) for f in spark.read.parquet(example).schema}
+        wrong = [f"{f.name} ({found.get(f.name, 'missing')})" for f in schema if found.get(f.name) != _kind(f.dataType)]
+        if wrong:
+            raise ValueError(f"{example} doesn't hold the declared columns: {', '.join(wrong)}")
+    done.update(new)
+
+
+def _kind(data_type: T.DataType) -> str:
+    return data_type.simpleString().replace("timestamp_ntz", "timestamp")
 
-    found = {f.name: kind(f.dataType) for f in spark.read.parquet(path).schema}
-    wrong = [f"{f.name} ({found.get(f.name, 'missing')})" for f in schema if found.get(f.name) != kind(f.dataType)]
-    if wrong:
-        raise ValueError(f"{path} doesn't hold the declared columns: {', '.join(wrong)}")
 
+def one_of_each_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """One Parquet file for every different schema among ``files``."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    listed = jvm.java.util.ArrayList()
+    for file in files:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        listed.add(path.getFileSystem(conf).getFileStatus(path))
+    footers = jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(conf, listed, True)
+    examples = {f.getParquetMetadata().getFileMetaData().getSchema().toString(): f.getFile().toUri().toString() for f in footers}
+    return sorted(examples.values())
 
-def stream_landed(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None):
+
+def stream_landed(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """Read one landed table as a file stream with its declared schema.
 
     The glob lets a single-file table and a folder of landed files be read the
     same way; new files that land in the folder are picked up by later batches.
+    ``SOURCE_FILE`` names each row's file for :func:`checked_batches`.
     """
     ensure_utc(spark)
     path = landed_path(data_dir, table)
-    check_columns(spark, path, schemas.LANDED[table])
     reader = spark.readStream.schema(schemas.LANDED[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("basePath", data_dir).parquet(path[:-1] + "[t]")
+        rows = reader.parquet(path)
+    else:
+        rows = reader.option("basePath", data_dir).parquet(path[:-1] + "[t]")
+    return rows.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+
+
+def checked_batches(table: str, handle: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that hands on a batch once all its files hold the declared columns.
+
+    A file that doesn't stops the stream before anything of its batch is stored; the
+    batch comes again when the stream restarts.
+    """
+
+    def run(batch: DataFrame, _id: int) -> None:
+        files = [r[0] for r in batch.select(SOURCE_FILE).distinct().collect()]
+        check_columns(batch.sparkSession, files, schemas.LANDED[table])
+        handle(batch.drop(SOURCE_FILE))
+
+    return run
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from marketlens.operators.history import history_store
 from marketlens.sinks.merge import KeyedStore
 from marketlens.sources import documents as docs
-from marketlens.sources.landed import stream_landed
+from marketlens.sources.landed import checked_batches, stream_landed
 
 PRICE_SCHEMA = T.StructType([
     T.StructField("coin_id", T.StringType()),
@@ -35,9 +35,9 @@ def price_store(spark: SparkSession, path: str) -> KeyedStore:
     )
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(spark: SparkSession, data_dir: str, table: str, max_files: int | None, handle, checkpoint: str) -> None:
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream_landed(spark, data_dir, table, max_files).writeStream.foreachBatch(checked_batches(table, handle))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -48,20 +48,20 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 def run_price_stream(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None) -> KeyedStore:
     store = price_store(spark, f"{root}/price_history")
 
-    def handle(batch: DataFrame, _id: int) -> None:
+    def handle(batch: DataFrame) -> None:
         usable = docs.usable_price_points(batch, currency=None)
         store.merge(usable.select(*PRICE_SCHEMA.fieldNames()))
 
-    _run(stream_landed(spark, data_dir, "price_points", max_files), handle, f"{root}/_checkpoints/price_points")
+    _run(spark, data_dir, "price_points", max_files, handle, f"{root}/_checkpoints/price_points")
     return store
 
 
 def run_tvl_history_stream(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None) -> KeyedStore:
     store = history_store(spark, f"{root}/tvl_history")
 
-    def handle(batch: DataFrame, _id: int) -> None:
+    def handle(batch: DataFrame) -> None:
         store.merge(docs.scan_protocol_history(batch))
 
-    _run(stream_landed(spark, data_dir, "tvl_documents", max_files), handle, f"{root}/_checkpoints/tvl_documents")
+    _run(spark, data_dir, "tvl_documents", max_files, handle, f"{root}/_checkpoints/tvl_documents")
     return store
 

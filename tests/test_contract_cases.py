@@ -1,8 +1,10 @@
 """Hand-worked cases: JSON validity, CSV fidelity, missing columns, correlation without shared dates."""
 
+import json
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketlens import schemas
@@ -10,6 +12,8 @@ from marketlens.operators.timeseries import benchmark_correlation, coin_price_re
 from marketlens.sinks.tables import TableStore, export_csv_json, read_exported_csv
 from marketlens.sources.documents import is_valid_array, is_valid_json, is_valid_object, payload_problems
 from marketlens.sources.landed import read_landed
+from marketlens.streaming.history import price_store, run_price_stream
+from marketlens.streaming.protocols import process_charts
 
 
 @pytest.mark.parametrize(
@@ -63,6 +67,35 @@ def test_a_feed_without_a_declared_column_is_rejected(spark, tmp_path):
         read_landed(spark, str(tmp_path / "b"), "price_points")
 
 
+def test_a_later_file_without_a_column_is_rejected(spark, tmp_path):
+    folder = tmp_path / "price_points.parquet"
+    at = datetime(2025, 1, 2, tzinfo=timezone.utc)
+    points = spark.createDataFrame([("a", "usd", 1, 2.0, None, None, at, None)], schemas.LANDED["price_points"])
+    points.write.parquet(str(folder))
+    assert read_landed(spark, str(tmp_path), "price_points").count() == 1
+    run_price_stream(spark, str(tmp_path), str(tmp_path / "stream"))
+    points.drop("price").write.mode("append").parquet(str(folder))
+    with pytest.raises(ValueError, match="price .missing"):
+        read_landed(spark, str(tmp_path), "price_points")
+    # The stream has seen good files only; the bad one stops it before anything is stored.
+    with pytest.raises(StreamingQueryException, match="price .missing"):
+        run_price_stream(spark, str(tmp_path), str(tmp_path / "stream"))
+    assert price_store(spark, str(tmp_path / "stream/price_history")).read().count() == 1
+
+
+def test_a_late_older_chart_changes_nothing(spark, tmp_path):
+    def load(doc_id, day, value):
+        body = json.dumps([{"date": "1735689600", "totalLiquidityUSD": value}])
+        return spark.createDataFrame([(doc_id, "charts", datetime(2025, 1, day, tzinfo=timezone.utc), body)], schemas.MARKET_DOCUMENTS)
+
+    store = TableStore(spark, str(tmp_path))
+    for batch in (load(2, 5, 20.0), load(1, 3, 10.0), load(2, 5, 20.0)):
+        process_charts(spark, str(tmp_path), batch)
+        assert [r.totalLiquidityUSD for r in store.read("total_tvl").collect()] == [20.0]
+    process_charts(spark, str(tmp_path), load(3, 6, 30.0))
+    assert [r.totalLiquidityUSD for r in store.read("total_tvl").collect()] == [30.0]
+
+
 def test_returns_and_correlation_cover_every_coin(spark):
     days = [date(2025, 1, d) for d in (1, 2, 3, 5)]
     rows = [("bitcoin", d, c) for d, c in zip(days, (1.0, 2.0, 3.0, 9.0))]

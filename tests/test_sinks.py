@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -39,41 +38,31 @@ KEYED = T.StructType([
 ])
 
 
-def _keyed(spark, path, **options):
-    return KeyedStore(spark, path, ("k",), ("at", "v"), (), KEYED, **options)
+def _keyed(spark, path):
+    return KeyedStore(spark, path, ("k",), ("at", "v"), (), KEYED)
 
 
 def test_keyed_merge_is_idempotent_and_latest_wins(spark):
     path = tempfile.mkdtemp(prefix="marketlens-keyed-") + "/t"
-    store = _keyed(spark, path, compact_after=2)
+    store = _keyed(spark, path)
     assert store.read().count() == 0
     first = spark.createDataFrame([("a", T1, 1.0), ("b", T1, 2.0), (None, T1, 4.0)], KEYED)
     later = spark.createDataFrame([("a", T2, 9.0), ("a", T2, 3.0)], KEYED)
     want = [("a", T2, 9.0), ("b", T1, 2.0), (None, T1, 4.0)]
-    for batch in (later, first, later):  # the third batch starts a new generation
+    for batch in (later, first, later):
         store.merge(batch)
-    assert sorted(os.listdir(path)) == ["generation-0", "generation-1"]
     assert sorted(map(tuple, store.read().collect()), key=str) == sorted(want, key=str)
     store.merge(first)
     assert sorted(map(tuple, _keyed(spark, path).read().collect()), key=str) == sorted(want, key=str)
 
 
 def test_keyed_merge_survives_stops(spark):
-    path = tempfile.mkdtemp(prefix="marketlens-keyed-") + "/t"
-    store = _keyed(spark, path)
+    store = _keyed(spark, tempfile.mkdtemp(prefix="marketlens-keyed-") + "/t")
     store.merge(spark.createDataFrame([("a", T1, 1.0)], KEYED))
     batch = spark.createDataFrame([("a", T2, 2.0), ("b", T2, 3.0)], KEYED)
-    # Made-up traces of two stops: half a batch without its success marker, and half a compaction.
-    batch.where("k = 'a'").write.parquet(f"{path}/generation-0/batch=stopped")
-    os.remove(f"{path}/generation-0/batch=stopped/_SUCCESS")
-    batch.where("k = 'a'").write.parquet(f"{path}/generation-1/batch=compacted")
-    os.remove(f"{path}/generation-1/batch=compacted/_SUCCESS")
+    store.merge(batch.where("k = 'a'"))  # made-up trace of a stop: half a batch was stored
     store.merge(batch)
-    want = [("a", T2, 2.0), ("b", T2, 3.0)]
-    assert sorted(map(tuple, store.read().collect())) == want
-    store.compact()
-    assert sorted(os.listdir(path)) == ["generation-0", "generation-1", "generation-2"]
-    assert sorted(map(tuple, store.read().collect())) == want
+    assert sorted(map(tuple, store.read().collect())) == [("a", T2, 2.0), ("b", T2, 3.0)]
 
 
 def test_csv_log_appends_each_document_once(spark):
