@@ -6,9 +6,10 @@ weighted Jaccard similarity; documents that agree in a whole band of samples are
 compared exactly, and linked at the threshold. Linked documents form a class.
 
 Within a bucket every text is first compared with the one that shares most
-buckets, so a group of thousands of copies costs thousands of comparisons. Then
-all pairs of a bucket are compared that aren't in one class yet, save those that
-the triangle inequality rules out.
+buckets, so a group of thousands of copies costs thousands of comparisons. In
+crowded buckets texts outside his class then meet a few of its members at a time.
+Last, all pairs of a bucket are compared that aren't in one class yet, save those
+that the triangle inequality rules out.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import limit_batches, text_groups, with_replaced
@@ -33,6 +34,10 @@ FREQUENCY_BITS = 18
 LEAST_WEIGHT = 0.75
 # Texts of a bucket that one task compares with as many others.
 BLOCK = 256
+# A bucket is crowded if it has more pairs than this of a text outside its leader's class with any other. Texts there
+# first meet some of that class: so many in a turn, and in so many turns at most. Then all pairs left are compared.
+CROWDED, HOSTS, TURNS = 20_000, 6, 8
+SPREAD = 32
 CACHED_WORDS = 120_000
 TABLE_BITS = 14
 
@@ -123,6 +128,12 @@ def weigh(value: np.ndarray, count: np.ndarray, weights: np.ndarray) -> np.ndarr
     return count * weights[(value >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
 
 
+def ordered_bits(values: np.ndarray) -> np.ndarray:
+    """32-bit floats as integers of the same order, in the upper half of 64 bits."""
+    bits = values.astype(np.float32).view(np.uint32)
+    return np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31)).astype(np.uint64) << np.uint64(32)
+
+
 class Sampler:
     """Improved consistent weighted sampling with a fixed seed.
 
@@ -137,23 +148,28 @@ class Sampler:
         self.log_c = np.log(rng.gamma(2.0, 1.0, size)).astype(np.float32)
         self.b = rng.random(size, dtype=np.float32)
         self.odd = rng.integers(1, 1 << 63, samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        # What a shingle of weight 1 draws: most have that weight, and it leaves nothing to work out.
+        self.plain = ordered_bits(self.log_c - self.r * (np.float32(0) - self.b + 1))
 
     def bands(self, owner: np.ndarray, value: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The texts that have shingles, and for each one hash per band."""
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
         log_w = np.log(weight).astype(np.float32)
+        other = np.flatnonzero(log_w)
+        log_w = log_w[other]
         out = np.zeros((len(starts), BANDS), dtype=np.uint64)
         for k in range(len(self.r)):
             mixed = value * self.odd[k]
             at = (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
-            r, b = self.r[k][at], self.b[k][at]
-            t = np.floor(log_w / r + b)
-            log_a = self.log_c[k][at] - r * (t - b + 1)
-            # Order the floats as integers, with the sample's identity in the low half.
-            bits = log_a.view(np.uint32)
-            bits = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31)).astype(np.uint64)
-            name = (mixed ^ (t.astype(np.int64).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))) >> np.uint64(13)
-            least = np.minimum.reduceat((bits << np.uint64(32)) | (name & np.uint64(0xFFFFFFFF)), starts)
+            # The value decides which sample is the least; its identity follows in the low half.
+            drawn = self.plain[k][at] | ((mixed >> np.uint64(13)) & np.uint64(0xFFFFFFFF))
+            if len(other):
+                at = at[other]
+                r, b = self.r[k][at], self.b[k][at]
+                t = np.floor(log_w / r + b)
+                name = (mixed[other] ^ (t.astype(np.int64).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))) >> np.uint64(13)
+                drawn[other] = ordered_bits(self.log_c[k][at] - r * (t - b + 1)) | (name & np.uint64(0xFFFFFFFF))
+            least = np.minimum.reduceat(drawn, starts)
             band = out[:, k // ROWS]
             band[:] = ((band ^ (least & np.uint64(0xFFFFFFFF))) + np.uint64(k + 1)) * np.uint64(0x9FB21C651E98DF25)
             band ^= band >> np.uint64(32)
@@ -186,10 +202,40 @@ def candidate_links(buckets: DataFrame) -> DataFrame:
     return ranked.join(lead, ["bucket", "band"]).where("text <> leader").select("bucket", "band", "text", "leader")
 
 
-def remaining_pairs(met: DataFrame, classes: DataFrame, reach: float) -> DataFrame:
-    """Pairs ``a, b`` of texts that share a bucket but no class, and may be no further apart than ``reach``.
+def bucket_members(met: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts of each bucket with their class, how ``far`` they are from its leader, and if ``apart`` from his class.
 
     ``met`` holds each bucket's texts with their ``similarity`` to its ``leader``.
+    """
+    leads = met.select("bucket", "band", F.col("leader").alias("text"), F.lit(0.0).alias("far")).distinct()
+    members = met.select("bucket", "band", "text", (1 - F.col("similarity")).alias("far")).union(leads)
+    members = members.join(classes, "text", "left").withColumn("class", F.coalesce("class", "text"))
+    home = leads.join(classes, "text", "left").select("bucket", "band", F.coalesce("class", "text").alias("home"))
+    return members.join(home, ["bucket", "band"]).withColumn("apart", F.col("class") != F.col("home")).transform(stored)
+
+
+def pairs_with_hosts(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``a, b`` for crowded buckets: each text that is apart with a few of its leader's class, others each turn.
+
+    In a large group of near copies most texts resemble many others but not each
+    leader. A few more comparisons bring them into his class, and with it spare them
+    those with all the rest. Hosts are repeated so that a bucket's texts are spread
+    over many tasks.
+    """
+    keys = ["bucket", "band"]
+    crowded = members.groupBy(*keys).agg(F.count_if("apart").alias("open"), F.count("*").alias("size"))
+    crowded = crowded.where(F.col("open") * F.col("size") > CROWDED).select(*keys)
+    order = Window.partitionBy(*keys).orderBy(F.xxhash64("text", F.lit(turn)), "text")
+    hosts = members.where("NOT apart").join(crowded, keys, "left_semi").withColumn("n", F.row_number().over(order)).where(F.col("n") <= HOSTS)
+    hosts = hosts.select(*keys, F.col("text").alias("host"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    guests = members.where("apart").select(*keys, "text", F.pmod(F.xxhash64("text"), F.lit(SPREAD)).cast("int").alias("part"))
+    pairs = guests.join(hosts, [*keys, "part"])
+    return pairs.select(F.least("text", "host").alias("a"), F.greatest("text", "host").alias("b")).distinct()
+
+
+def remaining_pairs(members: DataFrame, reach: float) -> DataFrame:
+    """Pairs ``a, b`` of texts that share a bucket but no class, and may be no further apart than ``reach``.
+
     One less the weighted Jaccard similarity is a metric, so two texts whose
     distances from the leader differ by more than ``reach`` are further apart.
 
@@ -197,11 +243,6 @@ def remaining_pairs(met: DataFrame, classes: DataFrame, reach: float) -> DataFra
     partners. Both sides are dealt in blocks, so that a large bucket is spread
     over many tasks.
     """
-    leads = met.select("bucket", "band", F.col("leader").alias("text"), F.lit(0.0).alias("far")).distinct()
-    members = met.select("bucket", "band", "text", (1 - F.col("similarity")).alias("far")).union(leads)
-    members = members.join(classes, "text", "left").withColumn("class", F.coalesce("class", "text"))
-    home = leads.join(classes, "text", "left").select("bucket", "band", F.coalesce("class", "text").alias("home"))
-    members = members.join(home, ["bucket", "band"]).withColumn("apart", F.col("class") != F.col("home")).transform(stored)
     sizes = members.groupBy("bucket", "band").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("seekers")
     )
@@ -309,7 +350,15 @@ def linked_texts(docs: DataFrame, text: str, min_similarity: float, leaders: int
         left = met.where(F.col("similarity") < min_similarity).select("text", "band", "bucket").transform(stored)
         if left.isEmpty():
             break
-    pairs = remaining_pairs(first, link_classes(links), 1 - min_similarity).transform(stored)
+    members = bucket_members(first, link_classes(links))
+    for turn in range(TURNS):
+        pairs = pairs_with_hosts(members, turn).transform(stored)
+        found = None if pairs.isEmpty() else compare(pairs).where(F.col("similarity") >= min_similarity).select("a", "b")
+        if found is None or found.isEmpty():
+            break
+        links = links.union(found)
+        members = bucket_members(first, link_classes(links))
+    pairs = remaining_pairs(members, 1 - min_similarity).transform(stored)
     if not pairs.isEmpty():
         links = links.union(compare(pairs).where(F.col("similarity") >= min_similarity).select("a", "b"))
     links = links.distinct()

@@ -4,11 +4,20 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import find_leaks
 from marketlens.llm.line_dedup import drop_frequent_lines
-from marketlens.llm.near_duplicates import near_duplicate_classes
+from marketlens.llm import near_duplicates
+from marketlens.llm.near_duplicates import (
+    WordHashes,
+    document_frequencies,
+    near_duplicate_classes,
+    pairs_with_hosts,
+    shingle_weights,
+    weighted_jaccard,
+)
 from marketlens.llm.warc import archive, page_records
 
 
@@ -72,6 +81,30 @@ def test_texts_that_only_resemble_a_leaders_match_join_its_class(spark):
     assert got == {k: k - k % 7 for k in range(len(rows))}
 
 
+def test_a_crowd_of_near_copies_is_one_class(spark, monkeypatch):
+    """Copies with some words changed resemble many others, not all; classes are those that all pairs give."""
+    rng = random.Random(7)
+    base, texts = words(rng, 100), []
+    for _ in range(260):
+        text = list(base)
+        for _ in range(rng.choice((0, 1, 2, 2, 3, 5))):
+            text[rng.randrange(100)] = rng.choice(base) + "x"
+        texts.append(" ".join(text))
+    texts += [" ".join(words(rng, 100)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = shingle_weights(*document_frequencies(docs, "text"))
+    want = list(range(len(texts)))
+    for k, text in enumerate(texts):
+        near = np.flatnonzero(weighted_jaccard([text] * k, texts[:k], weights, WordHashes()) >= 0.8)
+        own = {want[i] for i in near} | {k}
+        want = [min(own) if c in own else c for c in want]
+    met = []
+    monkeypatch.setattr(near_duplicates, "CROWDED", 50)
+    monkeypatch.setattr(near_duplicates, "pairs_with_hosts", lambda *a: met.append(1) or pairs_with_hosts(*a))
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(want))
+    assert met
+
+
 def test_leaks_are_found_with_small_changes(spark, odd_documents):
     rng = random.Random(9)
     items = [(k, " ".join(words(rng, n))) for k, n in enumerate((15, 30, 57, 3))] + [(9, None), (10, "")]
