@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import limit_batches, shared_file_system, text_groups
-from marketlens.session import work_root
+from marketlens.session import checkpointed, work_root
 
 # A worker forgets the words it has seen beyond this number (about 100 bytes each).
 CACHED_WORDS = 120_000
@@ -294,7 +294,11 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, model: WordBpe, text: str, limit: int) -> list[str]:
-    """The ``limit`` most frequent words of all texts, counted in each task before the shuffle."""
+    """Up to ``limit`` words, the most frequent of all texts, counted in each task before the shuffle.
+
+    A short histogram of the counts shows which words these are, so the driver gets
+    no others, whatever the number of texts.
+    """
     special = model.splitter().pattern
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -310,8 +314,17 @@ def frequent_words(docs: DataFrame, model: WordBpe, text: str, limit: int) -> li
         yield pd.DataFrame(counts.items(), columns=["word", "n"])
 
     counted = docs.select(F.col(text)).where(F.col(text).isNotNull()).mapInPandas(count, "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [r.word for r in top.collect()]
+    # Words met once gain nothing from a lexicon.
+    totals = checkpointed(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    # An eighth of an octave is fine enough to find the count from which on about ``limit`` words are left.
+    steps = totals.groupBy(F.floor(8 * F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
+    least, words = None, 0
+    for row in steps:
+        words += row["count"]
+        if words > limit:
+            break
+        least = row.step
+    return [] if least is None else [r.word for r in totals.where(F.floor(8 * F.log2("n")) >= least).select("word").collect()]
 
 
 def share_lexicon(spark: SparkSession, lexicon: Lexicon) -> str:
@@ -327,7 +340,9 @@ def share_lexicon(spark: SparkSession, lexicon: Lexicon) -> str:
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", lexicon_words: int = 50_000) -> Column:
-    """A column of token ids (``array<int>``) for the texts of ``docs``.
+    """A column of token ``ids`` (``array<int>``) and the ``decoded`` text that they stand for, for the texts of ``docs``.
+
+    ``decoded`` equals what :func:`decode` gives for the ids; made word by word beside them, it saves sending them again.
 
     Equal to what the tokenizer file defines, special tokens in the text
     included and none added; only letters newer than Unicode 16 may be split
@@ -341,13 +356,13 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", lexicon_wor
     name = share_lexicon(spark, Lexicon.compile(dict(zip(words, model.encode_words(words)))))
     shared = spark.sparkContext.broadcast(vars(model))
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<ids:array<int>,decoded:string>")
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe, lexicon = WordBpe(**shared.value), Lexicon.open(SparkFiles.get(name))
-        special = bpe.splitter()
+        special, names = bpe.splitter(), bpe.tokens().tolist()
         # Special tokens stand among the words as their ids.
         marks: dict[str | int, tuple[int, ...]] = {i: (i,) for i in bpe.special.values()}
-        seen = dict(marks)
+        seen, spelled = dict(marks), {i: names[i] for i in marks}
 
         def split(value: str) -> list[str | int]:
             parts = special.split(value)
@@ -356,24 +371,27 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", lexicon_wor
                 words += [bpe.special[mark], *split_words(normalize(part))]
             return words
 
-        def tokens(values: list[str | None]) -> Iterator[np.ndarray]:
+        def encoded(values: list[str | None]) -> Iterator[tuple[np.ndarray, str]]:
             texts = [split(v or "") for v in values]
             new = list(set(chain.from_iterable(texts)).difference(seen))
             found = lexicon.lookup(new)
             seen.update((w, tuple(ids.tolist())) for w, ids in zip(new, found) if ids is not None)
             rare = [w for w, ids in zip(new, found) if ids is None]
             seen.update(zip(rare, bpe.encode_words(rare)))
+            spelled.update((w, " ".join([names[i] for i in seen[w]])) for w in new)
             for words in texts:
-                yield np.fromiter(chain.from_iterable(map(seen.__getitem__, words)), dtype=np.int32)
+                ids = np.fromiter(chain.from_iterable(map(seen.__getitem__, words)), dtype=np.int32)
+                yield ids, " ".join(filter(None, map(spelled.__getitem__, words)))
             if len(seen) > CACHED_WORDS:
-                seen.clear()
-                seen.update(marks)
+                for known in (seen, spelled):
+                    for w in known.keys() - marks.keys():
+                        del known[w]
 
         for batch in batches:
-            for values in text_groups(batch):
-                yield pd.Series(list(tokens(values)), dtype=object)
+            rows = [row for values in text_groups(batch) for row in encoded(values)]
+            yield pd.DataFrame(rows, columns=["ids", "decoded"])
 
-    return ids(F.col(text))
+    return tokens(F.col(text))
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:

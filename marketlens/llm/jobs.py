@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import line_quality, toxicity
-from marketlens.llm.bpe import decode, encode
+from marketlens.llm.bpe import encode
 from marketlens.llm.common import read_table
 from marketlens.llm.decontamination import find_leaks
 from marketlens.llm.html_text import extract_text
@@ -65,12 +65,12 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = docs.select("doc_id", encode(docs, path).alias("ids"))
+    tokens = docs.select("doc_id", encode(docs, path).alias("t")).select("doc_id", "t.*")
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -28,13 +28,13 @@ def test_tokens_equal_the_tokenizer_library(spark, tokenizer_file):
     library = tokenizers.Tokenizer.from_file(tokenizer_file)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     for words in (0, 5, 1000):  # the lexicon's size must not show
-        tokens = docs.select("doc_id", encode(docs, tokenizer_file, lexicon_words=words).alias("ids"))
-        rows = tokens.select("doc_id", "ids", decode(F.col("ids"), tokenizer_file).alias("text")).collect()
+        tokens = docs.select("doc_id", encode(docs, tokenizer_file, lexicon_words=words).alias("t")).select("doc_id", "t.*")
+        rows = tokens.select("doc_id", "ids", "decoded", decode(F.col("ids"), tokenizer_file).alias("text")).collect()
         assert len(rows) == len(TEXTS)
         for r in rows:
             want = library.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids
             assert r.ids == want
-            assert r.text == library.decode(want, skip_special_tokens=False)
+            assert r.text == r.decoded == library.decode(want, skip_special_tokens=False)
 
 
 def test_decoded_tokens_read_as_words(tokenizer_file):
