@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.bpe import decode, encode
+from marketlens.llm.bpe import encode
 from marketlens.llm.common import read_table
 from marketlens.llm.decontamination import find_leaks
 from marketlens.llm.jobs import quality_model
@@ -26,7 +26,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose lines are good with a probability of 0.7 or more."""
+    """Documents whose lines are good with a probability of 0.7 or more; null and empty texts are judged as one empty line."""
     scored = docs.select(*COLUMNS, score_quality(F.col("text"), quality_model(spark, data_dir)).alias("score"))
     return scored.where("score >= 0.7").select(*COLUMNS)
 
@@ -53,11 +53,10 @@ def documents_without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with their token ids and the text that these decode to."""
+    """Documents with their token ids and the text that these decode to; a null or empty text has no ids and decodes to none."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokens = docs.select(*COLUMNS, encode(docs, path).alias("token_ids"))
-    decoded = tokens.withColumn("decoded", decode(F.col("token_ids"), path))
-    return decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    tokens = docs.select(*COLUMNS, encode(docs, path).alias("t"))
+    return tokens.select(*COLUMNS, F.col("t.ids").alias("token_ids"), "t.decoded", F.size("t.ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [
