@@ -35,8 +35,8 @@ LEAST_WEIGHT = 0.75
 # Texts of a bucket that one task compares with as many others.
 BLOCK = 256
 # A bucket is crowded if it has more pairs than this of a text outside its leader's class with any other. Texts there
-# first meet some of that class: so many in a turn, and in so many turns at most. Then all pairs left are compared.
-CROWDED, HOSTS, TURNS = 20_000, 6, 8
+# first meet some of that class, so many in a turn. Then all pairs left are compared.
+CROWDED, HOSTS = 20_000, 12
 SPREAD = 32
 CACHED_WORDS = 120_000
 TABLE_BITS = 14
@@ -214,8 +214,16 @@ def bucket_members(met: DataFrame, classes: DataFrame) -> DataFrame:
     return members.join(home, ["bucket", "band"]).withColumn("apart", F.col("class") != F.col("home")).transform(stored)
 
 
+def crowded_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with many pairs of a text outside the leader's class with any other."""
+    keys = ["bucket", "band"]
+    sizes = members.groupBy(*keys).agg(F.count_if("apart").alias("open"), F.count("*").alias("size"))
+    crowded = sizes.where(F.col("open") * F.col("size") > CROWDED).select(*keys)
+    return members.join(crowded, keys, "left_semi").select(*keys, "text", "class", "home", "apart")
+
+
 def pairs_with_hosts(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a, b`` for crowded buckets: each text that is apart with a few of its leader's class, others each turn.
+    """Pairs ``a, b`` of each text that is apart with a few of its leader's class, others each turn.
 
     In a large group of near copies most texts resemble many others but not each
     leader. A few more comparisons bring them into his class, and with it spare them
@@ -223,16 +231,26 @@ def pairs_with_hosts(members: DataFrame, turn: int) -> DataFrame:
     over many tasks.
     """
     keys = ["bucket", "band"]
-    crowded = members.groupBy(*keys).agg(F.count_if("apart").alias("open"), F.count("*").alias("size"))
-    crowded = crowded.where(F.col("open") * F.col("size") > CROWDED).select(*keys)
     order = Window.partitionBy(*keys).orderBy(F.xxhash64("text", F.lit(turn)), "text")
-    hosts = members.where("NOT apart").join(crowded, keys, "left_semi").withColumn("n", F.row_number().over(order)).where(F.col("n") <= HOSTS)
+    hosts = members.where("NOT apart").withColumn("n", F.row_number().over(order)).where(F.col("n") <= HOSTS)
     hosts = hosts.select(*keys, F.col("text").alias("host"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     guests = members.where("apart").select(*keys, "text", F.pmod(F.xxhash64("text"), F.lit(SPREAD)).cast("int").alias("part"))
     pairs = guests.join(hosts, [*keys, "part"])
     return pairs.select(F.least("text", "host").alias("a"), F.greatest("text", "host").alias("b")).distinct()
 
 
+def with_joined_classes(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` after the classes of the linked texts ``a, b`` of ``found`` have become one."""
+    classes = members.select("text", "class").distinct()
+    for side in "ab":
+        found = found.join(classes.withColumnsRenamed({"text": side, "class": f"{side}_class"}), side)
+    joined = link_classes(found.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
+    for column in ("class", "home"):
+        new = joined.select(F.col("text").alias(column), F.col("class").alias("new"))
+        members = members.join(new, column, "left").withColumn(column, F.coalesce("new", column)).drop("new")
+    return members.withColumn("apart", F.col("class") != F.col("home")).transform(stored)
+
+
 def remaining_pairs(members: DataFrame, reach: float) -> DataFrame:
     """Pairs ``a, b`` of texts that share a bucket but no class, and may be no further apart than ``reach``.
 
@@ -331,9 +349,16 @@ def linked_texts(docs: DataFrame, text: str, min_similarity: float, leaders: int
         found = bodies.join(chosen, (bodies["key"] == chosen["text"]) & (bodies["id"] == chosen["id"]))
         return found.select("text", "body").dropDuplicates(["text"])
 
+    known: list[DataFrame] = []
+
     def compare(pairs: DataFrame) -> DataFrame:
-        """``pairs`` of different texts ``a, b`` with their exact ``similarity``."""
-        body = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct()).transform(stored)
+        """``pairs`` of different texts ``a, b`` with their exact ``similarity``.
+
+        The first call has all texts that share a bucket; later ones find theirs among them.
+        """
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct()
+        body = (known[0].join(wanted, "text", "left_semi") if known else texts_of(wanted)).transform(stored)
+        known.append(body)
         bodies_of = {side: body.select(F.col("text").alias(side), F.col("body").alias(f"{side}_body")) for side in "ab"}
         compared = pairs.join(bodies_of["a"], "a").join(bodies_of["b"], "b")
         return compared.select("a", "b", similarity("a_body", "b_body").alias("similarity")).transform(stored)
@@ -351,12 +376,14 @@ def linked_texts(docs: DataFrame, text: str, min_similarity: float, leaders: int
         if left.isEmpty():
             break
     members = bucket_members(first, link_classes(links))
-    for turn in range(TURNS):
-        pairs = pairs_with_hosts(members, turn).transform(stored)
-        found = None if pairs.isEmpty() else compare(pairs).where(F.col("similarity") >= min_similarity).select("a", "b")
-        if found is None or found.isEmpty():
-            break
-        links = links.union(found)
+    crowd, turn = crowded_buckets(members).transform(stored), 0
+    apart, before = crowd.where("apart").count(), None
+    # As long as a turn brings in a tenth of the texts; strangers gain nothing from more hosts.
+    while apart and (before is None or apart <= 0.9 * before):
+        found = compare(pairs_with_hosts(crowd, turn)).where(F.col("similarity") >= min_similarity).select("a", "b")
+        links, crowd, turn = links.union(found), with_joined_classes(crowd, found), turn + 1
+        apart, before = crowd.where("apart").count(), apart
+    if turn:
         members = bucket_members(first, link_classes(links))
     pairs = remaining_pairs(members, 1 - min_similarity).transform(stored)
     if not pairs.isEmpty():
