@@ -6,7 +6,8 @@ poll. :func:`add_ranks` therefore checks group sizes first with one narrow
 aggregate. Groups above ``hot_rows`` are split into value ranges, each range is
 ranked in its own task, and a small table of per-range offsets turns the local
 ranks into exact group ranks. Groups below the threshold, which is every group
-at modest scale, use the plain window.
+at modest scale, use at modest scale, use the plain window. Rows of a NULL segment get no dense rank
+and are spread over all tasks either way.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ AUTO = "auto"
 # range per quarter of the threshold, between MIN_SPLITS and this.
 DEFAULT_SPLITS = 256
 MIN_SPLITS = 8
+# Parts that rows without a rank are dealt to.
+NULL_PARTS = 1024
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,18 @@ def _order(metric: str, ascending: bool) -> Column:
     return c.asc_nulls_last() if ascending else c.desc_nulls_last()
 
 
-def _window_rank(spec: RankSpec, extra_partition: Sequence[str] = ()) -> Column:
+def _spread_nulls(df: DataFrame, specs: Sequence[RankSpec], *values: str) -> list[Column]:
+    """Deals rows that get no dense rank to many tasks, since nothing needs them together.
+
+    These are the rows of a NULL segment and those where one of ``values`` is NULL.
+    """
+    if any(s.method != "dense" for s in specs):
+        return []
+    plain = [f.name for f in df.schema if isinstance(f.dataType, T.AtomicType)]
+    return [F.when(~all_not_null(*specs[0].partition, *values), F.pmod(F.xxhash64(*plain), F.lit(NULL_PARTS)))]
+
+
+def _window_rank(spec: RankSpec, extra_partition: Sequence[str | Column] = ()) -> Column:
     w = Window.partitionBy(*spec.partition, *extra_partition).orderBy(
         _order(spec.metric, spec.ascending),
         *[F.col(t).asc() if isinstance(t, str) else t for t in spec.tiebreak],
@@ -157,7 +171,7 @@ def _split_ranks(df: DataFrame, specs: Sequence[RankSpec], hot, splits: int) ->
     for i, s in enumerate(specs):
         bucket = f"_k{i}"
         out = out.withColumn(bucket, _bucket(s, F.col(f"_b{i}"), splits))
-        local = _window_rank(s, extra_partition=[bucket])
+        local = _window_rank(s, [bucket, *_spread_nulls(df, [s], s.metric)])
         count = (
             F.count_distinct(F.col(s.metric)) if s.method == "dense" else F.count(F.lit(1))
         )
@@ -208,7 +222,8 @@ def add_ranks(
         if hot:
             out = _split_ranks(out, group, hot, splits)
         else:
-            out = out.select("*", *[_mask(s, _window_rank(s)).alias(s.out) for s in group])
+            spread = _spread_nulls(out, group)
+            out = out.select("*", *[_mask(s, _window_rank(s, spread)).alias(s.out) for s in group])
     return out
 
 

@@ -351,37 +351,20 @@ def top_protocols_in_top_segments(ranks: DataFrame, top: DataFrame, k: int = 3)
     return kept.select(*TOP_PROTOCOL_COLUMNS).distinct()
 
 
-def master_table(ranked_rows: DataFrame, cat: DataFrame, native: DataFrame, chain: DataFrame,
-                 chain_caps: DataFrame) -> DataFrame:
+def master_table(ranked_rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Protocol-by-chain rows with protocol ranks, chain TVL and rank, and segment totals.
 
     ``ranked_rows`` are the exploded chain rows of ranked protocols, so each
-    carries the protocol ranks of its own input row without a join back. The
-    four total tables hold one row per segment and poll; matching on
-    ``(segment, ingestion_time)`` gives NULL when the segment is NULL or
-    unmatched.
+    carries the protocol ranks of its own input row without a join back.
+    ``totals`` comes from :func:`all_segment_totals`, one row per segment and poll;
+    a NULL or unmatched segment has NULL totals.
     """
     out = ranked_rows.withColumnsRenamed({"chains": "chain", "rank": "rank_tvl_chain_specific"})
-    out = out.join(
-        cat.select("category", "ingestion_time", F.col("mcap").alias("category_agg_mcap"),
-                   F.col("native_tvl").alias("category_agg_tvl")),
-        ["category", "ingestion_time"], "left",
-    )
-    out = out.join(
-        native.select("native_chain", "ingestion_time", F.col("mcap").alias("native_chain_agg_mcap"),
-                      F.col("native_tvl").alias("native_chain_agg_tvl")),
-        ["native_chain", "ingestion_time"], "left",
-    )
-    out = out.join(
-        chain.select(F.col("chains").alias("chain"), "ingestion_time",
-                     F.col("tvl_chain_specific").alias("chain_specific_agg_tvl")),
-        ["chain", "ingestion_time"], "left",
-    )
-    out = out.join(
-        chain_caps.select(F.col("chains").alias("chain"), "ingestion_time",
-                          F.col("mcap").alias("chain_specific_agg_mcap")),
-        ["chain", "ingestion_time"], "left",
-    )
+    for kind, name in (("category", "category_agg"), ("native_chain", "native_chain_agg"), ("chain", "chain_specific_agg")):
+        own = totals.where(F.col("segment_type") == kind).select(
+            F.col("segment").alias(kind), "ingestion_time", F.col("mcap").alias(f"{name}_mcap"), F.col("tvl").alias(f"{name}_tvl")
+        )
+        out = out.join(own, [kind, "ingestion_time"], "left")
     cols = [f.name for f in schemas.PROTOCOL_DATA.fields] + [
         "chain", "tvl_chain_specific", "rank_tvl_chain_specific", "category_agg_mcap", "category_agg_tvl",
         "native_chain_agg_mcap", "native_chain_agg_tvl", "chain_specific_agg_tvl", "chain_specific_agg_mcap",

@@ -117,8 +117,11 @@ def protocol_history_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
     the response's message) and the count of rows whose ratio is undefined.
     """
     tvl_docs = landed(spark, data_dir, "tvl_documents")
-    enriched = history.enrich_with_history(latest_poll(polls(spark, data_dir)), tvl_docs)
     folder = work_dir(spark, "protocol_history_export", data_dir)
+    found = history.enrich_with_history(latest_poll(polls(spark, data_dir)), tvl_docs)
+    # Parsed and joined once; both exports, the count and the caller read it back.
+    found.write.mode("overwrite").parquet(f"{folder}/enriched")
+    enriched = spark.read.schema(found.schema).parquet(f"{folder}/enriched")
     export_csv_json(enriched, folder)
     history.unresolved_slugs(tvl_docs).write.mode("overwrite").parquet(f"{folder}/missing_history")
     enriched.agg(F.count_if(F.col("mcap_tvl").isNull()).alias("undefined_ratio_rows")).write.mode(

@@ -416,18 +416,18 @@ LEFT JOIN cmc ON cmc.chain = r.chain AND cmc.ingestion_time = r.ingestion_time
 
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Protocol-by-chain master table: protocol ranks, chain TVL and rank, and segment totals."""
-    base = cleaned(spark, data_dir)
-    ranked = ranking.rank_protocols(base, stats_source=rank_stats_source(spark, data_dir))
+    """Protocol-by-chain master table: protocol ranks, chain TVL and rank, and segment totals.
+
+    All totals come from one narrow pass, stored as ``segment_totals``: what is
+    joined to the protocol rows is a small table of known size.
+    """
+    tables = store(spark, data_dir)
+    tables.replace_whole(segments.all_segment_totals(cleaned_deliveries(spark, data_dir)), "segment_totals")
+    totals = spark.read.parquet(tables.path("segment_totals"))
+    ranked = ranking.rank_protocols(cleaned(spark, data_dir), stats_source=rank_stats_source(spark, data_dir))
     chain_rows = ops.explode_chains(ranked)
     chain_ranked = ranking.add_ranks(chain_rows, [ops.chain_rank_spec()], stats_source=chain_stats_source(spark, data_dir))
-    cat = segments.category_agg(base)
-    native = segments.native_chain_agg(base)
-    chain_totals = segments.chain_specific_agg(
-        ops.explode_chains(base.select("id", "chains", "chainTvls", "ingestion_time"), keep=["id", "ingestion_time"])
-    )
-    caps = segments.chain_mcap(polls(spark, data_dir))
-    return segments.master_table(chain_ranked, cat, native, chain_totals, caps)
+    return segments.master_table(chain_ranked, totals)
 
 
 TOP_SEGMENTS_BODY = """

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from marketlens.operators import ranking
 from marketlens.plans import coins, history, market, prices, protocols, returns
 
 
@@ -22,6 +26,21 @@ def test_leaderboard_windows_share_exchanges(spark, tiny_dir):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize("hot_rows", [None, 100])
+def test_rows_without_a_segment_or_value_are_spread(spark, hot_rows):
+    """A large NULL group, NULL metrics of a hot group and one repeated value: no ranks lost, no task with all NULLs."""
+    rows = [(1, None, float(k)) for k in range(2000)] + [(1, "hot", None if k % 2 else 7.0) for k in range(2000)] + [(1, "hot", 9.0)]
+    df = spark.createDataFrame(rows, "t int, seg string, v double").withColumn("n", F.monotonically_increasing_id())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ranked = ranking.add_ranks(df, [ranking.RankSpec("r", ("t", "seg"), "v")], hot_rows=hot_rows)
+        got = ranked.select("seg", "v", "r", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert Counter((r.seg, r.v, r.r) for r in got if r.r) == {("hot", 7.0, 2): 1000, ("hot", 9.0, 1): 1}
+    assert len({r.task for r in got if r.seg is None}) > 4 and len(got) == 4001
+
+
 def test_market_source_filter_is_pushed_to_the_scan(spark, tiny_dir):
     plan = _plan(market.market_cap_share(spark, tiny_dir))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
