@@ -403,13 +403,14 @@ def scan_project_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_category_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category statistics lists as they come, one row per listed category per fetch."""
-    return docs.scan_category_catalog(_docs(spark, data_dir, "categories"))
+    """The coin category catalog and the category statistics lists as they come, one row per element."""
+    catalog = landed(spark, data_dir, "catalog_documents")
+    return docs.scan_category_catalog(catalog.where(F.col("source").isin("category_list", "category_stats")))
 
 
 def scan_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global documents as a table: per document, one row per inner key, one column per outer key."""
-    return docs.scan_market_overview(_docs(spark, data_dir, "global"))
+    """Market overviews as a table: per response one row per measure, one column per sector."""
+    return docs.scan_market_overview(landed(spark, data_dir, "catalog_documents").where(F.col("source") == "market_overview"))
 
 
 def global_csv_log(spark: SparkSession, data_dir: str) -> DataFrame:

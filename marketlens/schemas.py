@@ -56,6 +56,7 @@ LANDED = {
     "price_points": PRICE_POINTS,
     "coin_markets": COIN_MARKETS,
     "market_documents": MARKET_DOCUMENTS,
+    "catalog_documents": MARKET_DOCUMENTS,
 }
 
 # ---------------------------------------------------------------- JSON payloads
@@ -88,6 +89,12 @@ CATEGORY_ITEM = struct(
 )
 CATEGORIES_PAYLOAD = struct(("data", T.ArrayType(CATEGORY_ITEM)))
 
+# Category lists name a category by ``category_id``, statistics by ``id``.
+CATALOG_ITEM = struct(
+    ("category_id", S), ("id", S), ("name", S), ("market_cap", S), ("market_cap_change_24h", S), ("volume_24h", S), ("updated_at", S),
+)
+OVERVIEW_PAYLOAD = T.MapType(S, TEXT_MAP)
+
 CHART_POINT = struct(("date", S), ("totalLiquidityUSD", S))
 CHART_PAYLOAD = T.ArrayType(CHART_POINT)
 

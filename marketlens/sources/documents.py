@@ -9,6 +9,8 @@ failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -188,41 +190,37 @@ def scan_project_sectors(documents: DataFrame) -> DataFrame:
 
 
 def scan_category_catalog(documents: DataFrame) -> DataFrame:
-    """The category statistics lists as they come: every element of every list, keyed by fetch."""
-    ok = documents.where(is_valid_object()).withColumn(
-        "items", F.from_json("payload", schemas.CATEGORIES_PAYLOAD)
-    )
-    return ok.select("doc_id", "fetched_at", F.posexplode("items.data").alias("position", "item")).select(
-        "doc_id", "fetched_at", (F.col("position") + 1).alias("position"), "item.*"
+    """Category lists and category statistics as they come: one row per element, in the order of its response.
+
+    ``documents`` are responses of either kind, told apart by ``source``. Lists name
+    categories only, so their figures are NULL; a category may be listed without
+    statistics, and elements repeated within a response stay. Invalid JSON gives no rows.
+    """
+    items = F.from_json("payload", T.ArrayType(schemas.CATALOG_ITEM))
+    rows = documents.where(is_valid_array()).select("source", "doc_id", "fetched_at", F.posexplode(items).alias("position", "item"))
+    return rows.select(
+        "source", "doc_id", "fetched_at", (F.col("position") + 1).alias("position"),
+        F.coalesce("item.category_id", "item.id").alias("category_id"), "item.name",
+        *[text_to_double(f"item.{c}").alias(c) for c in ("market_cap", "market_cap_change_24h", "volume_24h")],
+        F.col("item.updated_at").try_cast("timestamp").alias("updated_at"),
     )
 
 
-def scan_market_overview(documents: DataFrame) -> DataFrame:
-    """Nested global documents as a table: outer keys become columns, inner keys rows.
+SECTORS = ("All", "Lending", "Dexes", "Derivatives", "Payments", "Assets")
+
 
-    The ``data`` object holds two keyed objects, ``total_market_cap`` (by
-    currency) and ``market_cap_percentage`` (by coin symbol). One row per
-    document and inner key, with one column per outer key.
+def scan_market_overview(documents: DataFrame, sectors: Sequence[str] = SECTORS) -> DataFrame:
+    """Nested market overviews as a table: one column per sector, one row per response and measure.
+
+    A response maps each sector to its measures. A measure has a row if any sector has
+    it; where a sector or its value is missing, the cell is NULL. Each response is
+    turned by itself, without a shuffle.
     """
-    parsed = documents.where(is_valid_object()).withColumn(
-        "doc", F.from_json("payload", schemas.GLOBAL_PAYLOAD)
-    )
-    long = parsed.select(
-        "doc_id",
-        "fetched_at",
-        F.explode(
-            F.array(
-                F.struct(F.lit("total_market_cap").alias("outer"), F.col("doc.data.total_market_cap").alias("m")),
-                F.struct(F.lit("market_cap_percentage").alias("outer"), F.col("doc.data.market_cap_percentage").alias("m")),
-            )
-        ).alias("o"),
-    ).select("doc_id", "fetched_at", "o.outer", F.explode("o.m").alias("key", "value"))
-    return long.groupBy("doc_id", "fetched_at", "key").agg(
-        *[
-            F.max(F.when(F.col("outer") == name, text_to_double("value"))).alias(name)
-            for name in ("total_market_cap", "market_cap_percentage")
-        ]
-    )
+    parsed = documents.where(is_valid_object()).select("doc_id", "fetched_at", F.from_json("payload", schemas.OVERVIEW_PAYLOAD).alias("m"))
+    measures = F.array_distinct(F.flatten(F.transform(F.map_values("m"), lambda sector: F.coalesce(F.map_keys(sector), F.array().cast("array<string>")))))
+    rows = parsed.select("doc_id", "fetched_at", "m", F.explode(measures).alias("measure"))
+    cells = [text_to_double(F.try_element_at(F.try_element_at("m", F.lit(s)), F.col("measure"))).alias(s) for s in sectors]
+    return rows.select("doc_id", "fetched_at", "measure", *cells)
 
 
 # ------------------------------------------------------------- validation

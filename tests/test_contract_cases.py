@@ -8,9 +8,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.operators.timeseries import benchmark_correlation, coin_price_returns
+from marketlens.operators.timeseries import benchmark_correlation, category_mcap_grid, coin_price_returns
 from marketlens.sinks.tables import TableStore, export_csv_json, read_exported_csv
-from marketlens.sources.documents import is_valid_array, is_valid_json, is_valid_object, payload_problems
+from marketlens.sources.documents import (
+    is_valid_array,
+    is_valid_json,
+    is_valid_object,
+    payload_problems,
+    scan_category_catalog,
+    scan_market_overview,
+)
 from marketlens.sources.landed import read_landed
 from marketlens.streaming.history import price_store, run_price_stream
 from marketlens.streaming.protocols import process_charts
@@ -120,3 +127,30 @@ def test_loading_one_fetch_keeps_the_day_s_other_fetches(spark, tmp_path):
             row = spark.createDataFrame([tuple(at if f.name == column else None for f in schema)], schema)
             store.replace_snapshots(row, table)
         assert sorted(r[0].hour for r in store.read(table).select(column).collect()) == [6, 12]
+
+
+def test_catalog_and_overview_by_hand(spark):
+    """Made-up responses: a list, statistics, an overview with gaps, and one cut off."""
+    at = datetime(2025, 1, 2, tzinfo=timezone.utc)
+    stats = [{"id": "dex ", "name": "Dex ", "market_cap": None, "volume_24h": 2.5, "updated_at": "2025-01-01T00:00:01.5Z"}] * 2
+    overview = {"All": {"locked_usd": 5, "volume_usd": 7.5}, "Dexes": {"locked_usd": 3, "change_1d": None}, "New": {"locked_usd": 1}}
+    payloads = [("category_list", json.dumps([{"category_id": "l1", "name": "Layer 1"}])), ("category_stats", json.dumps(stats)),
+                ("market_overview", json.dumps(overview)), ("market_overview", '{"All": {"locked_usd"')]
+    rows = spark.createDataFrame([(k, s, at, p) for k, (s, p) in enumerate(payloads)], schemas.LANDED["catalog_documents"])
+    catalog = scan_category_catalog(rows.where("source <> 'market_overview'")).orderBy("doc_id", "position").collect()
+    assert [(r.source, r.position, r.category_id, r.name, r.market_cap, r.volume_24h) for r in catalog] == [
+        ("category_list", 1, "l1", "Layer 1", None, None), ("category_stats", 1, "dex ", "Dex ", None, 2.5), ("category_stats", 2, "dex ", "Dex ", None, 2.5),
+    ]
+    assert [r.updated_at and r.updated_at.microsecond for r in catalog] == [None, 500000, 500000]
+    table = scan_market_overview(rows.where("source = 'market_overview'"), ["All", "Dexes", "Payments"])
+    assert sorted(tuple(r)[2:] for r in table.collect()) == [
+        ("change_1d", None, None, None), ("locked_usd", 5.0, 3.0, None), ("volume_usd", 7.5, None, None),
+    ]
+
+
+def test_category_grid_by_hand(spark):
+    days = [datetime(2025, 1, d, h, tzinfo=timezone.utc) for d, h in ((1, 1), (1, 9), (2, 1))]
+    rows = [("Dex", days[0], 1.0, 0.0), ("Dex", days[1], 2.0, 0.0), ("Lend", days[1], 5.0, 0.0), ("Dex", days[2], 3.0, 0.0)]
+    grid = category_mcap_grid(spark.createDataFrame(rows, schemas.CATEGORY_AGG))
+    assert grid.columns == ["date", "Dex", "Lend"]
+    assert [tuple(r) for r in grid.collect()] == [(date(2025, 1, 1), 2.0, 5.0), (date(2025, 1, 2), 3.0, None)]
