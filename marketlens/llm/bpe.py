@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import limit_batches, shared_file_system, text_groups
 from marketlens.session import checkpointed, work_root
 
-# A worker forgets the words it has seen beyond this number (about 100 bytes each).
-CACHED_WORDS = 120_000
+# A worker forgets the words it has seen beyond this number (about 400 bytes each).
+CACHED_WORDS = 250_000
 
 
 def byte_symbols() -> list[str]:
