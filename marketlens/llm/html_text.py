@@ -49,73 +49,117 @@ AWAY = re.compile(
     r"cookie\w*|consent|notice|alert|popup|modal|breadcrumbs?|share|social|related|recommended|newsletter|subscribe|signup|login|"
     r"search|comments?|commentlist|respond|discussion|replies|disqus|pagination|toolbar|widget)(?=$|[\W_])", re.I)
 TOWARD = re.compile(r"(?:^|[\W_])(?:article\w*|content|main|post|entry|story|text|body)(?=$|[\W_])", re.I)
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# What isn't text: comments, declarations, end tags without a name, and the beginning of a tag.
+MARKUP = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|</(?![a-zA-Z])[^>]*>?|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+# A quote opens a value only after an equals sign, and only if it is closed again.
+ATTRIBUTE = r"(=?[^\s/>=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?+"
+ATTRIBUTES = re.compile(rf"(?:[\s/]++|{ATTRIBUTE}|=)*+")
+ATTRIBUTE = re.compile(ATTRIBUTE)
 SPACE = re.compile(r"\s+")
+# Attributes that name a part of the page, and those that label training pages.
+NAMES = {"class", "id", "role"}
+LABELS = {"data-main": True, "data-rest": False}
 
 
 @dataclass(slots=True)
 class Node:
-    """A block element, or (without a tag) a run of text directly in one."""
+    """A block element, or (without a tag) a run of text directly in one.
+
+    ``main`` is the label of a training page's element; without one it has its parent's.
+    """
 
     tag: str
     parent: int
     names: str = ""
-    main: bool = False
+    main: bool | None = None
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
 
+class OpenElements:
+    """The elements that are open at a place of the page, found by tag without a search."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = ["html"]
+        self.nodes: list[int] = [0]
+        self.blocks: list[int] = [0]
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, tag: str, node: int) -> None:
+        self.places.setdefault(tag, []).append(len(self.tags))
+        if tag not in INLINE:
+            self.blocks.append(len(self.tags))
+        self.tags.append(tag)
+        self.nodes.append(node)
+
+    def pop(self) -> str:
+        tag = self.tags.pop()
+        self.nodes.pop()
+        self.places[tag].pop()
+        if tag not in INLINE:
+            self.blocks.pop()
+        return tag
+
+    def last(self, *tags: str) -> int:
+        """Depth of the innermost open element of these kinds, 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+
 def parse(page: str) -> list[Node]:
     """The page's block elements and text runs, parents first and in page order.
 
     Markup needn't be well formed: a missing end tag is supplied where the next
-    tag implies it, and an end tag without a start is ignored.
+    tag implies it, and an end tag without a start is ignored. A tag that the
+    page's end cuts off is no text. The time is linear in the page's length.
     """
     nodes = [Node("html", -1)]
-    stack: list[tuple[str, int]] = [("html", 0)]
+    stack = OpenElements()
     hidden = links = 0
     run = -1
 
     def add_text(raw: str) -> None:
         nonlocal run
-        if hidden and stack[-1][0] == "head" and raw.strip():
-            close(len(stack) - 1)
+        if hidden and stack.tags[-1] == "head" and raw.strip():
+            close(len(stack.tags) - 1)
         if hidden or not raw:
             return
         if run < 0:
             if not raw.strip():
                 return
             run = len(nodes)
-            nodes.append(Node("", stack[-1][1]))
+            nodes.append(Node("", stack.nodes[-1]))
         nodes[run].text.append(raw)
         nodes[run].linked += len(raw) if links else 0
 
     def close(depth: int) -> None:
         nonlocal hidden, links, run
-        while len(stack) > depth:
-            tag, _ = stack.pop()
+        while len(stack.tags) > depth:
+            tag = stack.pop()
             hidden -= tag in HIDDEN
             links -= tag == "a"
             if tag not in INLINE:
                 run = -1
 
     at = 0
-    while (m := TOKEN.search(page, at)) is not None:
+    while (m := MARKUP.search(page, at)) is not None:
         add_text(page[at : m.start()])
         at = m.end()
         if m[2] is None:
             continue
+        attributes = ATTRIBUTES.match(page, at)[0]
+        at += len(attributes) + 1
+        if at > len(page):
+            break
         tag = m[2].lower()
         if m[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth and not (tag in INLINE and any(t not in INLINE for t, _ in stack[depth:])):
+            depth = stack.last(tag)
+            if depth and not (tag in INLINE and depth < stack.blocks[-1]):
                 close(depth)
             elif tag not in INLINE:
                 run = -1
             continue
-        if hidden and tag not in HEAD and (tag == "body" or stack[-1][0] == "head"):
-            close(next((k for k in range(1, len(stack)) if stack[k][0] == "head"), len(stack)))
+        if hidden and tag not in HEAD and (tag == "body" or stack.tags[-1] == "head"):
+            close(stack.places["head"][0] if stack.last("head") else len(stack.tags))
         if tag == "br":
             add_text(" ")
         if tag in VOID:
@@ -125,23 +169,21 @@ def parse(page: str) -> list[Node]:
             continue
         if tag not in INLINE:
             run = -1
-            last = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] not in INLINE), 0)
-            if stack[last][0] == "p" or stack[last][0] in HEADINGS and tag in HEADINGS:
-                close(last)
+            block = stack.blocks[-1]
+            if stack.tags[block] == "p" or stack.tags[block] in HEADINGS and tag in HEADINGS:
+                close(block)
             if tag in ENDS:
                 ended, scope = ENDS[tag]
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k][0] in scope:
-                        break
-                    if stack[k][0] in ended:
-                        close(k)
-                        break
-        place = stack[-1][1]
+                if (depth := stack.last(*ended)) > stack.last(*scope):
+                    close(depth)
+        place = stack.nodes[-1]
         if tag not in INLINE and not hidden:
-            names = " ".join(a or b or c for a, b, c in NAMED.findall(m[3])) if m[3] else ""
-            nodes.append(Node(tag, place, names, "data-main" in m[3]))
+            found = ATTRIBUTE.findall(attributes)
+            names = " ".join(a or b or c for name, a, b, c in found if name.lower() in NAMES)
+            labels = [LABELS[name] for name, *_ in found if name in LABELS]
+            nodes.append(Node(tag, place, names, labels[0] if labels else None))
             place = len(nodes) - 1
-        stack.append((tag, place))
+        stack.push(tag, place)
         hidden += tag in HIDDEN
         links += tag == "a"
         if tag in RAW:
@@ -154,13 +196,28 @@ def parse(page: str) -> list[Node]:
     return nodes
 
 
-TRAITS = len(TAGS) + 9
+def labels_of(nodes: list[Node]) -> np.ndarray:
+    """1 for each node of a training page that is content, 0 for the others."""
+    label = np.zeros(len(nodes), dtype=int)
+    for k, n in enumerate(nodes):
+        label[k] = n.main if n.main is not None else n.parent >= 0 and label[n.parent]
+    return label
+
+
+TRAITS = len(TAGS) + 10
 
 
 def traits(nodes: list[Node]) -> np.ndarray:
-    """One row of traits per node: its tag, what its names say, and for text its length, links and sentences."""
+    """One row of traits per node: its tag, what its names say, and for text its length, links and sentences.
+
+    Its share of all the page's text counts as well: what stands alone on a page is its content.
+    """
     out = np.zeros((len(nodes), TRAITS))
     k = len(TAGS)
+    size = [len(n.text[0]) if n.text else 0 for n in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        size[nodes[i].parent] += size[i]
+    out[:, k + 9] = np.array(size) / max(size[0], 1)
     for row, n in zip(out, nodes):
         row[k] = 1.0
         if n.text:
@@ -219,11 +276,12 @@ class TreeModel:
         return content, joint
 
 
-def labelled_pages(copies: int = 6, seed: int = 7) -> list[str]:
+def labelled_pages(copies: int = 3, seed: int = 7) -> list[str]:
     """Training pages: the package's labelled layouts, filled with made-up text of varying length.
 
-    In the layouts ``data-main`` marks the element that holds the main text, and
-    S, M, L and T stand for a short, middling or long text and a title.
+    In the layouts ``data-main`` marks the element that holds the main text,
+    ``data-rest`` a part of it that doesn't belong there, and S, M, L and T stand
+    for a short, middling or long text and a title.
     """
     rng = random.Random(seed)
     lengths = {"S": (1, 4), "M": (6, 25), "L": (30, 120), "T": (2, 9)}
@@ -237,14 +295,12 @@ def labelled_pages(copies: int = 6, seed: int = 7) -> list[str]:
     return [re.sub(r"(?<=[>])[SMLT](?=[<])", fill, layout) for layout in layouts for _ in range(copies)]
 
 
-def train(pages: list[str], steps: int = 250, rate: float = 0.15, penalty: float = 0.01) -> TreeModel:
+def train(pages: list[str], steps: int = 250, rate: float = 0.15, penalty: float = 0.002) -> TreeModel:
     """Fit weights and potentials to labelled pages by following the gradient of their likelihood (Adam)."""
     data = []
     for page in pages:
         nodes = parse(page)
-        label = np.zeros(len(nodes), dtype=int)
-        for k, n in enumerate(nodes):
-            label[k] = n.main or (n.parent >= 0 and label[n.parent])
+        label = labels_of(nodes)
         kinds = np.array([bool(n.text) for n in nodes], dtype=int)
         data.append((nodes, traits(nodes), label, kinds))
     model = TreeModel(np.zeros(TRAITS), np.zeros((2, 2, 2)))
@@ -280,7 +336,7 @@ def extract_text(html_column: Column, threshold: float = 0.5, training_pages: li
     Blocks are joined by a line end, white space inside a block is one space,
     and character references are decoded. A null or empty page, and one without
     content, give an empty text. The model is trained first, on
-    ``training_pages`` (labelled with ``data-main``) or the package's own.
+    ``training_pages`` (labelled with ``data-main`` and ``data-rest``) or the package's own.
     """
     model = train(training_pages or labelled_pages())
     parts = (model.weights, model.edges)

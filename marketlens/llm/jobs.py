@@ -23,7 +23,7 @@ from marketlens.llm.line_rules import clean_lines
 from marketlens.llm.near_duplicates import near_duplicate_classes
 from marketlens.llm.token_counts import count_tokens
 from marketlens.llm.url_filter import UrlRule, filter_urls
-from marketlens.llm.warc import archive, page_records
+from marketlens.llm.warc import archive, page_records, stored_records
 
 URL_RULES = (
     UrlRule("block", "net"),
@@ -87,9 +87,9 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every page in WARC files, then report each record as the archive holds it."""
+    """Store every page in WARC files, then report each record as the archive gives it back."""
     pages = read_table(spark, data_dir, "pages")
-    stored = spark.read.format("warc").load(archive(page_records(pages)))
+    stored = stored_records(spark, archive(page_records(pages)))
     id_type = pages.schema["page_id"].dataType
     return stored.select(
         F.col("record_id").cast(id_type).alias("page_id"),

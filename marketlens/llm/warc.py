@@ -231,3 +231,19 @@ def archive(records: DataFrame, folder: str | None = None) -> str:
     folder = folder or f"{work_root(spark)}/warc/{uuid.uuid4().hex}"
     records.write.format("warc").mode("append").save(folder)
     return folder
+
+
+def stored_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of an archive, with length and digest of its full payload; the payload itself is left out.
+
+    Both come from the payload as it was read back, so a damaged one shows. A
+    revisit has none: its headers tell those of the response it refers to, and
+    the reader skips all other records on the way.
+    """
+    register(spark)
+    columns = ("record_id", "record_type", "target_uri", "payload_bytes", "payload_digest", "refers_to")
+    archived = spark.read.format("warc")
+    whole = archived.load(folder).where("record_type = 'response'")
+    whole = whole.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)})
+    headers = archived.schema(SCHEMA.removesuffix(", payload binary")).load(folder).where("record_type = 'revisit'")
+    return whole.select(*columns).union(headers.select(*columns))

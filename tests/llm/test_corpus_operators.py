@@ -18,7 +18,7 @@ from marketlens.llm.near_duplicates import (
     shingle_weights,
     weighted_jaccard,
 )
-from marketlens.llm.warc import archive, page_records
+from marketlens.llm.warc import archive, page_records, stored_records
 
 
 def words(rng: random.Random, n: int) -> list[str]:
@@ -160,3 +160,14 @@ def test_archives_give_back_every_page(spark):
         assert bytes(r.payload) == (b"" if revisit else body)
     assert stored.where(F.col("record_type") == "revisit").count() == 2
     assert stored.where("payload_digest IN ('x') AND record_type = 'response'").count() == 0
+    reported = {int(r.record_id): r for r in stored_records(spark, folder).collect()}
+    assert {k: (r.payload_bytes, r.payload_digest, r.refers_to) for k, r in reported.items()} == {
+        k: (r.payload_bytes, r.payload_digest, r.refers_to) for k, r in got.items()
+    }
+
+
+def test_a_damaged_payload_shows(spark):
+    page = spark.createDataFrame([(1, "u", "<p>as it was</p>")], "page_id long, url string, html string")
+    changed = page_records(page).withColumn("payload", F.encode(F.lit("<p>damaged</p>"), "UTF-8"))  # made up for this test
+    r = stored_records(spark, archive(changed)).first()
+    assert (r.payload_bytes, r.payload_digest) == (14, hashlib.sha256(b"<p>damaged</p>").hexdigest())

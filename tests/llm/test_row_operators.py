@@ -1,8 +1,11 @@
 """Operators that judge or change each row alone."""
 
+import itertools
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,16 +117,20 @@ def test_url_verdicts(spark, url, host, path, rule, verdict):
     assert (r.host, r.path, r.rule, r.verdict) == (host, path, rule, verdict)
 
 
-def test_page_text_leaves_out_everything_but_the_article():
-    model = html_text.train(html_text.labelled_pages())
+@pytest.fixture(scope="module")
+def page_model():
+    return html_text.train(html_text.labelled_pages())
+
+
+def test_page_text_leaves_out_everything_but_the_article(page_model):
     page = """<html><head><title>t</title><script>var a = "<p>no</p>";</script></head><body>
       <nav><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></nav><div class="cookie-notice">We use cookies.</div>
       <article><h1>Caf&eacute; &amp; bar</h1><p>First   <b>bold</b>
       words of the story, told at some length so that it reads like one.<p>Second paragraph &#169; here.</article>
       <section id="comments"><p>I disagree with all of this, and strongly so.</p></section><footer>Imprint</footer></body>"""
     want = "Café & bar\nFirst bold words of the story, told at some length so that it reads like one.\nSecond paragraph © here."
-    assert html_text.main_text(model, page) == want
-    assert html_text.main_text(model, "") == ""
+    assert html_text.main_text(page_model, page) == want
+    assert html_text.main_text(page_model, "") == ""
 
 
 @pytest.mark.parametrize(
@@ -145,15 +152,56 @@ def test_page_model_generalizes_to_pages_filled_anew():
     right = total = 0
     for page in html_text.labelled_pages(copies=3, seed=2):
         nodes = html_text.parse(page)
-        main = []
-        for n in nodes:
-            main.append(n.main or (n.parent >= 0 and main[n.parent]))
+        main = html_text.labels_of(nodes)
         found = html_text.main_text(model, page)
         total += 1
         right += found == "\n".join(n.text[0] for n, m in zip(nodes, main) if n.text and m)
     assert right / total > 0.85
 
 
+STORY, MORE = "First words of the story, told at some length.", "Second part of it."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><nav><a href=x>Home</a></nav><p>{STORY}</p><aside>See this, too.</aside><p>{MORE}</p><footer>Printed by us.</footer></article>",
+        f"<article><p>{STORY}</p><div class='ad'>Buy now, it is cheap.</div><form><p>Sign up here.</p></form><p>{MORE}</p></article>",
+        f"<article><p>{STORY}</p><p>{MORE}</p><div class='comments'><p>I disagree with all of it.</p></div></article>",
+        f"<div>{STORY}</div><div>{MORE}</div>",
+        f"<article><p title=it's>{STORY}</p><p>{MORE}</p></article>",
+        f'<article class="a""><p>{STORY}</p><p>{MORE}</p></article><footer>Printed by us.</footer>',
+        f"<article><!--><p>{STORY}</p></><p data-x='>' class = \"p\">{MORE}</p></article><!-- <p>No.</p> --!><p class='cut off",
+    ],
+)
+def test_main_text_of_unusual_pages(page_model, page):
+    """Made-up pages: unwanted parts inside the article, plain blocks, and markup with stray quotes."""
+    assert html_text.main_text(page_model, f"<html><body>{page}</body></html>") == f"{STORY}\n{MORE}"
+
+
+def test_malformed_pages_take_linear_time():
+    pages = ["<div>{}", "<div></span>", "<p title=\"x>", "<p a='x ", "<p ", "<!--", "</", "<b></i><div>", "<p a  ="]
+    began = time.process_time()
+    for page in pages:
+        html_text.parse(page * 20_000)
+    html_text.parse("<i><div>" + "<b>" * 20_000 + "</i>" * 20_000)
+    html_text.parse("<div>" * 20_000 + "</span>" * 20_000)
+    assert time.process_time() - began < 10
+
+
+def test_tree_marginals_equal_enumeration():
+    nodes = html_text.parse("<article>One.<p>Two</p><div><ul><li>Three</ul></div></article><nav>Four")
+    rng = np.random.default_rng(4)
+    rows, n = html_text.traits(nodes), len(nodes)
+    model = html_text.TreeModel(rng.normal(size=rows.shape[1]), rng.normal(size=(2, 2, 2)))
+    labels = np.array(list(itertools.product((0, 1), repeat=n)))
+    score = labels @ (rows @ model.weights)
+    for k in range(1, n):
+        score += model.edges[int(bool(nodes[k].text))][labels[:, nodes[k].parent], labels[:, k]]
+    chance = np.exp(score) / np.exp(score).sum()
+    assert np.allclose(model.marginals(nodes, rows)[0], chance @ labels)
+
+
 def labelled(spark, data_dir, label, parts, fold):
     import zlib
 
