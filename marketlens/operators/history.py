@@ -8,7 +8,7 @@ whether the responses come in one batch or many.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +90,31 @@ def tvl_reconciliation(cleaned: DataFrame, points: DataFrame) -> DataFrame:
     return both.withColumn("gap", safe_ratio("polled_tvl", "history_tvl") - 1)
 
 
+def tvl_drawdowns(points: DataFrame) -> DataFrame:
+    """The deepest fall of each slug's TVL from an earlier peak, and when it was made good.
+
+    ``points`` are history points as scanned; of repeated requests the latest counts.
+    A fall is measured from the largest value so far, which has to be above 0. Of equal
+    falls the earliest is told. ``recovered_ts`` is NULL while the peak isn't reached
+    again, and for a slug that never fell.
+    """
+    latest = F.max(F.struct("fetched_at", "totalLiquidityUSD"))["totalLiquidityUSD"]
+    known = points.groupBy("slug", "ts").agg(latest.alias("tvl")).where("tvl IS NOT NULL")
+    so_far = Window.partitionBy("slug").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max(F.struct("tvl", (-F.unix_micros("ts")).alias("age"))).over(so_far)
+    known = known.withColumn("peak", peak)
+    fall = F.when(F.col("peak.tvl") > 0, F.struct((F.col("tvl") / F.col("peak.tvl") - 1).alias("drawdown"), "ts", "tvl", "peak"))
+    known = known.withColumn("trough", F.min(fall).over(Window.partitionBy("slug")))
+    regained = (F.col("trough.drawdown") < 0) & (F.col("ts") > F.col("trough.ts")) & (F.col("tvl") >= F.col("trough.peak.tvl"))
+    per_slug = known.where("trough IS NOT NULL").groupBy("slug").agg(
+        F.first("trough").alias("t"), F.min(F.when(regained, F.col("ts"))).alias("recovered_ts")
+    )
+    return per_slug.select(
+        "slug", F.timestamp_micros(-F.col("t.peak.age")).alias("peak_ts"), F.col("t.peak.tvl").alias("peak_tvl"),
+        F.col("t.ts").alias("trough_ts"), F.col("t.tvl").alias("trough_tvl"), "t.drawdown", "recovered_ts",
+    )
+
+
 def snapshot_changes(before: DataFrame, after: DataFrame, time_col: str = "ingestion_time") -> DataFrame:
     """How two versions of a table differ per snapshot: ``rows_before, rows_after, added, removed``.
 

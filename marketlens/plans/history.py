@@ -70,6 +70,21 @@ def tvl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.tvl_reconciliation(cleaned_deliveries(spark, data_dir), points)
 
 
+PROTOCOL_TVL_DRAWDOWNS_SQL = f"""
+WITH h AS (SELECT slug, ts, totalLiquidityUSD AS v FROM ({TVL_HISTORY_UPSERT_SQL}) WHERE totalLiquidityUSD IS NOT NULL),
+p AS (SELECT *, max(v) OVER (PARTITION BY slug ORDER BY ts) AS peak FROM h),
+t AS (SELECT *, v / peak - 1 AS drawdown FROM p WHERE peak > 0 QUALIFY row_number() OVER (PARTITION BY slug ORDER BY v / peak - 1, ts) = 1)
+SELECT t.slug, min(h.ts) FILTER (WHERE h.v = t.peak) AS peak_ts, t.peak AS peak_tvl, t.ts AS trough_ts, t.v AS trough_tvl, t.drawdown,
+       min(h.ts) FILTER (WHERE t.drawdown < 0 AND h.ts > t.ts AND h.v >= t.peak) AS recovered_ts
+FROM t JOIN h ON h.slug IS NOT DISTINCT FROM t.slug GROUP BY t.slug, t.peak, t.ts, t.v, t.drawdown
+"""
+
+
+def protocol_tvl_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deepest fall of each protocol's TVL from an earlier peak in its whole history, and its recovery."""
+    return history.tvl_drawdowns(docs.scan_protocol_history(landed(spark, data_dir, "tvl_documents")))
+
+
 HEAD_TAIL_SQL = f"""
 WITH h AS ({TVL_HISTORY_UPSERT_SQL})
 SELECT * FROM (

@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from comparison import assert_same, duck
-from marketlens.plans import coins, history, market, prices, protocols, quality, refresh, returns, segments, streams
+from marketlens.plans import coins, history, listings, market, prices, protocols, quality, refresh, returns, segments, streams
 
-MODULES = (protocols, returns, market, prices, history, coins, refresh, streams, segments, quality)
+MODULES = (protocols, returns, market, prices, history, coins, refresh, streams, segments, quality, listings)
 
 
 def _cases():
