@@ -62,3 +62,21 @@ def poll_quality(snapshots: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("check_name"), checked.alias("checked"), failed.alias("failed")) for name, checked, failed in counts
     ])
     return per_poll.select("fetched_at", checks.alias("c")).select("fetched_at", F.inline("c"))
+
+
+def feed_coverage(responses: DataFrame) -> DataFrame:
+    """Responses received and failed per feed and UTC day, days without any included.
+
+    ``responses`` has ``table_name, feed, fetched_at, failed``, one row each. A feed's
+    days run from its first response to its last; an empty day has 0 responses and no
+    ``last_fetched_at``. A response without a time belongs to no day and is left out.
+    """
+    daily = responses.where("fetched_at IS NOT NULL").groupBy("table_name", "feed", F.to_date("fetched_at").alias("day")).agg(
+        F.count("*").alias("responses"), F.count_if("failed").alias("failed"), F.max("fetched_at").alias("last_fetched_at")
+    )
+    following = F.lead("day").over(Window.partitionBy("table_name", "feed").orderBy("day"))  # one row per day
+    until = F.coalesce(F.date_sub(following, 1), F.col("day"))
+    days = daily.withColumn("until", until).select("*", F.explode(F.sequence("day", "until")).alias("date"))
+    own = F.col("date") == F.col("day")
+    counts = [F.when(own, F.col(c)).otherwise(0).alias(c) for c in ("responses", "failed")]
+    return days.select("table_name", "feed", "date", *counts, F.when(own, F.col("last_fetched_at")).alias("last_fetched_at"))

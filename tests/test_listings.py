@@ -1,4 +1,4 @@
-"""Hand-worked cases of listing periods, shared tokens and falls of TVL. All protocols are made up for the test."""
+"""Hand-worked cases of listing periods, shared tokens, falls of TVL and coverage of feeds. All protocols are made up for the test."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import datetime as dt
 
 from marketlens.operators.history import tvl_drawdowns
 from marketlens.operators.listings import listing_history, token_valuation
+from marketlens.operators.quality import feed_coverage
 
 DAY = dt.datetime(2025, 1, 1)
 
@@ -52,3 +53,12 @@ def test_deepest_falls(spark):
         "fell": (at(1), 10.0, at(2), 5.0, -0.5, at(3)), "open": (at(0), 8.0, at(2), 2.0, -0.75, None),
         "grew": (at(1), 1.0, at(1), 1.0, 0.0, None), "gap": (at(0), 4.0, at(2), 1.0, -0.75, None),
     }
+
+
+def test_days_without_a_response_show(spark):
+    hour = dt.timedelta(hours=1)
+    rows = [("t", "f", at(0), True), ("t", "f", at(0) + hour, False), ("t", "f", at(3), False), ("t", None, at(1), False), ("t", "f", None, True)]
+    got = feed_coverage(spark.createDataFrame(rows, "table_name string, feed string, fetched_at timestamp, failed boolean")).collect()
+    assert {(r.feed, r.date.day, r.responses, r.failed, r.last_fetched_at) for r in got} == {
+        ("f", 1, 2, 1, at(0) + hour), ("f", 2, 0, 0, None), ("f", 3, 0, 0, None), ("f", 4, 1, 0, at(3)), (None, 2, 1, 0, at(1)),
+    }
