@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow.fs
@@ -62,6 +63,29 @@ def with_replaced(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select(*kept, *[v.alias(k) for k, v in columns.items()])
 
 
+def keeps_underscored(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator whose helper columns start with an underscore keep such columns of its input.
+
+    They carry another name while it runs. Without such columns nothing changes.
+    """
+
+    @functools.wraps(operator)
+    def run(docs: DataFrame, *args: object, **options: object) -> DataFrame:
+        names = {c: f"input{c}" for c in docs.columns if c.startswith("_")}
+        if not names:
+            return operator(docs, *args, **options)
+        while set(names.values()) & set(docs.columns):
+            names = {c: f"input_{new}" for c, new in names.items()}
+
+        def renamed(value: object) -> object:
+            return names.get(value, value) if isinstance(value, str) else value
+
+        out = operator(docs.withColumnsRenamed(names), *map(renamed, args), **{k: renamed(v) for k, v in options.items()})
+        return out.withColumnsRenamed({new: c for c, new in names.items()})
+
+    return run
+
+
 def shared_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and inner path of a folder or file that the whole cluster sees."""
     if location.startswith("/"):

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-from marketlens.llm.common import with_replaced
+from marketlens.llm.common import keeps_underscored, with_replaced
 from marketlens.session import checkpointed
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -173,6 +173,7 @@ def dropped_places(docs: DataFrame, min_documents: int, min_chars: int, keep_fir
     return dropped.groupBy("doc").agg(F.collect_set("place").alias("places"))
 
 
+@keeps_underscored
 def drop_frequent_lines(
     docs: DataFrame, text: str = "text", min_documents: int = 10, min_chars: int = 1, keep_first: bool = False
 ) -> DataFrame:

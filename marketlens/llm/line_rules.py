@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import WORD, let, total, windows, with_replaced
+from marketlens.llm.common import WORD, keeps_underscored, let, total, windows, with_replaced
 
 SYMBOLS = r"[#*$%&|<>]"
 # Marks that prose uses a few times a line at most.
@@ -91,6 +91,7 @@ def line_passes(line: Column, max_noise: float = 0.08, min_entries: int = 4, ent
     return ~(noisy | navigation | boilerplate)
 
 
+@keeps_underscored
 def clean_lines(docs: DataFrame, text: str = "text", max_loss: float = 0.5, min_words: int = 10) -> DataFrame:
     """Judge documents by their lines; adds the columns below after those of ``docs``.
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import limit_batches, text_groups, with_replaced
+from marketlens.llm.common import keeps_underscored, limit_batches, text_groups, with_replaced
 from marketlens.session import work_root
 
 SHINGLE = 5
@@ -396,6 +396,7 @@ def linked_texts(docs: DataFrame, text: str, min_similarity: float, leaders: int
     return members.select("text", "doc_id", F.coalesce("class", "own").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+@keeps_underscored
 def near_duplicate_classes(docs: DataFrame, text: str = "text", min_similarity: float = 0.8, leaders: int = 3) -> DataFrame:
     """Group documents whose texts are equal or near-equal; adds ``class_id`` and ``n_links``.
 
@@ -416,6 +417,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", min_similarity:
     return with_replaced(out, {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0)).cast("long")})
 
 
+@keeps_underscored
 def one_of_each_class(docs: DataFrame, text: str = "text", min_similarity: float = 0.8, leaders: int = 3) -> DataFrame:
     """One row of ``docs`` for each class of equal or near-equal texts, that with the smallest id.
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import with_replaced
+from marketlens.llm.common import keeps_underscored, with_replaced
 
 # One of these words is enough to reject a URL.
 STRICT_TERMS = (
@@ -88,6 +88,7 @@ def count_terms(automaton: ahocorasick.Automaton, address: str) -> tuple[int, in
     return hard, len(found) - hard
 
 
+@keeps_underscored
 def filter_urls(
     pages: DataFrame,
     url: str = "url",

@@ -5,10 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import find_leaks
 from marketlens.llm.line_dedup import drop_frequent_lines
+from marketlens.llm.line_rules import clean_lines
+from marketlens.llm.url_filter import filter_urls
 from marketlens.llm import near_duplicates
 from marketlens.llm.near_duplicates import (
     WordHashes,
@@ -105,6 +108,16 @@ def test_a_crowd_of_near_copies_is_one_class(spark, monkeypatch):
     assert met
 
 
+@pytest.mark.parametrize("operator", [drop_frequent_lines, clean_lines, filter_urls, near_duplicates.near_duplicate_classes])
+def test_columns_named_like_helpers_stay(spark, operator):
+    names = ("_places", "_doc", "_words", "_rule", "_text", "_size", "input_doc")
+    rows = [(k, f"http://x.org/ line {k}", *range(len(names))) for k in range(3)]
+    docs = spark.createDataFrame(rows, ["doc_id", "_body", *names])
+    got = operator(docs, "_body")
+    assert got.columns[: len(docs.columns)] == docs.columns
+    assert sorted(map(tuple, got.select(*docs.columns).collect())) == rows
+
+
 def test_leaks_are_found_with_small_changes(spark, odd_documents):
     rng = random.Random(9)
     items = [(k, " ".join(words(rng, n))) for k, n in enumerate((15, 30, 57, 3))] + [(9, None), (10, "")]
