@@ -55,3 +55,25 @@ def token_valuation(cleaned: DataFrame) -> DataFrame:
         F.count("*").alias("protocols"), F.sum("tvl").alias("tvl"), F.max("mcap").alias("mcap")
     )
     return tokens.withColumn("mcap_tvl", safe_ratio("mcap", "tvl"))
+
+
+def price_to_sales(cleaned: DataFrame, closes: DataFrame, take_rate: float = 0.003) -> DataFrame:
+    """A token's fully diluted value against a year of revenue, per poll.
+
+    Revenue is ``take_rate`` of the trading volume. The mean daily volume of the 365
+    days before the poll's date stands for the whole year, so a shorter history is
+    scaled up. ``volume_days`` tells how many of them have a volume.
+
+    Polls and daily volumes share one window per coin, with a row for each day and poll.
+    """
+    polls = cleaned.where("gecko_id IS NOT NULL").groupBy("gecko_id", "ingestion_time").agg(F.max("fdv").alias("fdv"))
+    polls = polls.select("*", F.to_date("ingestion_time").alias("date"), F.lit(None).cast("double").alias("volume"), F.lit(True).alias("is_poll"))
+    volume = F.nanvl("total_volume", F.lit(None).cast("double")).alias("volume")
+    days = closes.select(F.col("coin_id").alias("gecko_id"), "date", volume, F.lit(False).alias("is_poll"))
+    year = Window.partitionBy("gecko_id").orderBy(F.unix_date("date")).rangeBetween(-365, -1)
+    both = polls.unionByName(days, allowMissingColumns=True).select(
+        "*", F.count("volume").over(year).alias("volume_days"), (F.avg("volume").over(year) * 365 * take_rate).alias("revenue_12m")
+    )
+    return both.where("is_poll").select(
+        "gecko_id", "ingestion_time", "fdv", "volume_days", "revenue_12m", safe_ratio("fdv", "revenue_12m").alias("price_to_sales")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import listings
 from marketlens.plans.common import cleaned_deliveries
+from marketlens.plans.prices import DAILY_CLOSE_PRICES_SQL, daily_close_prices
 from marketlens.plans.protocols import CLEANED_CTE
 
 PROTOCOL_LISTING_HISTORY_SQL = "WITH " + CLEANED_CTE + """,
@@ -43,3 +44,21 @@ SELECT *, CASE WHEN tvl <> 0 THEN mcap / tvl END AS mcap_tvl FROM tokens
 def token_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market cap of each token against the combined TVL of the protocols that share it, per poll."""
     return listings.token_valuation(cleaned_deliveries(spark, data_dir))
+
+
+PRICE_TO_SALES_SQL = "WITH " + CLEANED_CTE + f""",
+days AS (SELECT coin_id, date, total_volume FROM ({DAILY_CLOSE_PRICES_SQL}) WHERE total_volume IS NOT NULL AND NOT isnan(total_volume)),
+tokens AS (SELECT gecko_id, ingestion_time, max(fdv) AS fdv FROM cleaned WHERE gecko_id IS NOT NULL GROUP BY ALL),
+sales AS (
+  SELECT t.gecko_id, t.ingestion_time, t.fdv, count(d.date) AS volume_days, avg(d.total_volume) * 365 * 0.003::DOUBLE AS revenue_12m
+  FROM tokens t LEFT JOIN days d ON d.coin_id = t.gecko_id
+    AND date_diff('day', d.date, CAST(t.ingestion_time AS DATE)) BETWEEN 1 AND 365
+  GROUP BY ALL
+)
+SELECT *, CASE WHEN revenue_12m <> 0 THEN fdv / revenue_12m END AS price_to_sales FROM sales
+"""
+
+
+def price_to_sales(spark: SparkSession, data_dir: str, take_rate: float = 0.003) -> DataFrame:
+    """Fully diluted value of each token against a year of revenue estimated from its trading volume, per poll."""
+    return listings.price_to_sales(cleaned_deliveries(spark, data_dir), daily_close_prices(spark, data_dir), take_rate)

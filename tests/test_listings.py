@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from marketlens.operators.history import tvl_drawdowns
-from marketlens.operators.listings import listing_history, token_valuation
+from marketlens.operators.listings import listing_history, price_to_sales, token_valuation
 from marketlens.operators.quality import feed_coverage
 
 DAY = dt.datetime(2025, 1, 1)
@@ -62,3 +62,12 @@ def test_days_without_a_response_show(spark):
     assert {(r.feed, r.date.day, r.responses, r.failed, r.last_fetched_at) for r in got} == {
         ("f", 1, 2, 1, at(0) + hour), ("f", 2, 0, 0, None), ("f", 3, 0, 0, None), ("f", 4, 1, 0, at(3)), (None, 2, 1, 0, at(1)),
     }
+
+
+def test_sales_of_a_short_history_are_scaled_to_a_year(spark):
+    polls = [("a", at(366), 730.0), ("a", at(366), 500.0), ("a", at(0), 1.0), ("b", at(3), None), (None, at(3), 1.0)]
+    closes = [("a", 0, 999.0), ("a", 1, 10.0), ("a", 2, None), ("a", 365, 30.0), ("a", 364, float("nan")), ("a", 366, 999.0), ("b", 2, 0.0)]
+    cleaned = spark.createDataFrame(polls, "gecko_id string, ingestion_time timestamp, fdv double")
+    days = spark.createDataFrame([(c, at(d).date(), v) for c, d, v in closes], "coin_id string, date date, total_volume double")
+    got = {tuple(r) for r in price_to_sales(cleaned, days, take_rate=0.5).collect()}
+    assert got == {("a", at(366), 730.0, 2, 3650.0, 0.2), ("a", at(0), 1.0, 0, None, None), ("b", at(3), None, 1, 0.0, None)}
