@@ -154,3 +154,14 @@ def test_category_grid_by_hand(spark):
     grid = category_mcap_grid(spark.createDataFrame(rows, schemas.CATEGORY_AGG))
     assert grid.columns == ["date", "Dex", "Lend"]
     assert [tuple(r) for r in grid.collect()] == [(date(2025, 1, 1), 2.0, 5.0), (date(2025, 1, 2), 3.0, None)]
+
+
+def test_category_grid_keeps_names_apart_that_differ_in_case(spark, tmp_path):
+    """Names made up for the test: two spellings of one name, and one like the date column."""
+    day = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    rows = [(name, day, value, 0.0) for name, value in (("Dex", 1.0), ("dex", 2.0), ("Date", 3.0), ("Dex (2)", 4.0), ("A.b`c", 5.0))]
+    grid = category_mcap_grid(spark.createDataFrame(rows, schemas.CATEGORY_AGG))
+    grid.write.parquet(str(tmp_path / "grid"))
+    stored = spark.read.parquet(str(tmp_path / "grid"))
+    assert stored.columns == ["date", "A.b`c", "Date (2)", "Dex", "Dex (2)", "dex (3)"]
+    assert [tuple(r) for r in stored.collect()] == [(date(2025, 1, 1), 5.0, 3.0, 1.0, 4.0, 2.0)]
