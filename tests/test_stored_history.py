@@ -45,6 +45,16 @@ def test_rebuild_repairs_once_and_again_after_a_stop(spark, tiny_dir, tmp_path):
     assert again.where("added + removed > 0 OR rows_before <> rows_after").isEmpty() and again.count() > 0
 
 
+def test_stored_snapshots_are_copied_file_by_file(spark, tmp_path):
+    days = [("Dex", T1, 1.0, 2.0), ("Lend", T1, 3.0, 4.0), ("Dex", T2, 5.0, None)]
+    first, second = TableStore(spark, str(tmp_path / "a")), TableStore(spark, str(tmp_path / "b"))
+    first.replace_all_snapshots(spark.createDataFrame(days, schemas.CATEGORY_AGG), "category_agg")
+    second.replace_all_snapshots(spark.createDataFrame([("Old", T3, 0.0, 0.0)], schemas.CATEGORY_AGG), "category_agg")
+    second.replace_all_snapshots(first.read("category_agg"), "category_agg", packed=True)
+    assert sorted(map(tuple, second.read("category_agg").collect())) == days[:1] + days[2:] + days[1:2]
+    assert len(second.read("category_agg").inputFiles()) == len(first.read("category_agg").inputFiles()) == 2
+
+
 def test_reconciliation_keeps_what_one_side_has(spark):
     polls = [("a", T1, 5.0), ("a", T1 + dt.timedelta(hours=9), 7.0), ("a", T1, 6.0), ("b", T2, None), ("a", T2, 3.0), (None, T1, 1.0)]
     points = [
