@@ -9,11 +9,13 @@ Within a bucket every text is first compared with the one that shares most
 buckets, so a group of thousands of copies costs thousands of comparisons. In
 crowded buckets texts outside his class then meet a few of its members at a time.
 Last, all pairs of a bucket are compared that aren't in one class yet, save those
-that the triangle inequality rules out.
+that their samples or the triangle inequality rule out. Pairs with the most samples
+in common come first: they join most of a large group, which spares it the others.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -28,16 +30,20 @@ from marketlens.session import work_root
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
+# Four bits of every sample, in this many integers, tell from two short rows how many samples agree.
+SKETCH = BANDS * ROWS // 16
 # Document frequencies are kept for this many hash values of shingles: a fixed 1 MB, whatever the corpus holds.
 FREQUENCY_BITS = 18
 # A shingle found everywhere weighs this much of one found once, so that many copies of a text still resemble it.
 LEAST_WEIGHT = 0.75
 # Texts of a bucket that one task compares with as many others.
-BLOCK = 256
+BLOCK = 1024
 # A bucket is crowded if it has more pairs than this of a text outside its leader's class with any other. Texts there
 # first meet some of that class, so many in a turn. Then all pairs left are compared.
 CROWDED, HOSTS = 20_000, 12
 SPREAD = 32
+# Where buckets are crowded, pairs that share this many samples are compared before those that share fewer.
+FIRST_AGREEING = (53, 50)
 CACHED_WORDS = 120_000
 TABLE_BITS = 14
 
@@ -152,12 +158,12 @@ class Sampler:
         self.plain = ordered_bits(self.log_c - self.r * (np.float32(0) - self.b + 1))
 
     def bands(self, owner: np.ndarray, value: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The texts that have shingles, and for each one hash per band."""
+        """The texts that have shingles, and for each one hash per band, then the sketch of all samples."""
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
         log_w = np.log(weight).astype(np.float32)
         other = np.flatnonzero(log_w)
         log_w = log_w[other]
-        out = np.zeros((len(starts), BANDS), dtype=np.uint64)
+        out = np.zeros((len(starts), BANDS + SKETCH), dtype=np.uint64)
         for k in range(len(self.r)):
             mixed = value * self.odd[k]
             at = (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
@@ -173,6 +179,7 @@ class Sampler:
             band = out[:, k // ROWS]
             band[:] = ((band ^ (least & np.uint64(0xFFFFFFFF))) + np.uint64(k + 1)) * np.uint64(0x9FB21C651E98DF25)
             band ^= band >> np.uint64(32)
+            out[:, BANDS + k // 16] |= (least >> np.uint64(28) & np.uint64(15)) << np.uint64(4 * (k % 16))
         return owner[starts], out
 
 
@@ -190,6 +197,27 @@ def weighted_jaccard(left: list[str], right: list[str], weights: np.ndarray, has
     return shared / np.maximum(total - shared, 1e-12)
 
 
+def least_agreeing(min_similarity: float, lost: float = 1e-5) -> int:
+    """How many samples two texts of ``min_similarity`` share at least, but for a part ``lost`` of such pairs."""
+    n, total = BANDS * ROWS, 0.0
+    for k in range(n + 1):
+        total += math.comb(n, k) * min_similarity**k * (1 - min_similarity) ** (n - k)
+        if total > lost:
+            return k
+    return n
+
+
+def agreeing(a: str, b: str) -> Column:
+    """How many samples agree between two sketches."""
+    count = F.lit(BANDS * ROWS)
+    for k in range(SKETCH):
+        differ = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
+        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 2))
+        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 1))
+        count = count - F.bit_count(differ.bitwiseAND(F.lit(0x1111111111111111)))
+    return count
+
+
 def candidate_links(buckets: DataFrame) -> DataFrame:
     """Pairs ``text, leader`` for the texts of each bucket; the one in the largest buckets leads."""
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.max("band").alias("band")).where("size > 1")
@@ -202,14 +230,14 @@ def candidate_links(buckets: DataFrame) -> DataFrame:
     return ranked.join(lead, ["bucket", "band"]).where("text <> leader").select("bucket", "band", "text", "leader")
 
 
-def bucket_members(met: DataFrame, classes: DataFrame) -> DataFrame:
-    """The texts of each bucket with their class, how ``far`` they are from its leader, and if ``apart`` from his class.
+def bucket_members(met: DataFrame, classes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The texts of each bucket with their sketch, class, how ``far`` they are from its leader, and if ``apart`` from his class.
 
     ``met`` holds each bucket's texts with their ``similarity`` to its ``leader``.
     """
     leads = met.select("bucket", "band", F.col("leader").alias("text"), F.lit(0.0).alias("far")).distinct()
     members = met.select("bucket", "band", "text", (1 - F.col("similarity")).alias("far")).union(leads)
-    members = members.join(classes, "text", "left").withColumn("class", F.coalesce("class", "text"))
+    members = members.join(sketches, "text").join(classes, "text", "left").withColumn("class", F.coalesce("class", "text"))
     home = leads.join(classes, "text", "left").select("bucket", "band", F.coalesce("class", "text").alias("home"))
     return members.join(home, ["bucket", "band"]).withColumn("apart", F.col("class") != F.col("home")).transform(stored)
 
@@ -219,12 +247,14 @@ def crowded_buckets(members: DataFrame) -> DataFrame:
     keys = ["bucket", "band"]
     sizes = members.groupBy(*keys).agg(F.count_if("apart").alias("open"), F.count("*").alias("size"))
     crowded = sizes.where(F.col("open") * F.col("size") > CROWDED).select(*keys)
-    return members.join(crowded, keys, "left_semi").select(*keys, "text", "class", "home", "apart")
+    return members.join(crowded, keys, "left_semi").select(*keys, "text", "sketch", "class", "home", "apart")
 
 
-def pairs_with_hosts(members: DataFrame, turn: int) -> DataFrame:
+def pairs_with_hosts(members: DataFrame, turn: int, least: int) -> DataFrame:
     """Pairs ``a, b`` of each text that is apart with a few of its leader's class, others each turn.
 
+    Pairs that share fewer than ``least`` samples are left out.
+
     In a large group of near copies most texts resemble many others but not each
     leader. A few more comparisons bring them into his class, and with it spare them
     those with all the rest. Hosts are repeated so that a bucket's texts are spread
@@ -233,9 +263,9 @@ def pairs_with_hosts(members: DataFrame, turn: int) -> DataFrame:
     keys = ["bucket", "band"]
     order = Window.partitionBy(*keys).orderBy(F.xxhash64("text", F.lit(turn)), "text")
     hosts = members.where("NOT apart").withColumn("n", F.row_number().over(order)).where(F.col("n") <= HOSTS)
-    hosts = hosts.select(*keys, F.col("text").alias("host"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
-    guests = members.where("apart").select(*keys, "text", F.pmod(F.xxhash64("text"), F.lit(SPREAD)).cast("int").alias("part"))
-    pairs = guests.join(hosts, [*keys, "part"])
+    hosts = hosts.select(*keys, F.col("text").alias("host"), F.col("sketch").alias("host_sketch"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    guests = members.where("apart").select(*keys, "text", "sketch", F.pmod(F.xxhash64("text"), F.lit(SPREAD)).cast("int").alias("part"))
+    pairs = guests.join(hosts, [*keys, "part"]).where(agreeing("sketch", "host_sketch") >= least)
     return pairs.select(F.least("text", "host").alias("a"), F.greatest("text", "host").alias("b")).distinct()
 
 
@@ -251,9 +281,12 @@ def with_joined_classes(members: DataFrame, found: DataFrame) -> DataFrame:
     return members.withColumn("apart", F.col("class") != F.col("home")).transform(stored)
 
 
-def remaining_pairs(members: DataFrame, reach: float) -> DataFrame:
+def remaining_pairs(members: DataFrame, reach: float, least: int, below: int) -> DataFrame:
     """Pairs ``a, b`` of texts that share a bucket but no class, and may be no further apart than ``reach``.
 
+    They also share at least ``least`` samples and fewer than ``below``. Their sketches
+    show that without the texts.
+
     One less the weighted Jaccard similarity is a metric, so two texts whose
     distances from the leader differ by more than ``reach`` are further apart.
 
@@ -270,7 +303,7 @@ def remaining_pairs(members: DataFrame, reach: float) -> DataFrame:
         """Each row in one block of its own side, and once for every block of the other side."""
         rows = rows.withColumn(own, F.pmod(F.xxhash64("text"), F.col(own)).cast("int"))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return rows.select("bucket", "band", "blocks", "seekers", *[F.col(c).alias(f"{side}_{c}") for c in ("text", "class", "far", "apart")])
+        return rows.select("bucket", "band", "blocks", "seekers", *[F.col(c).alias(f"{side}_{c}") for c in ("text", "class", "far", "apart", "sketch")])
 
     seekers = dealt(members.where("apart"), "a", "seekers", "blocks")
     pairs = seekers.join(dealt(members, "b", "blocks", "seekers"), ["bucket", "band", "blocks", "seekers"])
@@ -278,6 +311,7 @@ def remaining_pairs(members: DataFrame, reach: float) -> DataFrame:
         (F.col("a_class") != F.col("b_class"))
         & (~F.col("b_apart") | (F.col("a_text") < F.col("b_text")))
         & (F.abs(F.col("a_far") - F.col("b_far")) <= reach + 1e-9)
+        & agreeing("a_sketch", "b_sketch").between(least, below - 1)
     )
     return pairs.select(F.least("a_text", "b_text").alias("a"), F.greatest("a_text", "b_text").alias("b")).distinct()
 
@@ -340,7 +374,9 @@ def linked_texts(docs: DataFrame, text: str, min_similarity: float, leaders: int
     every = every.groupBy("text", F.when(F.col("bands").isNull(), F.col("doc_id")).alias("own"))
     every = every.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).transform(stored)
     signed = every.where("bands IS NOT NULL")
-    buckets = signed.select("text", F.posexplode("bands").alias("band", "bucket"))
+    buckets = signed.select("text", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "bucket"))
+    sketches = signed.select("text", F.slice("bands", BANDS + 1, SKETCH).alias("sketch"))
+    least = least_agreeing(min_similarity)
     # One row of each text: its smallest id is part of the key, so the copies of a text are dealt to different tasks.
     bodies = docs.select(key.alias("key"), F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col(text).alias("body"))
 
@@ -375,19 +411,23 @@ def linked_texts(docs: DataFrame, text: str, min_similarity: float, leaders: int
         left = met.where(F.col("similarity") < min_similarity).select("text", "band", "bucket").transform(stored)
         if left.isEmpty():
             break
-    members = bucket_members(first, link_classes(links))
+    members = bucket_members(first, link_classes(links), sketches)
     crowd, turn = crowded_buckets(members).transform(stored), 0
     apart, before = crowd.where("apart").count(), None
     # As long as a turn brings in a tenth of the texts; strangers gain nothing from more hosts.
     while apart and (before is None or apart <= 0.9 * before):
-        found = compare(pairs_with_hosts(crowd, turn)).where(F.col("similarity") >= min_similarity).select("a", "b")
+        found = compare(pairs_with_hosts(crowd, turn, least)).where(F.col("similarity") >= min_similarity).select("a", "b")
         links, crowd, turn = links.union(found), with_joined_classes(crowd, found), turn + 1
         apart, before = crowd.where("apart").count(), apart
-    if turn:
-        members = bucket_members(first, link_classes(links))
-    pairs = remaining_pairs(members, 1 - min_similarity).transform(stored)
-    if not pairs.isEmpty():
-        links = links.union(compare(pairs).where(F.col("similarity") >= min_similarity).select("a", "b"))
+    merged, below = turn > 0, BANDS * ROWS + 1
+    for agreed in [*(n for n in FIRST_AGREEING if turn and n > least), least]:
+        if merged:
+            members = bucket_members(first, link_classes(links), sketches)
+        pairs = remaining_pairs(members, 1 - min_similarity, agreed, below).transform(stored)
+        merged = not pairs.isEmpty()
+        if merged:
+            links = links.union(compare(pairs).where(F.col("similarity") >= min_similarity).select("a", "b"))
+        below = agreed
     links = links.distinct()
     ends = links.select(F.col("a").alias("text")).union(links.select(F.col("b").alias("text")))
     degree = ends.groupBy("text").agg(F.count("*").alias("n_links"))

@@ -108,6 +108,22 @@ def test_a_crowd_of_near_copies_is_one_class(spark, monkeypatch):
     assert met
 
 
+def test_only_texts_with_samples_in_common_are_compared(spark):
+    """Sketches made up for the test: 60 texts of one bucket, of which the last two share 60 of 64 samples."""
+    rng = random.Random(5)
+    sketches = [[rng.randrange(16) for _ in range(64)] for _ in range(59)]
+    sketches.append([(n + 1) % 16 if k < 4 else n for k, n in enumerate(sketches[-1])])
+    packed = [[sum(n << 4 * k for k, n in enumerate(s[i : i + 16])) for i in range(0, 64, 16)] for s in sketches]
+    packed = [[v - (1 << 64) if v >> 63 else v for v in row] for row in packed]
+    rows = [(1, 0, f"t{k:02}", f"t{k:02}", 0.3, True, row) for k, row in enumerate(packed)]
+    members = spark.createDataFrame(rows, "bucket long, band int, text string, class string, far double, apart boolean, sketch array<long>")
+    least = near_duplicates.least_agreeing(0.8)
+    pairs = near_duplicates.remaining_pairs(members, 0.2, least, 65)
+    assert [tuple(r) for r in pairs.collect()] == [("t58", "t59")]
+    assert near_duplicates.remaining_pairs(members, 0.2, 60, 61).count() == 1
+    assert near_duplicates.remaining_pairs(members, 0.2, 61, 65).isEmpty()
+
+
 @pytest.mark.parametrize("operator", [drop_frequent_lines, clean_lines, filter_urls, near_duplicates.near_duplicate_classes])
 def test_columns_named_like_helpers_stay(spark, operator):
     names = ("_places", "_doc", "_words", "_rule", "_text", "_size", "input_doc")
