@@ -8,21 +8,24 @@ compared exactly, and linked at the threshold. Linked documents form a class.
 Within a bucket every text is first compared with the one that shares most
 buckets, so a group of thousands of copies costs thousands of comparisons. In
 crowded buckets texts outside his class then meet a few of its members at a time.
-Last, all pairs of a bucket are compared that aren't in one class yet, save those
-that their samples or the triangle inequality rule out. Pairs with the most samples
-in common come first: they join most of a large group, which spares it the others.
+Last, all pairs of a bucket are compared that aren't in one class yet.
+
+Texts are read only for pairs that their sketches don't rule out. A sketch holds
+the parities of a text's shingles: where those of two texts differ, a shingle is in
+one of them only, which limits their similarity from above. So the many pairs just
+below the threshold in a large group of edited copies cost no comparison.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import keeps_underscored, limit_batches, text_groups, with_replaced
@@ -32,18 +35,22 @@ SHINGLE = 5
 BANDS, ROWS = 16, 4
 # Four bits of every sample, in this many integers, tell from two short rows how many samples agree.
 SKETCH = BANDS * ROWS // 16
+# Shingles of full and of less weight each have this many parities, in so many integers.
+PARITY_BITS = 512
+PARITIES = 2 * PARITY_BITS // 64
+# A sketch ends with the text's total weight in these units.
+WEIGHT_UNIT = 1e-3
 # Document frequencies are kept for this many hash values of shingles: a fixed 1 MB, whatever the corpus holds.
 FREQUENCY_BITS = 18
 # A shingle found everywhere weighs this much of one found once, so that many copies of a text still resemble it.
 LEAST_WEIGHT = 0.75
 # Texts of a bucket that one task compares with as many others.
 BLOCK = 1024
-# A bucket is crowded if it has more pairs than this of a text outside its leader's class with any other. Texts there
-# first meet some of that class, so many in a turn. Then all pairs left are compared.
-CROWDED, HOSTS = 20_000, 12
+# Sketches of a bucket with more pairs than this, of a text outside its leader's class with any other, are compared in blocks.
+BLOCKWISE = 20_000
+# With more than this the bucket is crowded: texts outside the class first meet some of it, so many in a turn.
+CROWDED, HOSTS = 1_000_000, 12
 SPREAD = 32
-# Where buckets are crowded, pairs that share this many samples are compared before those that share fewer.
-FIRST_AGREEING = (53, 50)
 CACHED_WORDS = 120_000
 TABLE_BITS = 14
 
@@ -183,6 +190,21 @@ class Sampler:
         return owner[starts], out
 
 
+def parities(owner: np.ndarray, value: np.ndarray, count: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """For each text that has shingles, the parities of how many fall into each slot, then the text's weight.
+
+    A shingle that a text repeats counts as so many different ones.
+    """
+    text = np.cumsum(np.diff(owner, prepend=-1) > 0) - 1
+    total = np.ceil(np.bincount(text, weight) / WEIGHT_UNIT).astype(np.uint64)
+    again = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    mixed = (np.repeat(value, count) + again.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0x9FB21C651E98DF25)
+    slot = (mixed >> np.uint64(40)).astype(np.int64) % PARITY_BITS + np.repeat(weight < count, count) * PARITY_BITS
+    odd = np.bincount(np.repeat(text, count) * (2 * PARITY_BITS) + slot, minlength=len(total) * 2 * PARITY_BITS) & 1
+    bits = np.packbits(odd.astype(np.uint8).reshape(len(total), -1), axis=1).view(np.uint64)
+    return np.column_stack([bits, total])
+
+
 def weighted_jaccard(left: list[str], right: list[str], weights: np.ndarray, hashes: WordHashes) -> np.ndarray:
     """Exact weighted Jaccard similarity of text pairs."""
     a_owner, a_value, a_count = shingles(left, hashes)
@@ -218,6 +240,24 @@ def agreeing(a: str, b: str) -> Column:
     return count
 
 
+def may_match(a: str, b: str, reach: float, least: int, below: int = BANDS * ROWS + 1) -> Column:
+    """Whether two texts can be no further apart than ``reach``, as their sketches tell.
+
+    They share at least ``least`` samples and fewer than ``below``. Texts that close
+    differ in little of their weight, so in few parities; that test loses no pair, and
+    passes sketches without parities.
+    """
+
+    def differing(start: int) -> Column:
+        # Loops over the arrays: written out, the join's generated method gets too long to be compiled.
+        sides = [F.slice(side, SKETCH + start + 1, PARITIES // 2) for side in (a, b)]
+        return F.aggregate(F.zip_with(*sides, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+
+    apart = differing(0) + LEAST_WEIGHT * differing(PARITIES // 2)
+    weight = (F.get(a, F.lit(SKETCH + PARITIES)) + F.get(b, F.lit(SKETCH + PARITIES))) * WEIGHT_UNIT
+    return agreeing(a, b).between(least, below - 1) & F.coalesce(apart <= weight * (reach / (2 - reach) + 1e-6), F.lit(True))
+
+
 def candidate_links(buckets: DataFrame) -> DataFrame:
     """Pairs ``text, leader`` for the texts of each bucket; the one in the largest buckets leads."""
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.max("band").alias("band")).where("size > 1")
@@ -231,12 +271,12 @@ def candidate_links(buckets: DataFrame) -> DataFrame:
 
 
 def bucket_members(met: DataFrame, classes: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The texts of each bucket with their sketch, class, how ``far`` they are from its leader, and if ``apart`` from his class.
+    """The texts of each bucket with their sketch, class, and if they are ``apart`` from the class of its leader.
 
-    ``met`` holds each bucket's texts with their ``similarity`` to its ``leader``.
+    ``met`` holds each bucket's texts with its ``leader``.
     """
-    leads = met.select("bucket", "band", F.col("leader").alias("text"), F.lit(0.0).alias("far")).distinct()
-    members = met.select("bucket", "band", "text", (1 - F.col("similarity")).alias("far")).union(leads)
+    leads = met.select("bucket", "band", F.col("leader").alias("text")).distinct()
+    members = met.select("bucket", "band", "text").union(leads)
     members = members.join(sketches, "text").join(classes, "text", "left").withColumn("class", F.coalesce("class", "text"))
     home = leads.join(classes, "text", "left").select("bucket", "band", F.coalesce("class", "text").alias("home"))
     return members.join(home, ["bucket", "band"]).withColumn("apart", F.col("class") != F.col("home")).transform(stored)
@@ -250,11 +290,9 @@ def crowded_buckets(members: DataFrame) -> DataFrame:
     return members.join(crowded, keys, "left_semi").select(*keys, "text", "sketch", "class", "home", "apart")
 
 
-def pairs_with_hosts(members: DataFrame, turn: int, least: int) -> DataFrame:
+def pairs_with_hosts(members: DataFrame, turn: int, reach: float, least: int) -> DataFrame:
     """Pairs ``a, b`` of each text that is apart with a few of its leader's class, others each turn.
 
-    Pairs that share fewer than ``least`` samples are left out.
-
     In a large group of near copies most texts resemble many others but not each
     leader. A few more comparisons bring them into his class, and with it spare them
     those with all the rest. Hosts are repeated so that a bucket's texts are spread
@@ -265,7 +303,7 @@ def pairs_with_hosts(members: DataFrame, turn: int, least: int) -> DataFrame:
     hosts = members.where("NOT apart").withColumn("n", F.row_number().over(order)).where(F.col("n") <= HOSTS)
     hosts = hosts.select(*keys, F.col("text").alias("host"), F.col("sketch").alias("host_sketch"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     guests = members.where("apart").select(*keys, "text", "sketch", F.pmod(F.xxhash64("text"), F.lit(SPREAD)).cast("int").alias("part"))
-    pairs = guests.join(hosts, [*keys, "part"]).where(agreeing("sketch", "host_sketch") >= least)
+    pairs = guests.join(hosts, [*keys, "part"]).where(may_match("sketch", "host_sketch", reach, least))
     return pairs.select(F.least("text", "host").alias("a"), F.greatest("text", "host").alias("b")).distinct()
 
 
@@ -281,39 +319,63 @@ def with_joined_classes(members: DataFrame, found: DataFrame) -> DataFrame:
     return members.withColumn("apart", F.col("class") != F.col("home")).transform(stored)
 
 
-def remaining_pairs(members: DataFrame, reach: float, least: int, below: int) -> DataFrame:
-    """Pairs ``a, b`` of texts that share a bucket but no class, and may be no further apart than ``reach``.
+def matches_of_blocks(reach: float, least: int, below: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function that finds the pairs of two blocks of texts that :func:`may_match` finds, many at a time."""
+    most = reach / (2 - reach) + 1e-6
+    half = SKETCH + PARITIES // 2
+
+    def matches(seekers: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(seekers) and len(others):
+            right = np.stack(others["sketch"]).view(np.uint64)
+            texts, classes, apart = (others[c].to_numpy() for c in ("text", "class", "apart"))
+            for text, group, sketch in zip(seekers["text"], seekers["class"], seekers["sketch"]):
+                at = np.flatnonzero((classes != group) & (~apart | (texts > text)))
+                differ = right[at] ^ sketch.view(np.uint64)
+                samples = differ[:, :SKETCH] | differ[:, :SKETCH] >> np.uint64(2)
+                samples = (samples | samples >> np.uint64(1)) & np.uint64(0x1111111111111111)
+                distance = np.bitwise_count(differ[:, SKETCH:half]).sum(1) + LEAST_WEIGHT * np.bitwise_count(differ[:, half:-1]).sum(1)
+                weight = (right[at, -1] + sketch.view(np.uint64)[-1]) * WEIGHT_UNIT
+                agreed = BANDS * ROWS - np.bitwise_count(samples).sum(1, dtype=np.int64)
+                close = (agreed >= least) & (agreed < below) & (distance <= weight * most)
+                found += [(min(text, other), max(text, other)) for other in texts[at[close]]]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return matches
 
-    They also share at least ``least`` samples and fewer than ``below``. Their sketches
-    show that without the texts.
 
-    One less the weighted Jaccard similarity is a metric, so two texts whose
-    distances from the leader differ by more than ``reach`` are further apart.
+def remaining_pairs(members: DataFrame, reach: float, least: int, below: int = BANDS * ROWS + 1) -> DataFrame:
+    """Pairs ``a, b`` of texts that share a bucket but no class, and pass :func:`may_match`.
 
     The leader's own class is linked already: only the other texts look for
-    partners. Both sides are dealt in blocks, so that a large bucket is spread
-    over many tasks.
+    partners. In large buckets both sides are dealt in blocks, so that a large
+    bucket is spread over many tasks, and a task compares whole blocks.
     """
-    sizes = members.groupBy("bucket", "band").agg(
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("seekers")
+    keys = ["bucket", "band"]
+    sizes = members.groupBy(*keys).agg(F.count("*").alias("size"), F.count_if("apart").alias("open")).where("open > 0")
+    members = members.join(sizes, keys).withColumn("large", F.col("open") * F.col("size") > BLOCKWISE)
+    few = members.where("NOT large").select(*keys, "text", "class", "apart", "sketch")
+    sides = [few.withColumnsRenamed({c: f"{side}_{c}" for c in ("text", "class", "apart", "sketch")}) for side in "ab"]
+    pairs = sides[0].where("a_apart").join(sides[1], keys).where(
+        (F.col("a_class") != F.col("b_class"))
+        & (~F.col("b_apart") | (F.col("a_text") < F.col("b_text")))
+        & may_match("a_sketch", "b_sketch", reach, least, below)
     )
-    members = members.join(sizes.where("seekers > 0"), ["bucket", "band"])
+    pairs = pairs.select(F.least("a_text", "b_text").alias("a"), F.greatest("a_text", "b_text").alias("b"))
+
+    large = members.where("large")
+    large = large.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).withColumn("seekers", F.ceil(F.col("open") / BLOCK).cast("int"))
 
-    def dealt(rows: DataFrame, side: str, own: str, other: str) -> DataFrame:
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         """Each row in one block of its own side, and once for every block of the other side."""
         rows = rows.withColumn(own, F.pmod(F.xxhash64("text"), F.col(own)).cast("int"))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return rows.select("bucket", "band", "blocks", "seekers", *[F.col(c).alias(f"{side}_{c}") for c in ("text", "class", "far", "apart", "sketch")])
+        # Both sides come from the same rows; aliases tell their columns apart.
+        columns = [F.col(c).alias(c) for c in (*keys, "blocks", "seekers", "text", "class", "apart", "sketch")]
+        return rows.select(*columns).groupBy(*keys, "blocks", "seekers")
 
-    seekers = dealt(members.where("apart"), "a", "seekers", "blocks")
-    pairs = seekers.join(dealt(members, "b", "blocks", "seekers"), ["bucket", "band", "blocks", "seekers"])
-    pairs = pairs.where(
-        (F.col("a_class") != F.col("b_class"))
-        & (~F.col("b_apart") | (F.col("a_text") < F.col("b_text")))
-        & (F.abs(F.col("a_far") - F.col("b_far")) <= reach + 1e-9)
-        & agreeing("a_sketch", "b_sketch").between(least, below - 1)
-    )
-    return pairs.select(F.least("a_text", "b_text").alias("a"), F.greatest("a_text", "b_text").alias("b")).distinct()
+    blocks = dealt(large.where("apart"), "seekers", "blocks").cogroup(dealt(large, "blocks", "seekers"))
+    return pairs.union(blocks.applyInPandas(matches_of_blocks(reach, least, below), pairs.schema)).distinct()
 
 
 def link_classes(links: DataFrame) -> DataFrame:
@@ -353,7 +415,9 @@ def linked_texts(docs: DataFrame, text: str, min_similarity: float, leaders: int
             for group in text_groups(batch):
                 owner, value, count = shingles(group, hashes)
                 if len(owner):
-                    rows, bands = sampler.bands(owner, value, weigh(value, count, weights.value))
+                    weight = weigh(value, count, weights.value)
+                    rows, bands = sampler.bands(owner, value, weight)
+                    bands = np.hstack([bands, parities(owner, value, count, weight)])
                     for row, band in zip(rows, bands.view(np.int64)):
                         out[done + row] = band
                 done += len(group)
@@ -375,8 +439,7 @@ def linked_texts(docs: DataFrame, text: str, min_similarity: float, leaders: int
     every = every.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).transform(stored)
     signed = every.where("bands IS NOT NULL")
     buckets = signed.select("text", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "bucket"))
-    sketches = signed.select("text", F.slice("bands", BANDS + 1, SKETCH).alias("sketch"))
-    least = least_agreeing(min_similarity)
+    sketches = signed.select("text", F.slice("bands", BANDS + 1, SKETCH + PARITIES + 1).alias("sketch"))
     # One row of each text: its smallest id is part of the key, so the copies of a text are dealt to different tasks.
     bodies = docs.select(key.alias("key"), F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col(text).alias("body"))
 
@@ -385,30 +448,35 @@ def linked_texts(docs: DataFrame, text: str, min_similarity: float, leaders: int
         found = bodies.join(chosen, (bodies["key"] == chosen["text"]) & (bodies["id"] == chosen["id"]))
         return found.select("text", "body").dropDuplicates(["text"])
 
-    known: list[DataFrame] = []
+    reach, least = 1 - min_similarity, least_agreeing(min_similarity)
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        """``pairs`` of different texts ``a, b`` with their exact ``similarity``.
+    def possible(pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` that their sketches don't rule out."""
+        for side in "ab":
+            pairs = pairs.join(sketches.withColumnsRenamed({"text": side, "sketch": f"{side}_sketch"}), side)
+        return pairs.where(may_match("a_sketch", "b_sketch", reach, least)).select("a", "b")
 
-        The first call has all texts that share a bucket; later ones find theirs among them.
-        """
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct()
-        body = (known[0].join(wanted, "text", "left_semi") if known else texts_of(wanted)).transform(stored)
-        known.append(body)
-        bodies_of = {side: body.select(F.col("text").alias(side), F.col("body").alias(f"{side}_body")) for side in "ab"}
-        compared = pairs.join(bodies_of["a"], "a").join(bodies_of["b"], "b")
-        return compared.select("a", "b", similarity("a_body", "b_body").alias("similarity")).transform(stored)
+    def similar(pairs: DataFrame, body: DataFrame) -> DataFrame:
+        """The ``pairs`` of different texts ``a, b`` that are similar by their exact comparison."""
+        pairs = pairs.transform(stored)
+        first = body.withColumnsRenamed({"text": "a", "body": "a_body"})
+        # In the first rounds many texts meet few leaders: only those are moved.
+        second = body.withColumnsRenamed({"text": "b", "body": "b_body"}).join(pairs.select("b").distinct(), "b", "left_semi")
+        compared = pairs.join(first, "a").join(second, "b").select("a", "b", similarity("a_body", "b_body").alias("similarity"))
+        return compared.where(F.col("similarity") >= min_similarity).select("a", "b").transform(stored)
 
-    links = first = None
+    links = first = body = None
     left = buckets
     for _ in range(leaders):
         candidates = candidate_links(left).transform(stored)
-        judged = compare(candidates.select(F.col("text").alias("a"), F.col("leader").alias("b")).distinct())
-        found = judged.where(F.col("similarity") >= min_similarity).select("a", "b")
+        if first is None:
+            first = candidates
+            # All texts that share a bucket; later rounds find theirs among them.
+            body = texts_of(candidates.select(F.explode(F.array("text", "leader")).alias("text")).distinct()).transform(stored)
+        found = similar(possible(candidates.select(F.col("text").alias("a"), F.col("leader").alias("b")).distinct()), body)
         links = found if links is None else links.union(found)
-        met = candidates.join(judged.withColumnsRenamed({"a": "text", "b": "leader"}), ["text", "leader"])
-        first = met if first is None else first
-        left = met.where(F.col("similarity") < min_similarity).select("text", "band", "bucket").transform(stored)
+        joined = found.withColumnsRenamed({"a": "text", "b": "leader"})
+        left = candidates.join(joined, ["text", "leader"], "left_anti").select("text", "band", "bucket").transform(stored)
         if left.isEmpty():
             break
     members = bucket_members(first, link_classes(links), sketches)
@@ -416,18 +484,12 @@ def linked_texts(docs: DataFrame, text: str, min_similarity: float, leaders: int
     apart, before = crowd.where("apart").count(), None
     # As long as a turn brings in a tenth of the texts; strangers gain nothing from more hosts.
     while apart and (before is None or apart <= 0.9 * before):
-        found = compare(pairs_with_hosts(crowd, turn, least)).where(F.col("similarity") >= min_similarity).select("a", "b")
+        found = similar(pairs_with_hosts(crowd, turn, reach, least), body)
         links, crowd, turn = links.union(found), with_joined_classes(crowd, found), turn + 1
         apart, before = crowd.where("apart").count(), apart
-    merged, below = turn > 0, BANDS * ROWS + 1
-    for agreed in [*(n for n in FIRST_AGREEING if turn and n > least), least]:
-        if merged:
-            members = bucket_members(first, link_classes(links), sketches)
-        pairs = remaining_pairs(members, 1 - min_similarity, agreed, below).transform(stored)
-        merged = not pairs.isEmpty()
-        if merged:
-            links = links.union(compare(pairs).where(F.col("similarity") >= min_similarity).select("a", "b"))
-        below = agreed
+    if turn:
+        members = bucket_members(first, link_classes(links), sketches)
+    links = links.union(similar(remaining_pairs(members, reach, least), body))
     links = links.distinct()
     ends = links.select(F.col("a").alias("text")).union(links.select(F.col("b").alias("text")))
     degree = ends.groupBy("text").agg(F.count("*").alias("n_links"))

@@ -124,6 +124,31 @@ def test_only_texts_with_samples_in_common_are_compared(spark):
     assert near_duplicates.remaining_pairs(members, 0.2, 61, 65).isEmpty()
 
 
+@pytest.mark.parametrize("blockwise", [0, 20_000])
+def test_edited_copies_below_the_threshold_are_not_read(spark, monkeypatch, blockwise):
+    """Copies of a text, each with words of its own in 14 places, are about 0.7 alike, but for two that are nearly equal."""
+    rng = random.Random(9)
+    base, texts = words(rng, 400), []
+    for _ in range(60):
+        text = list(base)
+        for place in rng.sample(range(0, 400, 5), 14):
+            text[place] = words(rng, 1)[0]
+        texts.append(text)
+    texts.append([*texts[-1][:-1], "end"])
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    left, remaining = [], near_duplicates.remaining_pairs
+
+    def counted(*args):
+        left.append(remaining(*args).count())
+        return remaining(*args)
+
+    monkeypatch.setattr(near_duplicates, "BLOCKWISE", blockwise, raising=False)
+    monkeypatch.setattr(near_duplicates, "remaining_pairs", counted)
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert got == {k: min(k, 59) for k in range(61)}
+    assert sum(left) <= 60
+
+
 @pytest.mark.parametrize("operator", [drop_frequent_lines, clean_lines, filter_urls, near_duplicates.near_duplicate_classes])
 def test_columns_named_like_helpers_stay(spark, operator):
     names = ("_places", "_doc", "_words", "_rule", "_text", "_size", "input_doc")
